@@ -18,7 +18,7 @@ from ..sources.lake import Lake
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
 from ..sources.tables import Layout
-from . import checks, feeds, reports, staff, views
+from . import checks, feeds, models, reports, staff, views
 from .status import VIEW_STATUS_SCHEMA, status_frame, step_frame
 from .sync import (depends_on, extract_catalog, extract_changes, extract_snapshots, load_direct,
                    load_staging, promote_masters, promote_transactions)
@@ -372,3 +372,18 @@ def staff_attrition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 outlet_staff_coverage = _simple(staff, "outlet_staff_coverage")
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancellation risk of live invoices dated from 2024-10-01, learnt from earlier ones."""
+    return models.cancellation_risk(_lake(spark, data_dir))
+
+
+def order_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion chance of bookings from 2024-09-01 to 2024-11-30, learnt from earlier ones."""
+    return models.order_conversion(_lake(spark, data_dir))
+
+
+def village_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a sale next quarter for every village of the master."""
+    return models.village_propensity(_lake(spark, data_dir))
