@@ -59,7 +59,7 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 # --- delimited text -------------------------------------------------------
 
-_NULL_MARK = "\u0000null\u0000"
+_NULL_MARK = "\u0001null\u0001"
 
 
 def _as_text(field) -> F.Column:
@@ -88,20 +88,34 @@ def delimited_lines(df: DataFrame, sep: str = "|", quote: str = "`") -> DataFram
     return df.select(F.concat_ws(sep, *parts).alias(header))
 
 
+def _with_header(header: str):
+    """A per-partition function that puts the header line before a partition's lines."""
+    def prepend(batches):
+        import pandas as pd
+        first = True
+        for batch in batches:
+            if first and len(batch):
+                batch = pd.concat([pd.DataFrame({"value": [header]}), batch.set_axis(["value"], axis=1)],
+                                  ignore_index=True)
+                first = False
+            yield batch.set_axis(["value"], axis=1)
+    return prepend
+
+
 def delimited_export(df: DataFrame, path: str, sep: str = "|", quote: str = "`") -> int:
     """Write ``df`` as delimited UTF-8 text with a header line; returns rows written.
 
-    Each output file starts with the header line, so the folder reads back
-    with any CSV reader that skips one header per file.
+    Lines are written as plain text (no further quoting, so values with line
+    breaks stay intact inside their quotes). Each output file starts with the
+    header line, so the folder reads back with any CSV reader that skips one
+    header per file.
     """
     lines = delimited_lines(df, sep, quote)
+    header = lines.columns[0]
     obs = Observation(f"lines_{uuid.uuid4().hex[:8]}")
     counted = lines.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (counted.write.mode("overwrite")
-     .option("header", "true").option("quote", "").option("escape", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", "UTF-8").option("lineSep", "\n")
-     .csv(path))
+    text = counted.toDF("value").mapInPandas(_with_header(header), "value string")
+    text.write.mode("overwrite").option("lineSep", "\n").text(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
