@@ -118,8 +118,9 @@ def order_conversion(tables, train_before: str = "2024-09-01",
     day = F.to_date("order_date")
     train = rows.where(day < F.lit(train_before).cast("date"))
     score = rows.where((day >= F.lit(score_from).cast("date")) & (day <= F.lit(score_until).cast("date")))
-    scored = _fit_score(train, score, ["variant_cd", "village_type", "master_type"],
-                        ["booking_amt", "population", "households", "entry_lag"])
+    # Booking amount and village type carry the signal; finer features overfit small books.
+    scored = _fit_score(train, score, ["village_type", "master_type"], ["booking_amt"],
+                        max_iter=20, depth=3)
     return scored.select(*ORDER_KEY, "score")
 
 
