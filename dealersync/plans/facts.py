@@ -25,12 +25,42 @@ PAIR_ORDER_COLUMNS = {
 }
 
 
+class PreparedTables:
+    """A table source that computes each feed's live rows once per run.
+
+    The live rows are written as a table in the run's folder and read back,
+    so several reports of one run share them and their lineage starts at
+    the written files (a lost executor recomputes from there, not from the
+    feed).
+    """
+
+    def __init__(self, base, warehouse):
+        self.base = base
+        self.warehouse = warehouse
+        self._live: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        return self.base.table(name)
+
+    def live(self, feed: str, keys) -> DataFrame:
+        if feed not in self._live:
+            self.warehouse.replace(f"live_{feed}", live_rows(self.base.table(feed), keys))
+            self._live[feed] = self.warehouse.read(f"live_{feed}")
+        return self._live[feed]
+
+
+def _live(tables, feed: str, keys) -> DataFrame:
+    if isinstance(tables, PreparedTables):
+        return tables.live(feed, keys)
+    return live_rows(tables.table(feed), keys)
+
+
 def live_invoices(tables) -> DataFrame:
-    return live_rows(tables.table("invoice_feed"), INVOICE_KEY)
+    return _live(tables, "invoice_feed", INVOICE_KEY)
 
 
 def live_orders(tables) -> DataFrame:
-    return live_rows(tables.table("order_feed"), ORDER_KEY)
+    return _live(tables, "order_feed", ORDER_KEY)
 
 
 def sales_of(invoices: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import INVOICE_COLUMNS
-from .facts import live_invoices, live_orders, pair, pairs, sales, sales_of
+from .facts import PreparedTables, live_invoices, live_orders, pair, pairs, sales, sales_of
 from .status import Status, run_isolated
 
 
@@ -153,7 +153,12 @@ REPORT_VIEWS: tuple[tuple[str, Callable], ...] = (
 
 
 def refresh_views(tables, warehouse, views=REPORT_VIEWS) -> list[Status]:
-    """Recompute each view in order and store it as a table; failures are isolated."""
+    """Recompute each view in order and store it as a table; failures are isolated.
+
+    Live invoices and orders are computed once for the whole refresh.
+    """
+    if not isinstance(tables, PreparedTables):
+        tables = PreparedTables(tables, warehouse)
     statuses = []
     for name, build in views:
         statuses.append(run_isolated(name, lambda build=build, name=name:

@@ -78,8 +78,3 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         return snapshot_scan(self.spark, self.path(name))
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self.table(name)
