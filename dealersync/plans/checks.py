@@ -103,17 +103,22 @@ def invoice_key_collisions(tables) -> DataFrame:
 def order_village_check(tables) -> DataFrame:
     """Live orders whose village code is missing, unknown or disagrees with the master."""
     villages = tables.table("geo_villages").where(F.col("village_cd").isNotNull())
-    ref = (villages.groupBy("village_cd")
-           .agg(F.collect_set("tehsil_cd").alias("_tehsils"),
-                F.collect_set("state_cd").alias("_states")))
+    # Three distinct lookups (code; code and sub-district; code and state) joined
+    # to the orders: each order row is checked against the master's pairs
+    # without gathering a village's rows anywhere.
+    known = villages.select("village_cd").distinct().withColumn("_known", F.lit(True))
+    tehsils = (villages.where(F.col("tehsil_cd").isNotNull()).select("village_cd", "tehsil_cd")
+               .distinct().withColumn("_tehsil_ok", F.lit(True)))
+    states = (villages.where(F.col("state_cd").isNotNull()).select("village_cd", "state_cd")
+              .distinct().withColumn("_state_ok", F.lit(True)))
     orders = live_orders(tables).select(*ORDER_KEY, "village_cd", "tehsil_cd", "state_cd")
-    joined = orders.join(ref, ["village_cd"], "left")
-    tehsil_ok = F.col("tehsil_cd").isNotNull() & F.array_contains("_tehsils", F.col("tehsil_cd"))
-    state_ok = F.coalesce(F.array_contains("_states", F.col("state_cd")), F.lit(False))
+    joined = (orders.join(known, ["village_cd"], "left")
+              .join(tehsils, ["village_cd", "tehsil_cd"], "left")
+              .join(states, ["village_cd", "state_cd"], "left"))
     problem = (F.when(F.col("village_cd").isNull(), F.lit("null_village"))
-               .when(F.col("_tehsils").isNull(), F.lit("unknown_village"))
-               .when(~F.coalesce(tehsil_ok, F.lit(False)), F.lit("tehsil_mismatch"))
-               .when(~state_ok, F.lit("state_mismatch")))
+               .when(F.col("_known").isNull(), F.lit("unknown_village"))
+               .when(F.col("_tehsil_ok").isNull(), F.lit("tehsil_mismatch"))
+               .when(F.col("_state_ok").isNull(), F.lit("state_mismatch")))
     return (joined.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select(*ORDER_KEY, "village_cd", "problem"))
 
@@ -183,17 +188,19 @@ def village_master_dedup(tables) -> DataFrame:
     villages = (tables.table("geo_villages").where(F.col("village_cd").isNotNull())
                 .withColumn("_desc", clean_text("village_desc")))
     attrs = ["_desc", "tehsil_cd", "state_cd"]
+    # Distinct values per code are counted (a null counts as a value via the
+    # struct), never collected, so a code with many rows needs no big buffer.
     grouped = villages.groupBy("village_cd").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.collect_set(F.struct(F.col(a).alias("v"))).alias(f"{a}_set") for a in attrs])
+        *[F.countDistinct(F.struct(F.col(a).alias("v"))).alias(f"{a}_n") for a in attrs],
+        *[F.min(a).alias(f"{a}_v") for a in attrs])
 
     def shared(a: str) -> F.Column:
-        s = F.col(f"{a}_set")
-        return F.when(F.size(s) == 1, s[0]["v"])
+        return F.when(F.col(f"{a}_n") == 1, F.col(f"{a}_v"))
 
     conflict = F.lit(False)
     for a in attrs:
-        conflict = conflict | (F.size(F.col(f"{a}_set")) > 1)
+        conflict = conflict | (F.col(f"{a}_n") > 1)
     return grouped.select("village_cd", "rows", shared("_desc").alias("village_desc"),
                           shared("tehsil_cd").alias("tehsil_cd"), shared("state_cd").alias("state_cd"),
                           conflict.alias("conflict"))

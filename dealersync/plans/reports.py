@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_between, month_start, uniform_hash
+from ..operators.ranking import top_k, with_share
 from ..schema import INVOICE_KEY
 from .facts import live_invoices, live_orders, pair, pairs, sales, sales_of
 
@@ -85,9 +86,8 @@ def top_villages_by_state(tables, k: int = 10) -> DataFrame:
     """The k villages with the most pairs in each state (ties by village code)."""
     counts = (_village_pairs(tables).where(F.col("state_cd").isNotNull())
               .groupBy("state_cd", "village_cd").agg(F.count(F.lit(1)).alias("sales")))
-    w = Window.partitionBy("state_cd").orderBy(F.desc("sales"), F.asc("village_cd"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("state_cd", "rank", "village_cd", "sales")
+    ranked = top_k(counts, ["state_cd"], [F.desc("sales"), F.asc("village_cd")], k, "village_cd")
+    return ranked.select("state_cd", F.col("rank").cast("int").alias("rank"), "village_cd", "sales")
 
 
 def new_villages_per_month(tables) -> DataFrame:
@@ -147,15 +147,13 @@ def variant_mix_by_region(tables) -> DataFrame:
     """Sales per region and model variant with the variant's share of the region."""
     counts = (_placed_counts(tables, ["region_cd"], ["variant_cd"])
               .groupBy("region_cd", "variant_cd").agg(F.sum("n").cast("bigint").alias("sales")))
-    w = Window.partitionBy("region_cd")
-    return counts.withColumn("share", F.col("sales") / F.sum("sales").over(w))
+    return with_share(counts, ["region_cd"], "sales")
 
 
 def color_mix_by_variant(tables) -> DataFrame:
     """Exterior colour mix of sales within each model variant."""
     counts = sales(tables).groupBy("variant_cd", "ecolor_cd").agg(F.count(F.lit(1)).alias("sales"))
-    w = Window.partitionBy("variant_cd")
-    return counts.withColumn("share", F.col("sales") / F.sum("sales").over(w))
+    return with_share(counts, ["variant_cd"], "sales")
 
 
 def invoices_by_designation_group(tables) -> DataFrame:
@@ -182,18 +180,17 @@ def sales_rollup_region_state_dealer(tables) -> DataFrame:
 def village_type_mix(tables) -> DataFrame:
     """Pairs per order state and village type with the type's share of the state."""
     counts = pairs(tables).groupBy("state_cd", "village_type").agg(F.count(F.lit(1)).alias("sales"))
-    w = Window.partitionBy("state_cd")
-    return counts.withColumn("share", F.col("sales") / F.sum("sales").over(w))
+    return with_share(counts, ["state_cd"], "sales")
 
 
 def dealer_group_share(tables) -> DataFrame:
     """Each dealer group's share of the pairs in each state, ranked."""
     counts = (pairs(tables).where(F.col("state_cd").isNotNull())
               .groupBy("state_cd", "parent_group").agg(F.count(F.lit(1)).alias("sales")))
-    total = Window.partitionBy("state_cd")
+    # One row per dealer group of a state reaches the ranking window, never raw pairs.
     order = Window.partitionBy("state_cd").orderBy(F.desc("sales"), F.asc_nulls_last("parent_group"))
-    return counts.select("state_cd", "parent_group", "sales",
-                         (F.col("sales") / F.sum("sales").over(total)).alias("share"),
+    shared = with_share(counts, ["state_cd"], "sales")
+    return shared.select("state_cd", "parent_group", "sales", "share",
                          F.row_number().over(order).alias("rank"))
 
 
