@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-from dealersync.schema import ORDER_COLUMNS, ORDER_KEY
 from dealersync.sources.tables import Warehouse
 from dealersync.streaming.changes import (current_rows, run_to_end, stream_apply, stream_changes,
                                           stream_window_counts)
