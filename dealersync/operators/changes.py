@@ -73,24 +73,39 @@ def latest_commit_batch(feed: DataFrame, columns: Sequence[str] | None = None) -
     return commit_batch(feed, latest_version(feed), columns)
 
 
-def live_rows(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows of the table a feed describes, with every feed column.
+def live_rows(feed: DataFrame, keys: Sequence[str], digest: Sequence[str] = ()) -> DataFrame:
+    """Current rows of the table a feed describes.
 
     Before-images and null change types are dropped and identical rows count
     once. Per key (null parts equal) only the rows at the key's greatest
     version count; deletes among them are dropped, so a key whose newest
     version holds only deletes is gone and an insert or after-image at the
     same version overrules a delete.
+
+    Columns named in ``digest`` (wide free text) take part in the identity
+    of a row through their SHA-256 digest and are left out of the result, so
+    the de-duplicating shuffle moves 32 bytes instead of the text.
     """
-    rows = with_key(drop_preimages(feed).dropDuplicates(), keys)
+    rows = drop_preimages(feed)
+    present = [c for c in digest if c in rows.columns]
+    if present:
+        fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in present])), 256)
+        rows = rows.withColumn("_digest", fingerprint).drop(*present)
+    rows = with_key(rows.dropDuplicates(), keys)
     newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias(COMMIT_VERSION))
     current = rows.join(newest, [KEY, COMMIT_VERSION], "left_semi")
-    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(KEY)
+    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(KEY, "_digest")
 
 
 def apply_changes(feed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Complete change application: the table after every commit, distinct rows."""
-    return project_columns(live_rows(feed, keys), columns).dropDuplicates()
+    """Complete change application: the table after every commit, distinct rows.
+
+    Only ``columns`` and the change columns are folded, so the scan reads
+    nothing else; rows that differ only in other columns collapse in the
+    final distinct either way.
+    """
+    narrow = project_columns(feed, list(dict.fromkeys([*columns, *keys, CHANGE_TYPE, COMMIT_VERSION])))
+    return project_columns(live_rows(narrow, keys), columns).dropDuplicates()
 
 
 def state_as_of(feed: DataFrame, keys: Sequence[str], columns: Sequence[str],

@@ -44,15 +44,19 @@ class PreparedTables:
 
     def live(self, feed: str, keys) -> DataFrame:
         if feed not in self._live:
-            self.warehouse.replace(f"live_{feed}", live_rows(self.base.table(feed), keys))
+            self.warehouse.replace(f"live_{feed}", live_rows(self.base.table(feed), keys, DIGEST_COLUMNS))
             self._live[feed] = self.warehouse.read(f"live_{feed}")
         return self._live[feed]
 
 
+# Free-text columns compared by digest when folding a feed (no report reads them).
+DIGEST_COLUMNS = ("remarks",)
+
+
 def _live(tables, feed: str, keys) -> DataFrame:
     if isinstance(tables, PreparedTables):
         return tables.live(feed, keys)
-    return live_rows(tables.table(feed), keys)
+    return live_rows(tables.table(feed), keys, DIGEST_COLUMNS)
 
 
 def live_invoices(tables) -> DataFrame:
