@@ -25,13 +25,13 @@ def commit_change_counts(tables) -> DataFrame:
     for name in FEEDS:
         feed = tables.table(name)
         per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_row.groupBy(COMMIT_VERSION, CHANGE_TYPE).agg(
-            F.sum("_n").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.min(COMMIT_TIMESTAMP).alias("commit_timestamp"),
-        ).select(F.lit(name).alias("feed"), F.col(COMMIT_VERSION).alias("commit_version"),
-                 F.col(CHANGE_TYPE).alias("change_type"), "commit_timestamp", "rows",
-                 "distinct_rows"))
+        counts = per_row.groupBy(COMMIT_VERSION, CHANGE_TYPE).agg(
+            F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        # The version's commit time: the smallest over all its rows, whatever their type.
+        times = feed.groupBy(COMMIT_VERSION).agg(F.min(COMMIT_TIMESTAMP).alias("commit_timestamp"))
+        parts.append(counts.join(times, [COMMIT_VERSION], "inner").select(
+            F.lit(name).alias("feed"), F.col(COMMIT_VERSION).alias("commit_version"),
+            F.col(CHANGE_TYPE).alias("change_type"), "commit_timestamp", "rows", "distinct_rows"))
     return parts[0].unionAll(parts[1])
 
 

@@ -89,14 +89,18 @@ SELECT r.* FROM rows r JOIN agg a ON {' AND '.join(f'r.{k} IS NOT DISTINCT FROM
 WHERE r._change_type <> 'delete' OR a.mlv IS NULL OR a.mlv <> a.mv"""
 
 COMMIT_CHANGE_COUNTS = """
-SELECT feed, _commit_version AS commit_version, _change_type AS change_type,
-       min(_commit_timestamp) AS commit_timestamp, sum(n)::BIGINT AS rows, count(*) AS distinct_rows
-FROM (SELECT 'invoice_feed' AS feed, *, count(*) AS n FROM invoice_feed GROUP BY ALL) x
-GROUP BY feed, _commit_version, _change_type
-UNION ALL
-SELECT feed, _commit_version, _change_type, min(_commit_timestamp), sum(n)::BIGINT, count(*)
-FROM (SELECT 'order_feed' AS feed, *, count(*) AS n FROM order_feed GROUP BY ALL) y
-GROUP BY feed, _commit_version, _change_type"""
+WITH t AS (SELECT 'invoice_feed' AS feed, _commit_version, min(_commit_timestamp) AS ts FROM invoice_feed GROUP BY 2
+           UNION ALL SELECT 'order_feed', _commit_version, min(_commit_timestamp) FROM order_feed GROUP BY 2),
+c AS (SELECT feed, _commit_version, _change_type, sum(n)::BIGINT AS rows, count(*) AS distinct_rows
+      FROM (SELECT 'invoice_feed' AS feed, *, count(*) AS n FROM invoice_feed GROUP BY ALL) x
+      GROUP BY feed, _commit_version, _change_type
+      UNION ALL
+      SELECT feed, _commit_version, _change_type, sum(n)::BIGINT, count(*)
+      FROM (SELECT 'order_feed' AS feed, *, count(*) AS n FROM order_feed GROUP BY ALL) y
+      GROUP BY feed, _commit_version, _change_type)
+SELECT c.feed, c._commit_version AS commit_version, c._change_type AS change_type, t.ts AS commit_timestamp,
+       c.rows, c.distinct_rows
+FROM c JOIN t ON c.feed = t.feed AND c._commit_version = t._commit_version"""
 
 LATEST_COMMIT_VERSION = """
 SELECT 'invoice_feed' AS feed, max(_commit_version) AS latest_version,
@@ -374,6 +378,28 @@ SELECT c.emp_cd,
 FROM codes c"""
 
 
+FEED_QUARANTINE = f"""
+WITH f AS (SELECT * FROM invoice_feed),
+r AS (
+  SELECT {', '.join(_INV_KEY)}, _change_type, _commit_version,
+    list_sort(list_distinct(list_filter([
+      CASE WHEN _change_type IS NULL THEN 'null_change_type' END,
+      CASE WHEN _change_type NOT IN ('insert', 'update_preimage', 'update_postimage', 'delete')
+           THEN 'unknown_change_type' END,
+      CASE WHEN {' OR '.join(k + ' IS NULL' for k in _INV_KEY)} THEN 'null_key' END,
+      CASE WHEN {' OR '.join(f"regexp_matches({k}, '^\\s|\\s$')" for k in _INV_KEY if k != 'dealer_map_cd')}
+           THEN 'padded_key' END,
+      CASE WHEN NOT EXISTS (SELECT 1 FROM dealer_outlets d WHERE d.dealer_map_cd = f.dealer_map_cd
+                            AND d.loc_cd = f.loc_cd) THEN 'unknown_outlet' END,
+      CASE WHEN _change_type = 'update_preimage' AND NOT EXISTS (
+             SELECT 1 FROM invoice_feed p WHERE p._change_type = 'update_postimage'
+               AND p._commit_version = f._commit_version
+               AND {' AND '.join(f'p.{k} IS NOT DISTINCT FROM f.{k}' for k in _INV_KEY)})
+           THEN 'orphan_preimage' END], lambda x: x IS NOT NULL))) AS reasons
+  FROM f)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -423,4 +449,5 @@ ORACLE_SQL = {
     "payroll_cost_by_state": PAYROLL_COST_BY_STATE,
     "outlet_staff_coverage": OUTLET_STAFF_COVERAGE,
     "staff_payroll_reconciliation": STAFF_PAYROLL_RECONCILIATION,
+    "feed_quarantine": FEED_QUARANTINE,
 }
