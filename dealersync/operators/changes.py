@@ -45,6 +45,11 @@ def project_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.select(*[F.col(present[c.lower()]).alias(c) for c in columns])
 
 
+def row_count(df: DataFrame) -> int:
+    """Rows of a batch (partial counts per task, one number to the driver)."""
+    return int(df.agg(F.count(F.lit(1))).first()[0])
+
+
 def latest_version(feed: DataFrame) -> int | None:
     """Greatest commit version present in the feed; ``None`` when it is empty."""
     row = feed.agg(F.max(COMMIT_VERSION).alias("v")).first()

@@ -38,6 +38,8 @@ class PreparedTables:
         self.base = base
         self.warehouse = warehouse
         self._live: dict[str, DataFrame] = {}
+        # Views already stored in this run, by name; later views may build on them.
+        self.stored: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.base.table(name)

@@ -103,8 +103,16 @@ def tehsil_executives(tables) -> DataFrame:
 
 
 def state_summary(tables) -> DataFrame:
-    """Per state of the master: its distinct villages, the covered ones and their pairs."""
-    per_village = _pairs_per_village(tables)
+    """Per state of the master: its distinct villages, the covered ones and their pairs.
+
+    During a refresh the village coverage view stored just before (pairs per
+    village of the master) is reused instead of joining sales and orders again.
+    """
+    coverage = tables.stored.get("village_coverage_view") if isinstance(tables, PreparedTables) else None
+    if coverage is not None:
+        per_village = coverage.where(F.col("invoices") > 0).select("village_cd", "invoices")
+    else:
+        per_village = _pairs_per_village(tables)
     state_villages = (tables.table("geo_villages").select("state_cd", "village_cd")
                       .where(F.col("village_cd").isNotNull() & F.col("state_cd").isNotNull())
                       .distinct())
@@ -123,7 +131,13 @@ def state_summary(tables) -> DataFrame:
 
 
 def region_summary(tables, state_rows: DataFrame | None = None) -> DataFrame:
-    """Per region of the master: states, and the state summary's columns summed."""
+    """Per region of the master: states, and the state summary's columns summed.
+
+    During a refresh the state summary stored just before is read back
+    instead of being recomputed.
+    """
+    if state_rows is None and isinstance(tables, PreparedTables):
+        state_rows = tables.stored.get("state_report_summary")
     state_rows = state_summary(tables) if state_rows is None else state_rows
     states = tables.table("geo_states").select("state_cd", "region_cd")
     rolled = (states.join(state_rows, ["state_cd"], "left")
@@ -161,8 +175,11 @@ def refresh_views(tables, warehouse, views=REPORT_VIEWS) -> list[Status]:
         tables = PreparedTables(tables, warehouse)
     statuses = []
     for name, build in views:
-        statuses.append(run_isolated(name, lambda build=build, name=name:
-                                     warehouse.replace(name, build(tables))))
+        status = run_isolated(name, lambda build=build, name=name:
+                              warehouse.replace(name, build(tables)))
+        if status.ok:
+            tables.stored[name] = warehouse.read(name)
+        statuses.append(status)
     return statuses
 
 

@@ -78,3 +78,14 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         return snapshot_scan(self.spark, self.path(name))
+
+
+class Catalog:
+    """The source tables of one catalog database, read by name."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        return catalog_scan(self.spark, self.database, name)

@@ -63,3 +63,29 @@ def test_extract_matches_staging_and_empty_feed(spark):
     staged = {r["table_name"]: r["row_count"] for r in jobs.stage_transaction_tables(spark, folder).collect()}
     assert staged["invoice_feed"] == jobs.extract_invoice_latest_commit(spark, folder).count()
     assert staged["order_feed"] == jobs.extract_order_latest_commit(spark, folder).count()
+
+
+def test_catalog_source_extract(spark):
+    from dealersync.plans.sync import extract_catalog
+    from dealersync.sources.lake import Catalog
+    folder = data_dir("sf0.001")
+    layout = Layout.fresh(spark, "test")
+    source = Catalog(spark, "global_temp")
+    for name in ("designations", "payroll_locations", "payroll_staff"):
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    statuses = {s.table_name: s for s in extract_catalog(source, layout)}
+    assert all(s.status == "ok" for s in statuses.values())
+    raw = spark.read.parquet(layout.raw_path("designations"))
+    assert len(raw.columns) == 14
+    assert statuses["payroll_staff"].row_count == spark.read.parquet(f"{folder}/payroll_staff.parquet").count()
+
+
+def test_refreshed_views_equal_standalone_views(spark):
+    from compare import spark_bag
+    from dealersync.plans import views
+    for name in ("sf0.01", "odd"):
+        lake = Lake(spark, data_dir(name))
+        warehouse = Layout.fresh(spark, "test").final()
+        assert all(s.ok for s in views.refresh_views(lake, warehouse))
+        for view, build in views.REPORT_VIEWS:
+            assert spark_bag(warehouse.read(view)) == spark_bag(build(lake)), view
