@@ -222,3 +222,44 @@ def audit_sample_invoices(tables, fraction: float = 0.01, seed: int = 20240101)
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "Window", "F", "annotations", "pair", "sales_of"}]
+
+
+def outlet_monthly_activity(tables) -> DataFrame:
+    """Per outlet and calendar month: live bookings, sales and cancellations.
+
+    Bookings count live orders by order month, sales count sales by invoice
+    month and cancellations count live invoices by cancel month; an outlet
+    shows a month when any of the three is non-zero. A drop to zero sales
+    while bookings continue is what this report is meant to expose.
+    """
+    outlet = F.col("dealer_map_cd").isNotNull() & F.col("loc_cd").isNotNull()
+    orders = (live_orders(tables).where(outlet & F.col("order_date").isNotNull())
+              .groupBy("dealer_map_cd", "loc_cd", month_start("order_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("bookings")))
+    inv = live_invoices(tables).where(outlet)
+    sold = (inv.where(F.col("cancel_date").isNull() & F.col("inv_date").isNotNull())
+            .groupBy("dealer_map_cd", "loc_cd", month_start("inv_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("sales")))
+    cancelled = (inv.where(F.col("cancel_date").isNotNull())
+                 .groupBy("dealer_map_cd", "loc_cd", month_start("cancel_date").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("cancellations")))
+    keys = ["dealer_map_cd", "loc_cd", "month"]
+    out = orders.join(sold, keys, "full").join(cancelled, keys, "full")
+    zero = F.lit(0).cast("bigint")
+    return out.select(*keys, *[F.coalesce(F.col(c), zero).alias(c)
+                               for c in ("bookings", "sales", "cancellations")])
+
+
+def stale_open_bookings(tables, days: int = 90) -> DataFrame:
+    """Open live bookings with no invoice, booked more than ``days`` days before
+    the order feed's newest commit: a follow-up list for the outlets."""
+    link = ["parent_group", "dealer_map_cd", "loc_cd", "comp_fa", "order_num"]
+    # The as-of instant is one scalar, fetched once (microseconds since the epoch).
+    as_of = tables.table("order_feed").agg(F.unix_micros(F.max("_commit_timestamp"))).first()[0]
+    invoiced = live_invoices(tables).select(*link)
+    open_rows = (live_orders(tables).where(F.col("order_status") == F.lit("OPEN"))
+                 .join(invoiced, link, "left_anti"))
+    age = (F.lit(as_of) - F.unix_micros(F.col("order_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    aged = open_rows.withColumn("age_days", age)
+    return aged.where(F.col("age_days") > F.lit(float(days))).select(
+        *link, "village_cd", "order_date", "booking_amt", "age_days")

@@ -400,6 +400,35 @@ r AS (
 SELECT * FROM r WHERE len(reasons) > 0"""
 
 
+OUTLET_MONTHLY_ACTIVITY = _with("""
+, b AS (SELECT dealer_map_cd, loc_cd, date_trunc('month', order_date)::DATE AS month, count(*) AS n
+        FROM live_orders WHERE dealer_map_cd IS NOT NULL AND loc_cd IS NOT NULL AND order_date IS NOT NULL
+        GROUP BY 1, 2, 3),
+s AS (SELECT dealer_map_cd, loc_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS n
+      FROM live_invoices WHERE dealer_map_cd IS NOT NULL AND loc_cd IS NOT NULL AND cancel_date IS NULL
+       AND inv_date IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT dealer_map_cd, loc_cd, date_trunc('month', cancel_date)::DATE AS month, count(*) AS n
+      FROM live_invoices WHERE dealer_map_cd IS NOT NULL AND loc_cd IS NOT NULL AND cancel_date IS NOT NULL
+      GROUP BY 1, 2, 3),
+k AS (SELECT dealer_map_cd, loc_cd, month FROM b UNION SELECT dealer_map_cd, loc_cd, month FROM s
+      UNION SELECT dealer_map_cd, loc_cd, month FROM c)
+SELECT k.dealer_map_cd, k.loc_cd, k.month, coalesce(b.n, 0) AS bookings, coalesce(s.n, 0) AS sales,
+       coalesce(c.n, 0) AS cancellations
+FROM k LEFT JOIN b USING (dealer_map_cd, loc_cd, month) LEFT JOIN s USING (dealer_map_cd, loc_cd, month)
+LEFT JOIN c USING (dealer_map_cd, loc_cd, month)""")
+
+STALE_OPEN_BOOKINGS = _with("""
+SELECT o.parent_group, o.dealer_map_cd, o.loc_cd, o.comp_fa, o.order_num, o.village_cd, o.order_date,
+       o.booking_amt,
+       (epoch_us((SELECT max(_commit_timestamp) FROM order_feed)) - epoch_us(o.order_date)) / 86400000000.0 AS age_days
+FROM live_orders o
+WHERE o.order_status = 'OPEN'
+  AND NOT EXISTS (SELECT 1 FROM live_invoices i WHERE i.parent_group = o.parent_group
+                  AND i.dealer_map_cd = o.dealer_map_cd AND i.loc_cd = o.loc_cd
+                  AND i.comp_fa = o.comp_fa AND i.order_num = o.order_num)
+  AND (epoch_us((SELECT max(_commit_timestamp) FROM order_feed)) - epoch_us(o.order_date)) / 86400000000.0 > 90""")
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -450,4 +479,6 @@ ORACLE_SQL = {
     "outlet_staff_coverage": OUTLET_STAFF_COVERAGE,
     "staff_payroll_reconciliation": STAFF_PAYROLL_RECONCILIATION,
     "feed_quarantine": FEED_QUARANTINE,
+    "outlet_monthly_activity": OUTLET_MONTHLY_ACTIVITY,
+    "stale_open_bookings": STALE_OPEN_BOOKINGS,
 }
