@@ -1,7 +1,7 @@
 """Table registry: loaded columns, business keys and how each table is synced.
 
 Column lists are in load order. The warehouse binds columns by position, so
-the order here is part of the contract of every extract and load.
+the order here is part of what every extract and load promises.
 """
 
 from __future__ import annotations
