@@ -85,6 +85,44 @@ class Warehouse:
             rows = full_refresh(current, rows)
         return self.replace(table, rows)
 
+    def create_partitioned(self, table: str, schema_of: DataFrame, column: str) -> None:
+        """Create an empty table partitioned by ``column``, if it is missing.
+
+        Each partition later gets its own folder (``replace_partitions``).
+        """
+        if self.exists(table):
+            return
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of.schema.fields)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet "
+                       f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{table}/base'")
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> int:
+        """Replace the partitions that ``rows`` cover; other partitions stay as they are.
+
+        The rows are written to a new folder and each covered partition is
+        then pointed at its new sub-folder, so a partition switches from its
+        old to its new contents in one step and untouched partitions are
+        never rewritten. Returns the rows written.
+        """
+        folder = self._new_folder(table)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(column).parquet(folder)
+        jvm = self.spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith(f"{column}="):
+                continue
+            value = name.split("=", 1)[1]
+            spec = f"`{column}` = {value}"
+            where = f"{folder}/{name}"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({spec}) "
+                           f"LOCATION '{where}'")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{where}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        return int(obs.get.get("rows", 0) or 0)
+
     def row_count(self, table: str) -> int:
         return int(self.read(table).count())
 

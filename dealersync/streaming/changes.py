@@ -10,7 +10,8 @@ in, and a restart adds nothing twice.
 * ``stream_apply``: keeps a final table current with ``foreachBatch``; per
   key the table remembers the newest version applied (deletes as
   tombstones), so a late, older change never overwrites a newer one and a
-  replayed micro-batch changes nothing.
+  replayed micro-batch changes nothing. The table is partitioned by a hash
+  bucket of the key and a micro-batch rewrites only the buckets it touches.
 * ``stream_window_counts``: hourly tumbling-window counts per change type;
   the running counts are merged into a result table by window, so no row
   is ever dropped as late.
@@ -33,12 +34,18 @@ from ..sources.tables import Warehouse
 KEEP = "_keep"
 
 
-def change_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A file stream over a change feed stored at ``path`` (a folder, or one file)."""
+def change_stream(spark: SparkSession, path: str, schema: StructType,
+                  max_files: int | None = None) -> DataFrame:
+    """A file stream over a change feed stored at ``path`` (a folder, or one file).
+
+    ``max_files`` caps the files taken per micro-batch.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         # A single file streams as a one-file glob pattern under its folder.
         parent = str(hpath.getParent())
@@ -70,24 +77,43 @@ def fold_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keyed.join(newest, [KEY, COMMIT_VERSION], "left_semi").drop(KEY)
 
 
+BUCKET = "_bucket"
+STATE_BUCKETS = 64
+
+
+def key_bucket(keys: Sequence[str], buckets: int):
+    """Hash bucket of a business key (nulls equal), the state table's partition."""
+    return F.pmod(F.xxhash64(key_struct(keys)), F.lit(buckets)).cast("int")
+
+
 def stream_apply(spark: SparkSession, source: str, schema: StructType, state: Warehouse,
                  table: str, checkpoint: str, keys: Sequence[str],
-                 columns: Sequence[str]) -> StreamingQuery:
+                 columns: Sequence[str], buckets: int = STATE_BUCKETS,
+                 max_files: int | None = None) -> StreamingQuery:
     """Keep ``state.table`` current from a change stream, one micro-batch at a time.
 
     The state table holds the loaded columns plus change type and version of
-    every key's newest rows (deletes kept as tombstones); ``current_rows``
-    turns it into the table users read.
+    every key's newest rows (deletes kept as tombstones), partitioned by a
+    hash bucket of the key. A micro-batch reads only the buckets its keys
+    fall in, folds them with the batch and replaces just those partitions,
+    so the work per batch follows the batch, not the whole table. Folding is
+    idempotent, so a replayed micro-batch leaves the same state.
+    ``current_rows`` turns the state into the table users read.
     """
     wanted = list(columns) + [CHANGE_TYPE, COMMIT_VERSION]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = project_columns(drop_preimages(batch), wanted)
-        if state.exists(table):
-            incoming = state.read(table).select(*wanted).unionByName(incoming)
-        state.replace(table, fold_newest(incoming, keys))
-
-    stream = change_stream(spark, source, schema)
+        incoming = (project_columns(drop_preimages(batch), wanted)
+                    .withColumn(BUCKET, key_bucket(keys, buckets)))
+        state.create_partitioned(table, incoming, BUCKET)
+        # At most ``buckets`` small integers reach the driver.
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = state.read(table).where(F.col(BUCKET).isin(touched)).select(*wanted, BUCKET)
+        state.replace_partitions(table, fold_newest(current.unionByName(incoming), keys), BUCKET)
+
+    stream = change_stream(spark, source, schema, max_files)
     return (stream.writeStream.foreachBatch(apply_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 

@@ -70,3 +70,20 @@ def test_window_counts_equal_batch_counts(spark):
     run_to_end(stream_window_counts(spark, src, schema, result, "w", f"{root}/ck"))
     got = sorted_rows(result.read("w").select("change_type", "rows"))
     assert got == [("delete", 1), ("insert", 1), ("insert", 2)]
+
+
+def test_stream_apply_over_many_micro_batches(spark):
+    root = tempfile.mkdtemp(prefix="apply-many-")
+    src = f"{root}/src"
+    schema = spark.createDataFrame([], FEED).schema
+    state = Warehouse(spark, f"{root}/state", "stream_apply_many")
+    # Made-up commits arriving out of version order, one file per micro-batch.
+    write_version(spark, src, 4, [("a", "a4", "update_postimage"), ("b", "b", "delete")])
+    write_version(spark, src, 2, [("a", "a2", "insert"), ("b", "b", "insert"), ("c", "c", "insert")])
+    write_version(spark, src, 6, [("c", "c6", "update_postimage"), ("c", "c6", "update_postimage"),
+                                  ("d", "d", "insert"), ("e", "e", None)])
+    query = stream_apply(spark, src, schema, state, "t", f"{root}/ck", ["id"], ["id", "v"],
+                         buckets=4, max_files=1)
+    run_to_end(query)
+    assert len(query.recentProgress) >= 3
+    assert sorted_rows(current_rows(state.read("t"), ["id", "v"])) == [("a", "a4"), ("c", "c6"), ("d", "d")]
