@@ -263,3 +263,30 @@ def stale_open_bookings(tables, days: int = 90) -> DataFrame:
     aged = open_rows.withColumn("age_days", age)
     return aged.where(F.col("age_days") > F.lit(float(days))).select(
         *link, "village_cd", "order_date", "booking_amt", "age_days")
+
+
+def village_booking_funnel(tables, days: int = 90) -> DataFrame:
+    """Per sub-district of the master: live bookings, those invoiced, open bookings
+    older than ``days`` at the order feed's newest commit, and the conversion share.
+
+    A booking belongs to the sub-district named on the order itself.
+    """
+    link = ["parent_group", "dealer_map_cd", "loc_cd", "comp_fa", "order_num"]
+    as_of = tables.table("order_feed").agg(F.unix_micros(F.max("_commit_timestamp"))).first()[0]
+    invoiced = live_invoices(tables).select(*link).distinct().withColumn("_inv", F.lit(1))
+    orders = live_orders(tables).join(invoiced, link, "left")
+    age = (F.lit(as_of) - F.unix_micros(F.col("order_date").cast("timestamp"))) / F.lit(86_400_000_000.0)
+    stale = ((F.col("order_status") == F.lit("OPEN")) & F.col("_inv").isNull()
+             & (age > F.lit(float(days))))
+    per_tehsil = (orders.where(F.col("tehsil_cd").isNotNull()).groupBy("tehsil_cd")
+                  .agg(F.count(F.lit(1)).alias("bookings"),
+                       F.count(F.col("_inv")).alias("invoiced"),
+                       F.count(F.when(stale, F.lit(1))).alias("open_stale")))
+    tehsils = tables.table("geo_tehsils").select("tehsil_cd").distinct()
+    out = tehsils.join(per_tehsil, ["tehsil_cd"], "left")
+    zero = F.lit(0).cast("bigint")
+    b = F.coalesce(F.col("bookings"), zero)
+    i = F.coalesce(F.col("invoiced"), zero)
+    return out.select("tehsil_cd", b.alias("bookings"), i.alias("invoiced"),
+                      F.coalesce(F.col("open_stale"), zero).alias("open_stale"),
+                      F.when(b > 0, i / b).alias("conversion"))

@@ -429,6 +429,21 @@ WHERE o.order_status = 'OPEN'
   AND (epoch_us((SELECT max(_commit_timestamp) FROM order_feed)) - epoch_us(o.order_date)) / 86400000000.0 > 90""")
 
 
+VILLAGE_BOOKING_FUNNEL = _with("""
+, o AS (SELECT lo.*, EXISTS (SELECT 1 FROM live_invoices i WHERE i.parent_group = lo.parent_group
+          AND i.dealer_map_cd = lo.dealer_map_cd AND i.loc_cd = lo.loc_cd AND i.comp_fa = lo.comp_fa
+          AND i.order_num = lo.order_num) AS inv,
+          (epoch_us((SELECT max(_commit_timestamp) FROM order_feed)) - epoch_us(lo.order_date)) / 86400000000.0 AS age
+        FROM live_orders lo WHERE lo.tehsil_cd IS NOT NULL),
+agg AS (SELECT tehsil_cd, count(*) AS bookings, count(*) FILTER (WHERE inv) AS invoiced,
+               count(*) FILTER (WHERE order_status = 'OPEN' AND NOT inv AND age > 90) AS open_stale
+        FROM o GROUP BY 1)
+SELECT t.tehsil_cd, coalesce(a.bookings, 0) AS bookings, coalesce(a.invoiced, 0) AS invoiced,
+       coalesce(a.open_stale, 0) AS open_stale,
+       CASE WHEN coalesce(a.bookings, 0) > 0 THEN a.invoiced / a.bookings END AS conversion
+FROM (SELECT DISTINCT tehsil_cd FROM geo_tehsils) t LEFT JOIN agg a USING (tehsil_cd)""")
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -481,4 +496,5 @@ ORACLE_SQL = {
     "feed_quarantine": FEED_QUARANTINE,
     "outlet_monthly_activity": OUTLET_MONTHLY_ACTIVITY,
     "stale_open_bookings": STALE_OPEN_BOOKINGS,
+    "village_booking_funnel": VILLAGE_BOOKING_FUNNEL,
 }
