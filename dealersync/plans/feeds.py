@@ -104,3 +104,33 @@ def changes_after(feed: DataFrame, mark: int, upto: int | None,
     if upto is not None:
         rows = rows.where(F.col(COMMIT_VERSION) <= F.lit(upto))
     return project_columns(rows, list(columns) + [CHANGE_TYPE, COMMIT_VERSION])
+
+
+# Business date of each feed's rows, compared with the commit time.
+BUSINESS_DATES = {"invoice_feed": "inv_date", "order_feed": "order_date"}
+
+
+def feed_lag_monitor(tables, accuracy: int = 10_000) -> DataFrame:
+    """How long after the business date rows are first committed, per feed and UTC day.
+
+    Inserts are taken once each (identical rows once); the lag is commit time
+    minus the business date read as UTC wall time, in days; placeholder dates
+    before 2000-01-01 are left out. Per feed and commit day: inserts, the
+    approximate median and 95th percentile (bounded sketch per group) and the
+    exact maximum.
+    """
+    parts = []
+    for name, date_col in BUSINESS_DATES.items():
+        rows = (tables.table(name).where(F.col(CHANGE_TYPE) == F.lit("insert")).dropDuplicates()
+                .where(F.col(date_col) >= F.lit("2000-01-01").cast("timestamp_ntz")))
+        lag = (F.unix_micros(COMMIT_TIMESTAMP) - F.unix_micros(F.col(date_col).cast("timestamp"))) \
+            / F.lit(86_400_000_000.0)
+        day = F.date_from_unix_date(F.floor(F.unix_seconds(COMMIT_TIMESTAMP) / 86_400).cast("int"))
+        q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
+        parts.append(rows.select(day.alias("commit_day"), lag.alias("lag"))
+                     .groupBy("commit_day")
+                     .agg(F.count(F.lit(1)).alias("inserts"), q.alias("q"), F.max("lag").alias("max_lag_days"))
+                     .select(F.lit(name).alias("feed"), "commit_day", "inserts",
+                             F.col("q")[0].alias("p50_lag_days"), F.col("q")[1].alias("p95_lag_days"),
+                             "max_lag_days"))
+    return parts[0].unionAll(parts[1])

@@ -239,6 +239,10 @@ def commit_activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.commit_activity_by_hour(_lake(spark, data_dir))
 
 
+def feed_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_lag_monitor(_lake(spark, data_dir))
+
+
 def latest_invoice_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.latest_invoice_per_key(_lake(spark, data_dir))
 

@@ -160,3 +160,28 @@ def test_chains_on_staff_table(spark, folder):
     got = {r["emp_cd"]: (r["top_emp_cd"], r["depth"], r["stop_reason"])
            for r in jobs.staff_reporting_chains(spark, folder).collect()}
     assert got == chains
+
+
+def test_feed_lag_monitor_against_exact_lags(spark, folder):
+    from compare import duck
+    con = duck(folder)
+    out = jobs.feed_lag_monitor(spark, folder).collect()
+    for feed, date_col in (("invoice_feed", "inv_date"), ("order_feed", "order_date")):
+        exact = {}
+        for day, lag in con.execute(f"""
+            SELECT CAST(_commit_timestamp AT TIME ZONE 'UTC' AS DATE),
+                   (epoch_us(_commit_timestamp) - epoch_us({date_col})) / 86400000000.0
+            FROM (SELECT DISTINCT * FROM {feed} WHERE _change_type = 'insert')
+            WHERE {date_col} >= TIMESTAMP '2000-01-01'""").fetchall():
+            exact.setdefault(day, []).append(lag)
+        rows = {r["commit_day"]: r for r in out if r["feed"] == feed}
+        assert rows.keys() == exact.keys()
+        for day, lags in exact.items():
+            lags.sort()
+            r = rows[day]
+            assert r["inserts"] == len(lags)
+            assert abs(r["max_lag_days"] - lags[-1]) < 1e-9
+            slack = max(1, math.ceil(0.01 * len(lags)))
+            for q, col in ((0.5, "p50_lag_days"), (0.95, "p95_lag_days")):
+                ranks = [i + 1 for i, v in enumerate(lags) if abs(v - r[col]) < 1e-9]
+                assert any(abs(rank - math.ceil(q * len(lags))) <= slack for rank in ranks)
