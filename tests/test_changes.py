@@ -8,6 +8,7 @@ from dealersync.operators.changes import (apply_changes, commit_batch, latest_co
                                           latest_per_key, replay_commits, snapshot_diff)
 from dealersync.operators.merge import upsert
 
+# A made-up change feed for the test.
 FEED_SCHEMA = "id int, v string, _change_type string, _commit_version bigint"
 FEED = [
     (1, "a", "insert", 0), (2, "b", "insert", 0), (3, "c", "insert", 0),

@@ -5,6 +5,7 @@ import duckdb
 
 from dealersync.operators.merge import append_rows, delete_matching, full_refresh, upsert
 
+# Made-up target and batch rows for the test.
 SCHEMA = "k1 string, k2 int, v string"
 TARGET = [("A", 1, "old"), ("A", 2, "keep"), ("B", 1, "dup1"), ("B", 1, "dup2"), ("C", None, "nullold")]
 BATCH = [("A", 1, "new"), ("B", 1, "one"), ("C", None, "nullnew"), ("D", 1, "x"), ("D", 1, "y")]

@@ -9,6 +9,7 @@ from dealersync.sources.sinks import (calendar_safe_copy, compact_files, delimit
                                       delimited_lines, evolving_append, folder_bytes,
                                       read_delimited, read_evolving)
 
+# Made-up employee rows for the test, with awkward text and dates.
 SCHEMA = "emp_cd string, dealer_map_cd bigint, emp_name string, join_date timestamp_ntz"
 ODD = [
     ("E1", 1, "pipe | inside", dt.datetime(2024, 1, 2, 3, 4, 5)),
