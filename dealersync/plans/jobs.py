@@ -363,6 +363,7 @@ booking_amount_by_status = _simple(reports, "booking_amount_by_status")
 outlet_monthly_activity = _simple(reports, "outlet_monthly_activity")
 stale_open_bookings = _simple(reports, "stale_open_bookings")
 village_booking_funnel = _simple(reports, "village_booking_funnel")
+variant_cancellation_trend = _simple(reports, "variant_cancellation_trend")
 approx_distinct_villages_by_state = _simple(reports, "approx_distinct_villages_by_state")
 approx_lag_quantiles = _simple(reports, "approx_lag_quantiles")
 audit_sample_invoices = _simple(reports, "audit_sample_invoices")

@@ -290,3 +290,16 @@ def village_booking_funnel(tables, days: int = 90) -> DataFrame:
     return out.select("tehsil_cd", b.alias("bookings"), i.alias("invoiced"),
                       F.coalesce(F.col("open_stale"), zero).alias("open_stale"),
                       F.when(b > 0, i / b).alias("conversion"))
+
+
+def variant_cancellation_trend(tables) -> DataFrame:
+    """Per model variant and invoice month: live invoices, cancelled ones and the share.
+
+    A rising share for one variant points at supply or quality trouble before
+    it shows in total sales.
+    """
+    inv = live_invoices(tables).where(F.col("inv_date").isNotNull())
+    out = (inv.groupBy("variant_cd", month_start("inv_date").alias("month"))
+           .agg(F.count(F.lit(1)).alias("invoices"),
+                F.count(F.when(F.col("cancel_date").isNotNull(), F.lit(1))).alias("cancelled")))
+    return out.withColumn("cancel_share", F.col("cancelled") / F.col("invoices"))

@@ -444,6 +444,13 @@ SELECT t.tehsil_cd, coalesce(a.bookings, 0) AS bookings, coalesce(a.invoiced, 0)
 FROM (SELECT DISTINCT tehsil_cd FROM geo_tehsils) t LEFT JOIN agg a USING (tehsil_cd)""")
 
 
+VARIANT_CANCELLATION_TREND = _with("""
+SELECT variant_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS invoices,
+       count(*) FILTER (WHERE cancel_date IS NOT NULL) AS cancelled,
+       count(*) FILTER (WHERE cancel_date IS NOT NULL) / count(*) AS cancel_share
+FROM live_invoices WHERE inv_date IS NOT NULL GROUP BY 1, 2""")
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -497,4 +504,5 @@ ORACLE_SQL = {
     "outlet_monthly_activity": OUTLET_MONTHLY_ACTIVITY,
     "stale_open_bookings": STALE_OPEN_BOOKINGS,
     "village_booking_funnel": VILLAGE_BOOKING_FUNNEL,
+    "variant_cancellation_trend": VARIANT_CANCELLATION_TREND,
 }
