@@ -73,3 +73,21 @@ def uniform_hash(columns: Sequence[Column | str], seed: int) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     h = F.xxhash64(F.lit(seed), *cols)
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+
+
+# Free-text columns of the feeds that are compared by digest, never shuffled.
+WIDE_TEXT = ("remarks",)
+
+
+def with_digest(df: DataFrame, wide: Sequence[str] = WIDE_TEXT, name: str = "_digest") -> DataFrame:
+    """Replace wide columns by one SHA-256 digest of their values.
+
+    Grouping or de-duplicating on the result treats rows as identical exactly
+    when all their values are (up to SHA-256 collisions), while the shuffle
+    carries 32 bytes instead of the text.
+    """
+    present = [c for c in wide if c in df.columns]
+    if not present:
+        return df
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in present])), 256)
+    return df.withColumn(name, digest).drop(*present)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import KEY, any_null, with_key
+from ..functions.columns import KEY, any_null, with_digest, with_key
 from ..schema import (CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, META_COLUMNS,
                       UPDATE_POSTIMAGE, UPDATE_PREIMAGE)
 
@@ -91,11 +91,7 @@ def live_rows(feed: DataFrame, keys: Sequence[str], digest: Sequence[str] = ())
     of a row through their SHA-256 digest and are left out of the result, so
     the de-duplicating shuffle moves 32 bytes instead of the text.
     """
-    rows = drop_preimages(feed)
-    present = [c for c in digest if c in rows.columns]
-    if present:
-        fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in present])), 256)
-        rows = rows.withColumn("_digest", fingerprint).drop(*present)
+    rows = with_digest(drop_preimages(feed), digest)
     rows = with_key(rows.dropDuplicates(), keys)
     newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias(COMMIT_VERSION))
     current = rows.join(newest, [KEY, COMMIT_VERSION], "left_semi")

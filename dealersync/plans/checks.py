@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import KEY, clean_text, key_struct
+from ..functions.columns import KEY, clean_text, key_struct, with_digest
 from ..schema import (CHANGE_TYPE, CHANGE_TYPES, COMMIT_VERSION, DESIGNATION_COLUMNS,
                       DESIGNATION_TYPES, INVOICE_COLUMNS, INVOICE_KEY, INVOICE_TYPES,
                       META_TYPES, ORDER_COLUMNS, ORDER_KEY, ORDER_TYPES, UPDATE_POSTIMAGE,
@@ -81,7 +81,7 @@ def feed_quarantine(tables) -> DataFrame:
 def repeated_delivery_report(tables) -> DataFrame:
     """Change rows delivered more than once (identical in every column), with copy counts."""
     def repeats(name: str, doc: str) -> DataFrame:
-        feed = tables.table(name)
+        feed = with_digest(tables.table(name))
         groups = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
         return groups.where(F.col("copies") > 1).select(
             F.lit(name).alias("feed"), COMMIT_VERSION, CHANGE_TYPE, "dealer_map_cd",
@@ -157,7 +157,7 @@ def orders_without_invoice(tables) -> DataFrame:
 
 def late_invoice_entries(tables, max_days: int = 30) -> DataFrame:
     """Inserted invoices committed more than ``max_days`` after their invoice date."""
-    ins = tables.table("invoice_feed").where(F.col(CHANGE_TYPE) == F.lit("insert")).dropDuplicates()
+    ins = with_digest(tables.table("invoice_feed").where(F.col(CHANGE_TYPE) == F.lit("insert"))).dropDuplicates()
     inv_epoch = F.unix_micros(F.col("inv_date").cast("timestamp"))
     commit_epoch = F.unix_micros(F.col("_commit_timestamp"))
     lag_seconds = (commit_epoch - inv_epoch) / F.lit(1_000_000.0)

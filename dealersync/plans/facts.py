@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import WIDE_TEXT
 from ..operators.changes import live_rows
 from ..schema import INVOICE_KEY, ORDER_KEY, ORDER_LINK
 
@@ -52,7 +53,7 @@ class PreparedTables:
 
 
 # Free-text columns compared by digest when folding a feed (no report reads them).
-DIGEST_COLUMNS = ("remarks",)
+DIGEST_COLUMNS = WIDE_TEXT
 
 
 def _live(tables, feed: str, keys) -> DataFrame:

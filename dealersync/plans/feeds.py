@@ -14,6 +14,7 @@ from ..operators.changes import (apply_changes, drop_preimages, latest_per_key,
                                  replay_commits, snapshot_diff, state_as_of)
 from ..schema import (CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INVOICE_COLUMNS,
                       INVOICE_KEY, ORDER_COLUMNS, ORDER_KEY)
+from ..functions.columns import with_digest
 from ..sources.lake import version_range
 
 FEEDS = ("invoice_feed", "order_feed")
@@ -24,7 +25,8 @@ def commit_change_counts(tables) -> DataFrame:
     parts = []
     for name in FEEDS:
         feed = tables.table(name)
-        per_row = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+        narrow = with_digest(feed)
+        per_row = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("_n"))
         counts = per_row.groupBy(COMMIT_VERSION, CHANGE_TYPE).agg(
             F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         # The version's commit time: the smallest over all its rows, whatever their type.
@@ -121,7 +123,7 @@ def feed_lag_monitor(tables, accuracy: int = 10_000) -> DataFrame:
     """
     parts = []
     for name, date_col in BUSINESS_DATES.items():
-        rows = (tables.table(name).where(F.col(CHANGE_TYPE) == F.lit("insert")).dropDuplicates()
+        rows = (with_digest(tables.table(name).where(F.col(CHANGE_TYPE) == F.lit("insert"))).dropDuplicates()
                 .where(F.col(date_col) >= F.lit("2000-01-01").cast("timestamp_ntz")))
         lag = (F.unix_micros(COMMIT_TIMESTAMP) - F.unix_micros(F.col(date_col).cast("timestamp"))) \
             / F.lit(86_400_000_000.0)
