@@ -56,6 +56,25 @@ class PreparedTables:
 DIGEST_COLUMNS = WIDE_TEXT
 
 
+class FinalTables:
+    """Master and catalog tables from the final layer, change feeds from the lake.
+
+    Reports need each feed's change versions, which the final tables do not
+    keep, so feeds are always read from the lake.
+    """
+
+    FEEDS = ("invoice_feed", "order_feed")
+
+    def __init__(self, lake, warehouse):
+        self.lake = lake
+        self.warehouse = warehouse
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self.FEEDS and self.warehouse.exists(name):
+            return self.warehouse.read(name)
+        return self.lake.table(name)
+
+
 def _live(tables, feed: str, keys) -> DataFrame:
     if isinstance(tables, PreparedTables):
         return tables.live(feed, keys)

@@ -18,7 +18,7 @@ from ..sources.lake import Lake
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
 from ..sources.tables import Layout
-from . import checks, feeds, models, reports, staff, views
+from . import checks, facts, feeds, models, reports, staff, views
 from .status import VIEW_STATUS_SCHEMA, status_frame, step_frame
 from .sync import (depends_on, extract_catalog, extract_changes, extract_snapshots, load_direct,
                    load_staging, promote_masters, promote_transactions)
@@ -131,7 +131,8 @@ def nightly_sync(spark: SparkSession, data_dir: str, layout: Layout | None = Non
            + promote_transactions(layout, txns) + skips_t)
     catalog_ready, skips_c = depends_on(cats, CATALOG_TABLES)
     record("load_catalog", load_direct(layout, catalog_ready) + skips_c)
-    record("refresh_views", views.refresh_views(lake, layout.final()))
+    final = layout.final()
+    record("refresh_views", views.refresh_views(facts.FinalTables(lake, final), final))
     return step_frame(spark, steps)
 
 

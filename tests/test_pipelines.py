@@ -89,3 +89,17 @@ def test_refreshed_views_equal_standalone_views(spark):
         assert all(s.ok for s in views.refresh_views(lake, warehouse))
         for view, build in views.REPORT_VIEWS:
             assert spark_bag(warehouse.read(view)) == spark_bag(build(lake)), view
+
+
+def test_nightly_views_read_final_masters(spark):
+    from compare import spark_bag
+    from dealersync.plans import views
+    folder = data_dir("sf0.01")
+    layout = Layout.fresh(spark, "test")
+    rows = jobs.nightly_sync(spark, folder, layout).collect()
+    assert all(r["status"] == "ok" for r in rows)
+    final = layout.final()
+    lake = Lake(spark, folder)
+    assert spark_bag(final.read("geo_villages")) == spark_bag(lake.table("geo_villages"))
+    for view, build in views.REPORT_VIEWS:
+        assert spark_bag(final.read(view)) == spark_bag(build(lake)), view
