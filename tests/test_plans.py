@@ -58,3 +58,36 @@ def test_top_k_ranks_in_two_stages(spark):
 def test_aggregations_are_partial_before_exchange(spark):
     text = plan(reports.monthly_invoices_by_dealer(Lake(spark, data_dir("sf0.01"))))
     assert "partial_count" in text
+
+
+def test_hot_key_is_split_when_folding(spark):
+    """A made-up feed where one key holds a third of all rows at one version."""
+    from pyspark.sql import functions as F
+
+    from dealersync.operators.changes import live_rows
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hot = F.col("id") % 3 == 0
+        feed = spark.range(30_000).select(
+            F.when(hot, F.lit("HOT")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("k"),
+            F.col("id").cast("string").alias("v"), F.lit("insert").alias("_change_type"),
+            F.when(hot, F.lit(5)).otherwise(F.col("id") % 7).cast("bigint").alias("_commit_version"))
+        folded = live_rows(feed, ["k"])
+        assert len(folded.collect()) == 30_000
+        final_plan = folded._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in final_plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
