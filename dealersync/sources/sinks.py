@@ -176,12 +176,14 @@ def compact_files(spark: SparkSession, src: str, dst: str,
     """Rewrite the Parquet files under ``src`` into ``dst`` as files of about ``target_bytes``.
 
     The file count is ceil(input bytes / target), never more than the input
-    had; rows are unchanged. Returns the rows written.
+    had; rows are unchanged. Input splits are merged with ``coalesce`` (a
+    narrow dependency), so each task reads about ``target_bytes`` of input
+    and writes one file without any shuffle. Returns the rows written.
     """
     total, count = folder_bytes(spark, src)
     files = max(1, min(count, math.ceil(total / target_bytes)))
     rows = spark.read.parquet(src)
-    return observed_write(rows.repartition(files), dst)
+    return observed_write(rows.coalesce(files), dst)
 
 
 def compact_table(warehouse: Warehouse, table: str,
@@ -192,7 +194,7 @@ def compact_table(warehouse: Warehouse, table: str,
                 .where(F.col("col_name") == "Location").first()["data_type"])
     total, count = folder_bytes(spark, location)
     files = max(1, min(count, math.ceil(total / target_bytes)))
-    return warehouse.replace(table, warehouse.read(table).repartition(files))
+    return warehouse.replace(table, warehouse.read(table).coalesce(files))
 
 
 # --- calendar-safe copy ---------------------------------------------------
