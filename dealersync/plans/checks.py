@@ -250,10 +250,3 @@ def staff_payroll_reconciliation(tables) -> DataFrame:
         "emp_cd", status.alias("status"),
         F.when(status == "both", F.coalesce(F.col("_match"), F.lit(False))).alias("name_match"),
         F.coalesce(F.col("payroll_lines"), F.lit(0)).cast("bigint").alias("payroll_lines"))
-
-
-__all__ = ["feed_problems", "split_feed", "feed_quarantine", "repeated_delivery_report",
-           "invoice_key_collisions", "order_village_check", "orphan_outlet_invoices",
-           "duplicate_vin_report", "invoices_without_order", "orders_without_invoice",
-           "late_invoice_entries", "schema_conformance", "village_master_dedup",
-           "designation_conflicts", "staff_master_check", "staff_payroll_reconciliation"]

@@ -31,6 +31,7 @@ def _lake(spark: SparkSession, data_dir: str) -> Lake:
 
 # --- extract, stage, promote, load -----------------------------------------
 
+
 def _extract_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     layout = Layout.fresh(spark, "extract")
@@ -138,6 +139,7 @@ def nightly_sync(spark: SparkSession, data_dir: str, layout: Layout | None = Non
 
 # --- report views ----------------------------------------------------------
 
+
 def invoice_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.invoice_detail(_lake(spark, data_dir))
 
@@ -168,6 +170,7 @@ def region_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- change feeds ------------------------------------------------------------
 
+
 def _newest(lake: Lake, name: str) -> int:
     row = lake.table(name).agg(F.max(COMMIT_VERSION)).first()
     return int(row[0]) if row and row[0] is not None else -1
@@ -288,6 +291,7 @@ def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- writers -------------------------------------------------------------------
 
+
 def delimited_export_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee master exported as backtick-quoted, pipe-separated text, parsed back."""
     lake = _lake(spark, data_dir)
@@ -308,6 +312,7 @@ def calendar_safe_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- checks ----------------------------------------------------------------------
 
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice change rows failing validation, written to a quarantine folder and read back."""
     lake = _lake(spark, data_dir)

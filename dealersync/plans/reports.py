@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import days_between, month_start, uniform_hash
 from ..operators.ranking import top_k, with_share
 from ..schema import INVOICE_KEY
-from .facts import live_invoices, live_orders, pair, pairs, sales, sales_of
+from .facts import live_invoices, live_orders, pairs, sales
 
 PLACEHOLDER_CUTOFF = "2000-01-01"
 
@@ -220,8 +220,6 @@ def audit_sample_invoices(tables, fraction: float = 0.01, seed: int = 20240101)
     return distinct_sales.where(draw < F.lit(fraction)).select(*INVOICE_KEY, "vin")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "Window", "F", "annotations", "pair", "sales_of"}]
 
 
 def outlet_monthly_activity(tables) -> DataFrame:

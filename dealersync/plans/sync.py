@@ -150,6 +150,7 @@ def upsert_table(layout: Layout, table: TableSpec, batch: DataFrame,
 
 # --- status-returning jobs over a lake folder ------------------------------
 
+
 def run_extract_snapshots(spark: SparkSession, lake_root: str, layout: Layout | None = None):
     layout = layout or Layout.fresh(spark, "snapshots")
     return layout, extract_snapshots(Lake(spark, lake_root), layout)

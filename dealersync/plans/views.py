@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import INVOICE_COLUMNS
-from .facts import PreparedTables, live_invoices, live_orders, pair, pairs, sales, sales_of
+from .facts import PreparedTables, live_orders, pair, pairs, sales
 from .status import Status, run_isolated
 
 
@@ -181,8 +181,3 @@ def refresh_views(tables, warehouse, views=REPORT_VIEWS) -> list[Status]:
             tables.stored[name] = warehouse.read(name)
         statuses.append(status)
     return statuses
-
-
-__all__ = ["invoice_detail", "village_coverage", "village_reach", "outlet_summary",
-           "tehsil_executives", "state_summary", "region_summary", "refresh_views",
-           "REPORT_VIEWS", "live_invoices", "sales_of"]

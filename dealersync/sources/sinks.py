@@ -135,6 +135,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType,
 
 # --- schema-evolving append -----------------------------------------------
 
+
 def evolving_append(df: DataFrame, path: str) -> int:
     """Append a batch to a Parquet folder; the batch may bring new columns.
 
@@ -199,6 +200,7 @@ def compact_table(warehouse: Warehouse, table: str,
 
 # --- calendar-safe copy ---------------------------------------------------
 
+
 def calendar_safe_copy(spark: SparkSession, src: str, dst: str) -> int:
     """Copy a Parquet folder so very old and placeholder dates read back unchanged.
 
