@@ -103,3 +103,20 @@ def test_nightly_views_read_final_masters(spark):
     assert spark_bag(final.read("geo_villages")) == spark_bag(lake.table("geo_villages"))
     for view, build in views.REPORT_VIEWS:
         assert spark_bag(final.read(view)) == spark_bag(build(lake)), view
+
+
+def test_empty_feed_extract_keeps_schema(spark):
+    from pyspark.sql import functions as F
+    from dealersync.schema import INVOICE_COLUMNS
+    src = data_dir("sf0.001")
+    lake = tempfile.mkdtemp(prefix="empty-lake-")
+    spark.read.parquet(f"{src}/invoice_feed.parquet").where(F.lit(False)) \
+        .write.parquet(f"{lake}/invoice_feed.parquet")
+    out = jobs.extract_invoice_latest_commit(spark, lake)
+    assert out.count() == 0
+    assert out.columns == list(INVOICE_COLUMNS)
+    from dealersync.plans import feeds
+    shutil.copy(f"{src}/order_feed.parquet", lake)
+    versions = {r["feed"]: r for r in feeds.latest_commit_version(Lake(spark, lake)).collect()}
+    assert versions["invoice_feed"]["latest_version"] is None
+    assert versions["invoice_feed"]["rows_at_latest"] == 0
