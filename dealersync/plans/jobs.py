@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..schema import (CATALOG_TABLES, CHANGE_TYPE, COMMIT_VERSION, INVOICE_COLUMNS, INVOICE_KEY,
                       MASTER_TABLES, TRANSACTION_TABLES, spec)
 from ..session import apply_settings, run_dir
-from ..sources.lake import Lake
+from ..sources.lake import Lake, change_feed_scan
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
 from ..sources.tables import Layout
@@ -208,7 +208,8 @@ def catch_up(spark: SparkSession, lake: Lake, raw_path: str, marks: MarkStore,
     """
     mark = marks.get(table)
     newest = _newest(lake, table)
-    rows = feeds.changes_after(lake.table(table), mark, newest, INVOICE_COLUMNS)
+    feed = change_feed_scan(spark, lake.path(table), start=mark + 1, end=newest)
+    rows = feeds.changes_after(feed, mark, newest, INVOICE_COLUMNS)
     parquet_overwrite(rows, raw_path)
     if newest > mark:
         marks.put(table, newest)

@@ -20,13 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ..operators.changes import latest_commit_batch, project_columns
 from ..operators.merge import upsert
 from ..schema import CATALOG_TABLES, MASTER_TABLES, TRANSACTION_TABLES, TableSpec
-from ..sources.lake import Lake
-from ..sources.sinks import parquet_overwrite
+from ..sources.sinks import bulk_load, parquet_overwrite
 from ..sources.tables import Layout
 from .status import Status, run_isolated, skipped
 
@@ -83,7 +82,7 @@ def load_staging(layout: Layout, specs: Iterable[TableSpec]) -> list[Status]:
     statuses = []
     for table in _active(specs):
         def work(table=table) -> int:
-            return staging.truncate_and_load(table.name, spark.read.parquet(layout.raw_path(table.name)))
+            return bulk_load(spark, layout.raw_path(table.name), staging, table.name)
         statuses.append(run_isolated(table.name, work))
     return statuses
 
@@ -95,7 +94,7 @@ def load_direct(layout: Layout, specs: Iterable[TableSpec] = CATALOG_TABLES) ->
     statuses = []
     for table in _active(specs):
         def work(table=table) -> int:
-            return final.truncate_and_load(table.name, spark.read.parquet(layout.raw_path(table.name)))
+            return bulk_load(spark, layout.raw_path(table.name), final, table.name)
         statuses.append(run_isolated(table.name, work))
     return statuses
 
@@ -148,25 +147,6 @@ def upsert_table(layout: Layout, table: TableSpec, batch: DataFrame,
     return final.replace(table.name, merged)
 
 
-# --- status-returning jobs over a lake folder ------------------------------
-
-
-def run_extract_snapshots(spark: SparkSession, lake_root: str, layout: Layout | None = None):
-    layout = layout or Layout.fresh(spark, "snapshots")
-    return layout, extract_snapshots(Lake(spark, lake_root), layout)
-
-
-def run_extract_catalog(spark: SparkSession, lake_root: str, layout: Layout | None = None):
-    layout = layout or Layout.fresh(spark, "catalog")
-    return layout, extract_catalog(Lake(spark, lake_root), layout)
-
-
-def run_extract_changes(spark: SparkSession, lake_root: str, layout: Layout | None = None,
-                        specs: Iterable[TableSpec] = TRANSACTION_TABLES):
-    layout = layout or Layout.fresh(spark, "changes")
-    return layout, extract_changes(Lake(spark, lake_root), layout, specs)
-
-
 def depends_on(done: list[Status], specs: Iterable[TableSpec]) -> tuple[list[TableSpec], list[Status]]:
     """Split specs into those whose earlier step succeeded and skip rows for the rest."""
     ok = {s.table_name for s in done if s.ok}

@@ -13,6 +13,7 @@ from pyspark.sql.types import (DateType, StringType, StructType, TimestampNTZTyp
 
 from ..operators.merge import append_rows
 from ..session import apply_settings
+from .lake import parquet_scan
 from .tables import Warehouse, observed_write
 
 
@@ -34,9 +35,10 @@ def bulk_load(spark: SparkSession, path: str, warehouse: Warehouse, table: str,
     """Load every Parquet file under ``path`` into a table (columns by position).
 
     With ``truncate`` the table ends holding exactly the folder's rows;
-    otherwise they are appended. Returns the table's row count afterwards.
+    otherwise they are appended. Returns the rows the table holds afterwards
+    (counted while writing).
     """
-    rows = spark.read.parquet(path)
+    rows = parquet_scan(spark, path)
     if truncate or not warehouse.exists(table):
         return warehouse.truncate_and_load(table, rows)
     current = warehouse.read(table)

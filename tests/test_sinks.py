@@ -67,3 +67,25 @@ def test_calendar_safe_copy_keeps_old_dates(spark):
     spark.createDataFrame(old, "d timestamp_ntz").write.parquet(f"{root}/src")
     calendar_safe_copy(spark, f"{root}/src", f"{root}/dst")
     assert rows(spark.read.parquet(f"{root}/dst")) == sorted(old, key=lambda r: str(r[0]))
+
+
+def test_truncate_keeps_schema_and_bulk_load_appends(spark):
+    from dealersync.sources.sinks import bulk_load, truncate_table
+    from dealersync.sources.tables import Layout
+    root = tempfile.mkdtemp(prefix="bulk-")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string").write.parquet(f"{root}/raw")
+    warehouse = Layout.fresh(spark, "test").staging()
+    assert bulk_load(spark, f"{root}/raw", warehouse, "t") == 2
+    assert bulk_load(spark, f"{root}/raw", warehouse, "t", truncate=False) == 4
+    truncate_table(warehouse, "t")
+    assert warehouse.read("t").count() == 0
+    assert warehouse.read("t").columns == ["id", "v"]
+
+
+def test_change_feed_scan_bounds(spark):
+    from dealersync.sources.lake import change_feed_scan
+    root = tempfile.mkdtemp(prefix="feed-")
+    spark.range(10).selectExpr("id", "id AS _commit_version").write.parquet(f"{root}/feed")
+    assert change_feed_scan(spark, f"{root}/feed", 3, 5).count() == 3
+    assert change_feed_scan(spark, f"{root}/feed", 8).count() == 2
+    assert change_feed_scan(spark, f"{root}/feed", 20).count() == 0
