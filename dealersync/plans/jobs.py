@@ -108,22 +108,29 @@ def refresh_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_sync(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
-    """The whole run: extract, stage, promote, catalog load and view refresh.
+    """The whole run over a lake folder: extract, stage, promote, catalog load
+    and view refresh; one status row per step and table (see ``run_nightly``)."""
+    lake = _lake(spark, data_dir)
+    return step_frame(spark, run_nightly(lake, layout or Layout.fresh(spark, "nightly")))
+
 
-    Returns one status row per step and table. A table whose earlier step
-    failed is skipped by the later steps instead of loading stale data.
+def run_nightly(source, layout: Layout) -> list:
+    """Run every step in dependency order over any table source (a lake folder
+    or a catalog database); returns (step, status) pairs.
+
+    A table whose earlier step failed is skipped by the later steps instead
+    of loading stale data. Views read master and catalog tables from the
+    freshly promoted final layer and the change feeds from the source.
     """
-    lake = _lake(spark, data_dir)
-    layout = layout or Layout.fresh(spark, "nightly")
     steps: list = []
 
     def record(step, statuses):
         steps.extend((step, s) for s in statuses)
         return statuses
 
-    changes = record("extract_changes", extract_changes(lake, layout))
-    snaps = record("extract_snapshots", extract_snapshots(lake, layout))
-    cats = record("extract_catalog", extract_catalog(lake, layout))
+    changes = record("extract_changes", extract_changes(source, layout))
+    snaps = record("extract_snapshots", extract_snapshots(source, layout))
+    cats = record("extract_catalog", extract_catalog(source, layout))
     staged_specs, skips = depends_on(snaps + changes, MASTER_TABLES + TRANSACTION_TABLES)
     staged = record("stage", load_staging(layout, staged_specs) + skips)
     masters, skips_m = depends_on(staged, MASTER_TABLES)
@@ -133,8 +140,8 @@ def nightly_sync(spark: SparkSession, data_dir: str, layout: Layout | None = Non
     catalog_ready, skips_c = depends_on(cats, CATALOG_TABLES)
     record("load_catalog", load_direct(layout, catalog_ready) + skips_c)
     final = layout.final()
-    record("refresh_views", views.refresh_views(facts.FinalTables(lake, final), final))
-    return step_frame(spark, steps)
+    record("refresh_views", views.refresh_views(facts.FinalTables(source, final), final))
+    return steps
 
 
 # --- report views ----------------------------------------------------------
