@@ -61,9 +61,14 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def stream_changes(spark: SparkSession, source: str, schema: StructType, sink: str,
-                   checkpoint: str, columns: Sequence[str]) -> StreamingQuery:
-    """Start the incremental extract: loadable rows with type and version to a file sink."""
-    rows = project_columns(drop_preimages(change_stream(spark, source, schema)),
+                   checkpoint: str, columns: Sequence[str],
+                   max_files: int | None = None) -> StreamingQuery:
+    """Start the incremental extract: loadable rows with type and version to a file sink.
+
+    ``max_files`` bounds the files per micro-batch, so a large backlog is
+    worked off in several committed batches instead of one.
+    """
+    rows = project_columns(drop_preimages(change_stream(spark, source, schema, max_files)),
                            list(columns) + [CHANGE_TYPE, COMMIT_VERSION])
     return (rows.writeStream.format("parquet").option("path", sink)
             .option("checkpointLocation", checkpoint).outputMode("append")

@@ -37,10 +37,12 @@ def test_file_sink_restart_adds_nothing_twice(spark):
     run_to_end(stream_changes(spark, src, schema, f"{root}/sink", f"{root}/ck", ["id", "v"]))
     run_to_end(stream_changes(spark, src, schema, f"{root}/sink", f"{root}/ck", ["id", "v"]))
     write_version(spark, src, 3, [("c", "z", "insert"), ("d", "w", None)])
-    run_to_end(stream_changes(spark, src, schema, f"{root}/sink", f"{root}/ck", ["id", "v"]))
+    write_version(spark, src, 4, [("e", "q", "delete")])
+    run_to_end(stream_changes(spark, src, schema, f"{root}/sink", f"{root}/ck", ["id", "v"],
+                              max_files=1))
     got = sorted_rows(spark.read.parquet(f"{root}/sink").select("id", "v", "_change_type"))
     assert got == [("a", "x", "insert"), ("a", "x2", "update_postimage"), ("b", "y", "insert"),
-                   ("b", "y", "insert"), ("c", "z", "insert")]
+                   ("b", "y", "insert"), ("c", "z", "insert"), ("e", "q", "delete")]
 
 
 def test_stream_apply_keeps_newest_version_per_key(spark):
