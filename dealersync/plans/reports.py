@@ -217,7 +217,8 @@ def audit_sample_invoices(tables, fraction: float = 0.01, seed: int = 20240101)
     """
     distinct_sales = sales(tables)
     draw = uniform_hash([F.col(c) for c in distinct_sales.columns], seed)
-    return distinct_sales.where(draw < F.lit(fraction)).select(*INVOICE_KEY, "vin")
+    # Two sales can share key and vehicle; the audit list names each once.
+    return distinct_sales.where(draw < F.lit(fraction)).select(*INVOICE_KEY, "vin").distinct()
 
 
 
