@@ -96,19 +96,12 @@ def order_conversion(tables, train_before: str = "2024-09-01",
                      score_from: str = "2024-09-01", score_until: str = "2024-11-30") -> DataFrame:
     """Chance that a live booking turns into an invoice, for bookings in the scoring window."""
     feed = tables.table("order_feed")
-    first = first_inserts(feed, ORDER_KEY, [
-        "order_date", "variant_cd", "booking_amt", "village_cd", "village_type", "state_cd",
-        "_commit_timestamp"])
+    first = first_inserts(feed, ORDER_KEY, ["booking_amt", "village_cd", "village_type"])
     villages = (tables.table("geo_villages").where(F.col("village_cd").isNotNull())
-                .groupBy("village_cd")
-                .agg(F.max("population").alias("population"), F.max("households").alias("households"),
-                     F.max("village_type").alias("master_type")))
+                .groupBy("village_cd").agg(F.max("village_type").alias("master_type")))
     feats = (first.join(villages, ["village_cd"], "left")
-             .select(KEY, "variant_cd", "village_type", "master_type",
-                     F.col("booking_amt").cast("double").alias("booking_amt"),
-                     "population", "households",
-                     days_between("_commit_timestamp", "order_date").alias("entry_lag"),
-                     F.month("order_date").cast("double").alias("order_month")))
+             .select(KEY, "village_type", "master_type",
+                     F.col("booking_amt").cast("double").alias("booking_amt")))
     invoiced = (live_invoices(tables).select(*ORDER_LINK).distinct().withColumn("_inv", F.lit(1)))
     live = (live_orders(tables).join(invoiced, list(ORDER_LINK), "left")
             .withColumn(KEY, key_struct(ORDER_KEY))
