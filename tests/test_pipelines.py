@@ -120,3 +120,23 @@ def test_empty_feed_extract_keeps_schema(spark):
     versions = {r["feed"]: r for r in feeds.latest_commit_version(Lake(spark, lake)).collect()}
     assert versions["invoice_feed"]["latest_version"] is None
     assert versions["invoice_feed"]["rows_at_latest"] == 0
+
+
+def test_failed_upsert_keeps_old_rows(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from dealersync.plans.sync import upsert_table
+    from dealersync.schema import TableSpec
+    layout = Layout.fresh(spark, "test")
+    spec = TableSpec("t", "transaction", "upsert", ("k", "v"), ("k",))
+    final = layout.final()
+    # Made-up rows; the batch fails while it is being written.
+    final.replace("t", spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    bad = spark.createDataFrame([(1, "x")], "k int, v string").withColumn(
+        "v", F.when(F.col("k") == 1, F.raise_error(F.lit("broken batch"))).otherwise(F.col("v")))
+    with pytest.raises(Exception):
+        upsert_table(layout, spec, bad)
+    assert sorted(tuple(r) for r in final.read("t").collect()) == [(1, "a"), (2, "b")]
+    good = spark.createDataFrame([(1, "x"), (3, "c")], "k int, v string")
+    upsert_table(layout, spec, good)
+    assert sorted(tuple(r) for r in final.read("t").collect()) == [(1, "x"), (2, "b"), (3, "c")]
