@@ -90,14 +90,21 @@ def repeated_delivery_report(tables) -> DataFrame:
 
 
 def invoice_key_collisions(tables) -> DataFrame:
-    """Business keys under which more than one distinct invoice was inserted."""
+    """Business keys under which more than one distinct invoice was inserted.
+
+    Keys are counted first (partial aggregation); vehicle lists are built only
+    for colliding keys, from distinct (key, vin) pairs.
+    """
     inserts = (tables.table("invoice_feed").where(F.col(CHANGE_TYPE) == F.lit("insert"))
-               .select(*INVOICE_COLUMNS).distinct())
-    grouped = (inserts.groupBy(key_struct(INVOICE_KEY).alias(KEY))
-               .agg(F.count(F.lit(1)).alias("inserts"),
-                    F.array_sort(F.collect_set("vin")).alias("vins")))
-    return grouped.where(F.col("inserts") > 1).select(
-        *[F.col(f"{KEY}.{k}").alias(k) for k in INVOICE_KEY], "inserts", "vins")
+               .select(*INVOICE_COLUMNS).distinct().withColumn(KEY, key_struct(INVOICE_KEY)))
+    counts = (inserts.groupBy(KEY).agg(F.count(F.lit(1)).alias("inserts"))
+              .where(F.col("inserts") > 1))
+    vins = (inserts.where(F.col("vin").isNotNull()).select(KEY, "vin").distinct()
+            .join(counts.select(KEY), [KEY], "left_semi")
+            .groupBy(KEY).agg(F.array_sort(F.collect_list("vin")).alias("vins")))
+    out = counts.join(vins, [KEY], "left")
+    return out.select(*[F.col(f"{KEY}.{k}").alias(k) for k in INVOICE_KEY], "inserts",
+                      F.coalesce(F.col("vins"), F.array().cast("array<string>")).alias("vins"))
 
 
 def order_village_check(tables) -> DataFrame:
