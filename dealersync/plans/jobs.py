@@ -386,6 +386,7 @@ headcount_by_designation = _simple(staff, "headcount_by_designation")
 payroll_cost_by_state = _simple(staff, "payroll_cost_by_state")
 staff_reporting_chains = _simple(staff, "staff_reporting_chains")
 manager_span_rollup = _simple(staff, "manager_span_rollup")
+staff_productivity_by_outlet = _simple(staff, "staff_productivity_by_outlet")
 
 
 def staff_attrition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

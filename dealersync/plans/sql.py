@@ -451,6 +451,23 @@ SELECT variant_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS inv
 FROM live_invoices WHERE inv_date IS NOT NULL GROUP BY 1, 2""")
 
 
+STAFF_PRODUCTIVITY_BY_OUTLET = _with("""
+, sold AS (SELECT dealer_map_cd, loc_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS sales
+           FROM sales WHERE dealer_map_cd IS NOT NULL AND loc_cd IS NOT NULL AND inv_date IS NOT NULL
+           GROUP BY 1, 2, 3),
+execs AS (SELECT d.dealer_map_cd, d.loc_cd, d.month, count(DISTINCT s.emp_cd) AS n
+          FROM (SELECT DISTINCT dealer_map_cd, loc_cd, month FROM sold) d
+          JOIN dealer_staff s ON s.dealer_map_cd = d.dealer_map_cd AND s.loc_cd = d.loc_cd
+          WHERE s.emp_cd IS NOT NULL AND s.join_date IS NOT NULL
+            AND s.desg_cd IN (SELECT desg_cd FROM designations WHERE desig_group = 'SALES')
+            AND date_trunc('month', s.join_date) <= d.month
+            AND (s.leaving_date IS NULL OR date_trunc('month', s.leaving_date) >= d.month)
+          GROUP BY 1, 2, 3)
+SELECT sold.dealer_map_cd, sold.loc_cd, sold.month, sold.sales, coalesce(e.n, 0) AS executives,
+       CASE WHEN coalesce(e.n, 0) > 0 THEN sold.sales / e.n END AS sales_per_executive
+FROM sold LEFT JOIN execs e USING (dealer_map_cd, loc_cd, month)""")
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -505,4 +522,5 @@ ORACLE_SQL = {
     "stale_open_bookings": STALE_OPEN_BOOKINGS,
     "village_booking_funnel": VILLAGE_BOOKING_FUNNEL,
     "variant_cancellation_trend": VARIANT_CANCELLATION_TREND,
+    "staff_productivity_by_outlet": STAFF_PRODUCTIVITY_BY_OUTLET,
 }
