@@ -45,7 +45,8 @@ def test_reports_have_no_cartesian_products(spark):
     lake = Lake(spark, folder)
     for df in (jobs.invoice_detail_view(spark, folder), jobs.state_report_summary(spark, folder),
                reports.top_villages_by_state(lake), reports.variant_mix_by_region(lake),
-               jobs.staff_attrition_by_month(spark, folder), jobs.stale_open_bookings(spark, folder)):
+               jobs.staff_attrition_by_month(spark, folder), jobs.stale_open_bookings(spark, folder),
+               jobs.staff_productivity_by_outlet(spark, folder), jobs.village_booking_funnel(spark, folder)):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
