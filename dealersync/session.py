@@ -8,8 +8,8 @@ a machine-local temporary path on its own.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -52,17 +52,24 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    created and registered as the checkpoint folder, so later calls agree.
+    When the session names none, a folder under ``spark.sql.warehouse.dir`` is
+    registered instead. Executors of a cluster cannot see each other's disks,
+    so a warehouse on a local disk is refused there.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="dealersync-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        scheme = urlsplit(warehouse).scheme
+        if scheme in ("", "file") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"the warehouse {warehouse} is on a local disk, which the executors of a "
+                "cluster do not share; set spark.checkpoint.dir to shared storage")
+        folder = warehouse.rstrip("/") + "/_runs"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
