@@ -121,11 +121,15 @@ def latest_per_key(feed: DataFrame, keys: Sequence[str], columns: Sequence[str])
 
     Per key (null parts equal) the rows at its greatest version are kept; an
     insert or after-image there wins over a delete at the same version. Rows
-    identical in ``columns`` plus change type and version count once.
+    identical in ``columns`` and version count once; where an insert and an
+    after-image are equal, the insert stays.
     """
     wanted = list(columns) + [CHANGE_TYPE, COMMIT_VERSION]
-    rows = with_key(project_columns(drop_preimages(feed), wanted).dropDuplicates(), keys)
     is_delete = F.col(CHANGE_TYPE) == F.lit(DELETE)
+    distinct = (project_columns(drop_preimages(feed), wanted)
+                .groupBy(*columns, COMMIT_VERSION, is_delete.alias("_deleted"))
+                .agg(F.min(CHANGE_TYPE).alias(CHANGE_TYPE)))
+    rows = with_key(distinct.select(*wanted), keys)
     newest = rows.groupBy(KEY).agg(
         F.max(COMMIT_VERSION).alias(COMMIT_VERSION),
         F.max(F.when(~is_delete, F.col(COMMIT_VERSION))).alias("_newest_live"))

@@ -116,17 +116,18 @@ def feed_lag_monitor(tables, accuracy: int = 10_000) -> DataFrame:
     """How long after the business date rows are first committed, per feed and UTC day.
 
     Inserts are taken once each (identical rows once); the lag is commit time
-    minus the business date read as UTC wall time, in days; placeholder dates
-    before 2000-01-01 are left out. Per feed and commit day: inserts, the
+    minus the business date read as UTC wall time, in days. Inserts without a
+    business date or with a placeholder before 2000-01-01 are counted but have
+    no lag. Per feed and commit day: inserts, the
     approximate median and 95th percentile (bounded sketch per group) and the
     exact maximum.
     """
     parts = []
     for name, date_col in BUSINESS_DATES.items():
-        rows = (with_digest(tables.table(name).where(F.col(CHANGE_TYPE) == F.lit("insert"))).dropDuplicates()
-                .where(F.col(date_col) >= F.lit("2000-01-01").cast("timestamp_ntz")))
-        lag = (F.unix_micros(COMMIT_TIMESTAMP) - F.unix_micros(F.col(date_col).cast("timestamp"))) \
+        rows = with_digest(tables.table(name).where(F.col(CHANGE_TYPE) == F.lit("insert"))).dropDuplicates()
+        late = (F.unix_micros(COMMIT_TIMESTAMP) - F.unix_micros(F.col(date_col).cast("timestamp"))) \
             / F.lit(86_400_000_000.0)
+        lag = F.when(F.col(date_col) >= F.lit("2000-01-01").cast("timestamp_ntz"), late)
         day = F.date_from_unix_date(F.floor(F.unix_seconds(COMMIT_TIMESTAMP) / 86_400).cast("int"))
         q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
         parts.append(rows.select(day.alias("commit_day"), lag.alias("lag"))

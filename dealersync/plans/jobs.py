@@ -41,6 +41,11 @@ def _extract_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(layout.raw_path(name))
 
 
+def _failures(statuses: list) -> list:
+    """The failed ones, so that a single job reports a table with its original error."""
+    return [s for s in statuses if not s.ok]
+
+
 def extract_invoice_latest_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest invoice commit written to its raw folder, read back (22 loaded columns)."""
     return _extract_one(spark, data_dir, "invoice_feed")
@@ -68,8 +73,8 @@ def stage_master_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     layout = Layout.fresh(spark, "stage-masters")
     extracted = extract_snapshots(lake, layout)
-    ready, skips = depends_on(extracted, MASTER_TABLES)
-    return status_frame(spark, load_staging(layout, ready) + skips)
+    ready, _ = depends_on(extracted, MASTER_TABLES)
+    return status_frame(spark, load_staging(layout, ready) + _failures(extracted))
 
 
 def stage_transaction_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,26 +82,27 @@ def stage_transaction_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake(spark, data_dir)
     layout = Layout.fresh(spark, "stage-transactions")
     extracted = extract_changes(lake, layout)
-    ready, skips = depends_on(extracted, TRANSACTION_TABLES)
-    return status_frame(spark, load_staging(layout, ready) + skips)
+    ready, _ = depends_on(extracted, TRANSACTION_TABLES)
+    return status_frame(spark, load_staging(layout, ready) + _failures(extracted))
 
 
 def promote_master_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, stage and fully refresh the six final master tables."""
     lake = _lake(spark, data_dir)
     layout = Layout.fresh(spark, "promote-masters")
-    ready, skips = depends_on(extract_snapshots(lake, layout), MASTER_TABLES)
-    staged = load_staging(layout, ready)
-    ready2, skips2 = depends_on(staged, ready)
-    return status_frame(spark, promote_masters(layout, ready2) + skips2 + skips)
+    extracted = extract_snapshots(lake, layout)
+    staged = load_staging(layout, depends_on(extracted, MASTER_TABLES)[0])
+    ready, _ = depends_on(staged, MASTER_TABLES)
+    return status_frame(spark, promote_masters(layout, ready) + _failures(staged + extracted))
 
 
 def load_catalog_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog extract, then truncate-and-load of the three final catalog tables."""
     lake = _lake(spark, data_dir)
     layout = Layout.fresh(spark, "catalog-direct")
-    ready, skips = depends_on(extract_catalog(lake, layout), CATALOG_TABLES)
-    return status_frame(spark, load_direct(layout, ready) + skips)
+    extracted = extract_catalog(lake, layout)
+    ready, _ = depends_on(extracted, CATALOG_TABLES)
+    return status_frame(spark, load_direct(layout, ready) + _failures(extracted))
 
 
 def refresh_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +125,8 @@ def run_nightly(source, layout: Layout) -> list:
     or a catalog database); returns (step, status) pairs.
 
     A table whose earlier step failed is skipped by the later steps instead
-    of loading stale data. Views read master and catalog tables from the
+    of loading stale data, and so are the views that read it, which keep their
+    rows of the last good run. Views read master and catalog tables from the
     freshly promoted final layer and the change feeds from the source.
     """
     steps: list = []
@@ -140,7 +147,8 @@ def run_nightly(source, layout: Layout) -> list:
     catalog_ready, skips_c = depends_on(cats, CATALOG_TABLES)
     record("load_catalog", load_direct(layout, catalog_ready) + skips_c)
     final = layout.final()
-    record("refresh_views", views.refresh_views(facts.FinalTables(source, final), final))
+    stale = {s.table_name for _, s in steps if not s.ok}
+    record("refresh_views", views.refresh_views(facts.FinalTables(source, final), final, stale=stale))
     return steps
 
 
@@ -187,18 +195,20 @@ class MarkStore:
     """Last processed version per table, kept as a small Parquet table.
 
     A new mark is written as a new file set only after the data it covers
-    was written, so a failed run leaves the old mark.
+    was written, so a failed run leaves the old mark. Without any mark the
+    version is -1; a mark that cannot be read is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def get(self, table: str) -> int:
-        try:
-            rows = self.spark.read.parquet(self.path).where(F.col("table_name") == table)
-            row = rows.agg(F.max("version")).first()
-        except Exception:  # no mark stored yet
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
             return -1
+        rows = self.spark.read.parquet(self.path).where(F.col("table_name") == table)
+        row = rows.agg(F.max("version")).first()
         return -1 if row is None or row[0] is None else int(row[0])
 
     def put(self, table: str, version: int) -> None:

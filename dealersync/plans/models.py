@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import KEY, days_between, key_struct
+from ..session import run_dir
 from ..schema import CHANGE_TYPE, COMMIT_VERSION, INSERT, INVOICE_KEY, ORDER_KEY, ORDER_LINK
 from .facts import live_invoices, live_orders, pair, sales
 
@@ -27,23 +28,23 @@ SEED = 7
 
 
 def first_inserts(feed: DataFrame, keys, columns) -> DataFrame:
-    """Per key (nulls equal): the values of its earliest insert row, as ``KEY`` plus columns."""
+    """Per key (nulls equal): the values of its earliest insert row, as ``KEY`` plus columns.
+
+    Of several inserts at that version the one with the smallest values counts.
+    """
     inserts = feed.where(F.col(CHANGE_TYPE) == F.lit(INSERT))
-    packed = F.struct(*[F.col(c) for c in columns])
+    packed = [F.col(c) for c in columns]
     firsts = (inserts.groupBy(key_struct(keys).alias(KEY))
-              .agg(F.min_by(packed, F.col(COMMIT_VERSION)).alias("_first")))
+              .agg(F.min(F.struct(F.col(COMMIT_VERSION).alias("_version"), *packed)).alias("_first")))
     return firsts.select(KEY, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 def _fit_score(train: DataFrame, score: DataFrame, categorical: list[str], numeric: list[str],
                label: str = "label", max_iter: int = 40, depth: int = 4) -> DataFrame:
     """Fit one-hot + gradient-boosted trees on ``train``; add ``score`` (P(label=1)) to ``score``."""
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__ix", outputCol=f"{c}__oh", handleInvalid="keep"))
-        encoded.append(f"{c}__oh")
+    indexed, encoded = [f"{c}__ix" for c in categorical], [f"{c}__oh" for c in categorical]
+    stages = [StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+              OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")]
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features",
                                   handleInvalid="keep"))
     stages.append(GBTClassifier(labelCol=label, featuresCol="features", maxIter=max_iter,
@@ -55,18 +56,26 @@ def _fit_score(train: DataFrame, score: DataFrame, categorical: list[str], numer
         others = [c for c in df.columns if c not in set(categorical) | set(numeric)]
         return df.select(*others, *prep, *nums)
 
-    model = Pipeline(stages=stages).fit(shape(train, True))
+    # Fitting reads the rows many times; stored, the feeds are folded only once.
+    path = run_dir(train.sparkSession, "model-rows")
+    shape(train, True).write.parquet(path)
+    model = Pipeline(stages=stages).fit(train.sparkSession.read.parquet(path))
     scored = model.transform(shape(score, False))
     return scored.withColumn("score", vector_to_array("probability")[1])
 
 
 def cancellation_risk(tables, cutoff: str = "2024-10-01") -> DataFrame:
-    """Risk that an invoice gets cancelled, for live invoices dated from ``cutoff`` on."""
+    """Risk that an invoice gets cancelled, for live invoices dated from ``cutoff`` on.
+
+    Features use only what was known when the invoice was first committed.
+    """
     feed = tables.table("invoice_feed")
     first = first_inserts(feed, INVOICE_KEY, [
         "inv_type", "price_for_cd", "inv_date", "order_date", "order_num", "comp_fa",
         "loc_cd", "dealer_map_cd", "parent_group", "_commit_timestamp"])
-    orders = (live_orders(tables).select(*ORDER_LINK).distinct().withColumn("_order_live", F.lit(1)))
+    orders = (tables.table("order_feed").where(F.col(CHANGE_TYPE) == F.lit(INSERT))
+              .groupBy(*ORDER_LINK).agg(F.min("_commit_timestamp").alias("_ordered")))
+    known = F.coalesce(F.col("_ordered") <= F.col("_commit_timestamp"), F.lit(False))
     outlets = (tables.table("dealer_outlets").groupBy("dealer_map_cd", "loc_cd")
                .agg(F.max("outlet_type").alias("outlet_type")))
     feats = (first.join(orders, list(ORDER_LINK), "left")
@@ -76,7 +85,7 @@ def cancellation_risk(tables, cutoff: str = "2024-10-01") -> DataFrame:
                      F.when(F.col("order_date") >= F.lit("2000-01-01").cast("timestamp_ntz"),
                             days_between("inv_date", "order_date")).alias("order_lag"),
                      F.col("order_num").isNull().cast("double").alias("no_order"),
-                     F.col("_order_live").isNull().cast("double").alias("order_missing"),
+                     (~known).cast("double").alias("order_missing"),
                      F.col("outlet_type").isNull().cast("double").alias("outlet_missing"),
                      F.col("comp_fa").rlike(r"\s$").cast("double").alias("padded")))
     live = live_invoices(tables).withColumn(KEY, key_struct(INVOICE_KEY)).select(

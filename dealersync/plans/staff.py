@@ -110,31 +110,22 @@ def staff_productivity_by_outlet(tables) -> DataFrame:
 
     An executive is a distinct employee code on a staff row of the outlet
     whose designation some principal files under SALES, employed for part of
-    the month (joined by its last day, not left before its first). Each
-    employee row is expanded only over the months the sales span, so the
-    expansion is bounded by the sales calendar, not by tenure.
+    the month (joined by its last day, not left before its first).
     """
     sold = (sales(tables).where(F.col("dealer_map_cd").isNotNull() & F.col("loc_cd").isNotNull()
                                 & F.col("inv_date").isNotNull())
             .groupBy("dealer_map_cd", "loc_cd", month_start("inv_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("sales")))
-    span = sold.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return sold.select("dealer_map_cd", "loc_cd", "month", "sales",
-                           F.lit(0).cast("bigint").alias("executives"),
-                           F.lit(None).cast("double").alias("sales_per_executive"))
-    lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
     sales_codes = (tables.table("designations").where(F.col("desig_group") == F.lit("SALES"))
                    .where(F.col("desg_cd").isNotNull()).select("desg_cd").distinct())
     staff_rows = (tables.table("dealer_staff")
                   .where(F.col("emp_cd").isNotNull() & F.col("join_date").isNotNull())
                   .join(sales_codes, ["desg_cd"], "left_semi"))
-    first = F.greatest(month_start("join_date"), lo)
-    last = F.least(F.coalesce(month_start("leaving_date"), hi), hi)
-    months = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
-    employed = (staff_rows.select("dealer_map_cd", "loc_cd", "emp_cd",
-                                  F.explode_outer(months).alias("month"))
-                .where(F.col("month").isNotNull())
+    employed = (sold.select("dealer_map_cd", "loc_cd", "month")
+                .join(staff_rows.select("dealer_map_cd", "loc_cd", "emp_cd", "join_date", "leaving_date"),
+                      ["dealer_map_cd", "loc_cd"])
+                .where((month_start("join_date") <= F.col("month"))
+                       & (F.col("leaving_date").isNull() | (month_start("leaving_date") >= F.col("month"))))
                 .groupBy("dealer_map_cd", "loc_cd", "month")
                 .agg(F.countDistinct("emp_cd").alias("executives")))
     out = sold.join(employed, ["dealer_map_cd", "loc_cd", "month"], "left")

@@ -50,7 +50,7 @@ def run_isolated(name: str, work: Callable[[], int]) -> Status:
         message = f"{type(exc).__name__}: {exc}".strip()
         if not message:
             message = traceback.format_exc(limit=1)
-        return Status(name, FAILED, None, message[:2000])
+        return Status(name, FAILED, None, message)
 
 
 def skipped(name: str, reason: str) -> Status:

@@ -19,14 +19,14 @@ one row per code instead of one per sale.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import INVOICE_COLUMNS
 from .facts import PreparedTables, live_orders, pair, pairs, sales
-from .status import Status, run_isolated
+from .status import Status, run_isolated, skipped
 
 
 def invoice_detail(tables) -> DataFrame:
@@ -166,15 +166,35 @@ REPORT_VIEWS: tuple[tuple[str, Callable], ...] = (
 )
 
 
-def refresh_views(tables, warehouse, views=REPORT_VIEWS) -> list[Status]:
+_FEEDS = frozenset({"invoice_feed", "order_feed"})
+
+# Tables that each view reads, directly or through a view stored before it.
+VIEW_SOURCES: dict[str, frozenset[str]] = {
+    "invoice_detail_view": _FEEDS,
+    "village_coverage_view": _FEEDS | {"geo_villages"},
+    "mmi_village_coverage_view": _FEEDS | {"geo_villages"},
+    "outlet_summary_view": frozenset({"invoice_feed", "dealer_outlets"}),
+    "tehsil_executive_count_view": frozenset({"dealer_staff", "designations", "geo_tehsils"}),
+    "state_report_summary": _FEEDS | {"geo_villages", "geo_states"},
+    "region_report_summary": _FEEDS | {"geo_villages", "geo_states", "geo_regions"},
+}
+
+
+def refresh_views(tables, warehouse, views=REPORT_VIEWS,
+                  stale: Collection[str] = ()) -> list[Status]:
     """Recompute each view in order and store it as a table; failures are isolated.
 
-    Live invoices and orders are computed once for the whole refresh.
+    Live invoices and orders are computed once for the whole refresh. A view
+    that reads one of the ``stale`` tables is skipped and keeps its old rows.
     """
     if not isinstance(tables, PreparedTables):
         tables = PreparedTables(tables, warehouse)
     statuses = []
     for name, build in views:
+        missing = sorted(VIEW_SOURCES.get(name, frozenset()) & set(stale))
+        if missing:
+            statuses.append(skipped(name, f"not loaded in this run: {', '.join(missing)}"))
+            continue
         status = run_isolated(name, lambda build=build, name=name:
                               warehouse.replace(name, build(tables)))
         if status.ok:

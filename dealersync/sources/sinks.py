@@ -90,35 +90,26 @@ def delimited_lines(df: DataFrame, sep: str = "|", quote: str = "`") -> DataFram
     return df.select(F.concat_ws(sep, *parts).alias(header))
 
 
-def _with_header(header: str):
-    """A per-partition function that puts the header line before a partition's lines."""
-    def prepend(batches):
-        import pandas as pd
-        first = True
-        for batch in batches:
-            if first and len(batch):
-                batch = pd.concat([pd.DataFrame({"value": [header]}), batch.set_axis(["value"], axis=1)],
-                                  ignore_index=True)
-                first = False
-            yield batch.set_axis(["value"], axis=1)
-    return prepend
-
-
 def delimited_export(df: DataFrame, path: str, sep: str = "|", quote: str = "`") -> int:
     """Write ``df`` as delimited UTF-8 text with a header line; returns rows written.
 
     Lines are written as plain text (no further quoting, so values with line
     breaks stay intact inside their quotes). Each output file starts with the
-    header line, so the folder reads back with any CSV reader that skips one
+    header line, also that of an empty table, so the folder reads back with any CSV reader that skips one
     header per file.
     """
     lines = delimited_lines(df, sep, quote)
-    header = lines.columns[0]
+    header = F.lit(lines.columns[0])
     obs = Observation(f"lines_{uuid.uuid4().hex[:8]}")
-    counted = lines.observe(obs, F.count(F.lit(1)).alias("rows"))
-    text = counted.toDF("value").mapInPandas(_with_header(header), "value string")
+    counted = lines.toDF("value").observe(obs, F.count(F.lit(1)).alias("rows"))
+    # The low 33 bits of this id number the rows of a partition, which is one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    text = counted.select(F.when(first, F.concat(header, F.lit("\n"), "value")).otherwise(F.col("value")))
     text.write.mode("overwrite").option("lineSep", "\n").text(path)
-    return int(obs.get.get("rows", 0) or 0)
+    rows = int(obs.get.get("rows", 0) or 0)
+    if not rows:
+        df.sparkSession.range(1).select(header).write.mode("overwrite").text(path)
+    return rows
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType,

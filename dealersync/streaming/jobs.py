@@ -1,12 +1,16 @@
 """Runnable streaming jobs over a lake folder; each returns the sink read back.
 
 Every job runs its stream to the end of the available input
-(``availableNow``) with a checkpoint under the session's shared folder; run
-again with the same checkpoint, it picks up only new input files.
+(``availableNow``). Checkpoint and sink lie in ``run_folder``; called again with
+the same folder, a job goes on where it stopped and picks up only new input
+files. Without one it starts over in a new folder of the session's shared
+storage.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import INVOICE_COLUMNS, ORDER_COLUMNS, ORDER_KEY
@@ -16,35 +20,43 @@ from ..sources.tables import Warehouse
 from .changes import current_rows, run_to_end, stream_apply, stream_changes, stream_window_counts
 
 
-def stream_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _label(folder: str) -> str:
+    """A database name part that stays the same for a run folder."""
+    return f"{crc32(folder.encode()):08x}"
+
+
+def stream_invoice_changes(spark: SparkSession, data_dir: str,
+                           run_folder: str | None = None) -> DataFrame:
     """Invoice change rows streamed to a file sink, every commit exactly once."""
     apply_settings(spark)
     lake = Lake(spark, data_dir)
-    root = run_dir(spark, "stream-invoices")
+    root = run_folder or run_dir(spark, "stream-invoices")
     schema = lake.table("invoice_feed").schema
     run_to_end(stream_changes(spark, lake.path("invoice_feed"), schema, f"{root}/sink",
                               f"{root}/checkpoint", INVOICE_COLUMNS))
     return spark.read.parquet(f"{root}/sink")
 
 
-def stream_apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_order_changes(spark: SparkSession, data_dir: str,
+                               run_folder: str | None = None) -> DataFrame:
     """Final order table kept current from the order change stream."""
     apply_settings(spark)
     lake = Lake(spark, data_dir)
-    root = run_dir(spark, "stream-orders")
-    state = Warehouse(spark, f"{root}/state", f"stream_{root.rsplit('-', 1)[-1]}")
+    root = run_folder or run_dir(spark, "stream-orders")
+    state = Warehouse(spark, f"{root}/state", f"stream_{_label(root)}")
     schema = lake.table("order_feed").schema
     run_to_end(stream_apply(spark, lake.path("order_feed"), schema, state, "order_feed",
                             f"{root}/checkpoint", ORDER_KEY, ORDER_COLUMNS))
     return current_rows(state.read("order_feed"), ORDER_COLUMNS)
 
 
-def stream_commit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_commit_windows(spark: SparkSession, data_dir: str,
+                          run_folder: str | None = None) -> DataFrame:
     """Hourly change-row counts per change type, computed on the invoice change stream."""
     apply_settings(spark)
     lake = Lake(spark, data_dir)
-    root = run_dir(spark, "stream-windows")
-    result = Warehouse(spark, f"{root}/result", f"windows_{root.rsplit('-', 1)[-1]}")
+    root = run_folder or run_dir(spark, "stream-windows")
+    result = Warehouse(spark, f"{root}/result", f"windows_{_label(root)}")
     schema = lake.table("invoice_feed").schema
     run_to_end(stream_window_counts(spark, lake.path("invoice_feed"), schema, result,
                                     "commit_windows", f"{root}/checkpoint"))

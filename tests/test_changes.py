@@ -89,3 +89,10 @@ def test_diff_then_apply_gives_new_state(spark, old, new):
     feed = (old_df.select("id", "v", F.lit("insert").alias("_change_type"), F.lit(0).cast("bigint").alias("_commit_version"))
             .unionByName(spark.createDataFrame(diff_rows, "id int, v string, _change_type string, _commit_version bigint")))
     assert rows(apply_changes(feed, ["id"], ["id", "v"])) == sorted(new.items())
+
+
+def test_equal_insert_and_after_image_count_once(spark):
+    from dealersync.operators.changes import latest_per_key
+    feed = spark.createDataFrame([(1, "x", "update_postimage", 3), (1, "x", "insert", 3), (1, "y", "insert", 2)],
+                                 "k int, v string, _change_type string, _commit_version bigint")
+    assert [tuple(r) for r in latest_per_key(feed, ["k"], ["k", "v"]).collect()] == [(1, "x", "insert", 3)]

@@ -185,3 +185,36 @@ def test_feed_lag_monitor_against_exact_lags(spark, folder):
             for q, col in ((0.5, "p50_lag_days"), (0.95, "p95_lag_days")):
                 ranks = [i + 1 for i, v in enumerate(lags) if abs(v - r[col]) < 1e-9]
                 assert any(abs(rank - math.ceil(q * len(lags))) <= slack for rank in ranks)
+
+
+def test_lag_monitor_counts_every_insert(spark):
+    folder = data_dir("odd")
+    counted = jobs.feed_lag_monitor(spark, folder).groupBy("feed").agg(F.sum("inserts").alias("n"))
+    for row in counted.collect():
+        feed = spark.read.parquet(f"{folder}/{row.feed}.parquet").where("_change_type = 'insert'")
+        assert row.n == feed.distinct().count()
+
+
+def test_later_order_deletion_leaves_invoice_features_alone(spark, monkeypatch):
+    from dealersync.plans import models
+    from dealersync.sources.lake import Lake
+    seen = []
+    monkeypatch.setattr(models, "_fit_score", lambda train, score, *_: seen.append(train) or score.withColumn(
+        "score", F.lit(0.0)))
+
+    class WithoutOrders(Lake):
+        """The lake after a later commit deleted every order."""
+
+        def table(self, name):
+            rows = super().table(name)
+            if name != "order_feed":
+                return rows
+            gone = rows.where("_change_type = 'insert'").withColumns({
+                "_change_type": F.lit("delete"), "_commit_version": F.lit(10_000).cast("bigint"),
+                "_commit_timestamp": F.lit("2030-01-01").cast("timestamp")})
+            return rows.unionByName(gone)
+
+    for lake in (Lake, WithoutOrders):
+        models.cancellation_risk(lake(spark, data_dir("sf0.001")))
+    first, second = (spark_bag(s.select("inv_num", "order_missing")) for s in seen)
+    assert first == second and {m for _, m in first} == {0.0, 1.0}

@@ -140,3 +140,44 @@ def test_failed_upsert_keeps_old_rows(spark):
     good = spark.createDataFrame([(1, "x"), (3, "c")], "k int, v string")
     upsert_table(layout, spec, good)
     assert sorted(tuple(r) for r in final.read("t").collect()) == [(1, "x"), (2, "b"), (3, "c")]
+
+
+def test_views_of_a_failed_table_are_skipped_and_keep_their_rows(spark):
+    layout = Layout.fresh(spark, "test-views")
+    jobs.nightly_sync(spark, data_dir("sf0.001"), layout).collect()
+    before = layout.final().read("state_report_summary").count()
+    second = jobs.nightly_sync(spark, partial_lake("geo_states"), layout).collect()
+    views = {r["table_name"]: r["status"] for r in second if r["step"] == "refresh_views"}
+    assert {v for v, s in views.items() if s == "skipped"} == {"state_report_summary", "region_report_summary"}
+    assert set(views.values()) == {"ok", "skipped"}
+    assert layout.final().read("state_report_summary").count() == before
+
+
+def test_single_jobs_report_a_missing_source_as_failed(spark):
+    for job, table in ((jobs.stage_master_tables, "geo_states"), (jobs.stage_transaction_tables, "order_feed"),
+                       (jobs.promote_master_tables, "geo_states"), (jobs.load_catalog_direct, "designations")):
+        rows = {r["table_name"]: r for r in job(spark, partial_lake(table)).collect()}
+        assert rows[table]["status"] == "failed" and rows[table]["row_count"] is None
+        assert table in rows[table]["error"]
+        assert all(r["status"] == "ok" for name, r in rows.items() if name != table)
+
+
+def test_long_errors_stay_whole():
+    from dealersync.plans.status import run_isolated
+
+    def fail():
+        raise ValueError("x" * 5000)
+    assert run_isolated("t", fail).error.endswith("x" * 5000)
+
+
+def test_unreadable_mark_is_an_error(spark, tmp_path):
+    import pytest
+    marks = jobs.MarkStore(spark, str(tmp_path / "marks"))
+    assert marks.get("invoice_feed") == -1
+    marks.put("invoice_feed", 7)
+    assert marks.get("invoice_feed") == 7
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.MarkStore(spark, str(broken)).get("invoice_feed")

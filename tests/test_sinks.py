@@ -89,3 +89,11 @@ def test_change_feed_scan_bounds(spark):
     assert change_feed_scan(spark, f"{root}/feed", 3, 5).count() == 3
     assert change_feed_scan(spark, f"{root}/feed", 8).count() == 2
     assert change_feed_scan(spark, f"{root}/feed", 20).count() == 0
+
+
+def test_empty_export_has_a_header(spark, tmp_path):
+    path = str(tmp_path / "out")
+    empty = spark.createDataFrame([], "a string, b int")
+    assert delimited_export(empty, path) == 0
+    assert [r.value for r in spark.read.text(path).collect()] == ["a|b"]
+    assert read_delimited(spark, path, empty.schema).count() == 0

@@ -89,3 +89,13 @@ def test_stream_apply_over_many_micro_batches(spark):
     run_to_end(query)
     assert len(query.recentProgress) >= 3
     assert sorted_rows(current_rows(state.read("t"), ["id", "v"])) == [("a", "a4"), ("c", "c6"), ("d", "d")]
+
+
+def test_job_goes_on_in_its_run_folder(spark, tmp_path):
+    from compare import data_dir, spark_bag
+    from dealersync.streaming import jobs as stream_jobs
+    for job in (stream_jobs.stream_invoice_changes, stream_jobs.stream_apply_order_changes,
+                stream_jobs.stream_commit_windows):
+        folder = str(tmp_path / job.__name__)
+        first = spark_bag(job(spark, data_dir("sf0.001"), folder))
+        assert first and spark_bag(job(spark, data_dir("sf0.001"), folder)) == first
