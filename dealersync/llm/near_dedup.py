@@ -1,15 +1,15 @@
 """Near duplicates by b-bit MinHash.
 
-A document is the set of its distinct five-word shingles. Every set gets 128
-minima. Groups of four minima form bands; documents that agree in a band are
-candidates. Of each minimum only two bits are kept beyond that, so a signature
-takes 32 bytes, and the share of equal bit pairs, corrected for chance
-agreement, estimates the similarity. Candidates that might reach the threshold
-are confirmed on their full shingle sets.
+A document is the set of its distinct five-word shingles. Every set gets 256
+minima. Groups of four of the first 128 form bands; documents that agree in a
+band are candidates. Of each minimum only two bits are kept beyond that, so a
+signature takes 64 bytes, and the share of equal bit pairs, corrected for
+chance agreement, estimates the similarity. Candidates that might reach the
+threshold are confirmed on their full shingle sets.
 
 Links at the threshold itself share a band with probability
-1 - (1 - 0.75^4)^32 = 0.999995. The estimate drops a pair only when it lies a
-third below the threshold, more than five standard deviations.
+1 - (1 - 0.75^4)^32 = 0.999995. The estimate drops a pair only when it lies
+0.15 below the threshold, more than four and a half standard deviations.
 """
 
 from __future__ import annotations
@@ -28,11 +28,12 @@ from .common import stored, table, text_slices
 from .components import components
 
 SHINGLE_WORDS = 5
-MINIMA = 128
+MINIMA = 256
+BANDED = 128
 BAND_ROWS = 4
 BITS = 2
 THRESHOLD_PERCENT = 75
-ESTIMATE_SLACK = 0.25
+ESTIMATE_SLACK = 0.15
 
 _EVEN_BITS = 0x5555555555555555
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +70,7 @@ def _coefficients() -> tuple[np.ndarray, np.ndarray]:
 
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 128 minima for each non-empty set."""
+    """One row of MINIMA minima for each non-empty set."""
     starts = np.cumsum([0, *map(len, sets[:-1])])
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(sets), MINIMA), np.uint32)
@@ -83,7 +84,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_keys(rows: np.ndarray) -> np.ndarray:
     """A 64-bit key for each band of four minima; keys of different bands differ."""
-    bands = rows.reshape(len(rows), -1, BAND_ROWS).astype(np.uint64)
+    bands = rows[:, :BANDED].reshape(len(rows), -1, BAND_ROWS).astype(np.uint64)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
     for i in range(BAND_ROWS):
         keys = _mixed(keys * _STEP + bands[:, :, i])
@@ -175,22 +176,51 @@ def _probes(members: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _remaining(members: DataFrame, found: DataFrame, signatures: DataFrame) -> DataFrame:
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, "text"):
+        sets = [shingles(t) for t in batch.column("text").to_pylist()]
+        owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(owners)), pa.array(np.concatenate(sets).view(np.int64))],
+            names=["doc_id", "shingle"])
+
+
+def _shared_counts(docs: DataFrame) -> DataFrame:
+    """doc_id and ``common``: how many of its shingles another of these documents has.
+
+    No overlap can be larger, so documents with many shingles of their own drop
+    out without a look at each possible partner.
+    """
+    rows = docs.select("doc_id", "text").mapInArrow(_shingle_rows, "doc_id long, shingle long")
+    repeated = rows.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
+    return (rows.join(repeated.where("lo < hi").select("shingle"), "shingle")
+            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("common")))
+
+
+def _remaining(members: DataFrame, found: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
     """Promising pairs of a band that no chain of links joins yet.
 
-    Bands that lie within one component need no further look, which leaves few
-    rows even where thousands of copies share a band.
+    Bands that lie within one component need no further look, nor do documents
+    that share too few shingles with all others. This leaves few pairs even
+    where thousands of copies share a band. A pair comes from the first band
+    that it shares.
     """
     placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
     rows = stored(placed.join(mixed, "key").join(signatures, "doc_id"), "near-open-bands")
+    common = _shared_counts(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    rows = stored(rows.join(common, "doc_id").where(
+        100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n_shingles")), "near-open-bands")
+    overlap = F.least("common_a", "common_b")
+    reachable = 100 * overlap >= THRESHOLD_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - overlap)
     one = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c != "key"])
     two = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
     return (one.join(two, (one.key == two.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                     & (F.col("component_a") != F.col("component_b"))
-                     & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b"))
+                     & (F.col("component_a") != F.col("component_b")) & reachable
+                     & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b")
+                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
@@ -207,17 +237,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     distinct = named.join(classes, (named.set_id == classes.set_id)
                           & (named.doc_id == classes.first_id), "left_semi")
-    signatures = distinct.select("doc_id", "n_shingles", "bits")
+    signatures = distinct.select("doc_id", "n_shingles", "bits", "bands")
     bands = distinct.select("doc_id", F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(bands.join(shared, "key"), "near-bands")
 
     probes = _probes(members)
     for side in ("a", "b"):
-        probes = probes.join(signatures.toDF(side, f"size_{side}", f"bits_{side}"), side)
+        probes = probes.join(signatures.drop("bands").toDF(side, f"size_{side}", f"bits_{side}"), side)
     links = stored(_links(probes.where(_promising("size_a", "size_b", "bits_a", "bits_b"))
                           .select("a", "b"), docs), "near-links")
-    rest = _links(_remaining(members, components(links), signatures), docs)
+    rest = _links(_remaining(members, components(links), signatures, docs), docs)
     found = components(links.union(rest))
 
     first = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
