@@ -30,6 +30,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 _NONE = np.int32(2**31 - 1)
 #: Rows longer than this merge all equal pairs of a round where the result is the same.
 _LONG = 256
+_DECODED_ROWS = 200
 
 
 class PairTable:
@@ -222,8 +223,8 @@ def decode(rows: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(_ranks_path(ranks_path))
         for whole in batches:
-            for i in range(0, whole.num_rows, 1000):
-                batch = whole.slice(i, 1000)
+            for i in range(0, whole.num_rows, _DECODED_ROWS):
+                batch = whole.slice(i, _DECODED_ROWS)
                 column = batch.column("ids")
                 sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)

@@ -30,7 +30,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Splits record batches so that each holds about ``limit`` bytes of text at most.
 
     A single longer text stays whole in a slice of its own.

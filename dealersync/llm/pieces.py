@@ -15,7 +15,7 @@ import numpy as np
 #: A space that touches other white space belongs to a longer match.
 _TOUCHING = re.compile(r" \s|\s ")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_KEPT_CHARS = 8 << 20
+_KEPT_CHARS = 3 << 20
 _LONGEST_KEPT = 64
 
 

@@ -33,7 +33,7 @@ MAX_FEATURES = 5_000
 MIN_LANGUAGE_DOCS = 20
 _GRAMS = (4, 5, 6)
 _EDGES = ".,;:!?\"'()[]{}<>*_-"
-_KEPT_TOKENS = 400_000
+_KEPT_TOKENS = 150_000
 
 
 def token_features(token: str) -> set[str]:
