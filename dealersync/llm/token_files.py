@@ -38,6 +38,41 @@ _WRITER = {
 }
 
 
+class _JoinedEncoder:
+    """Encodes many short pieces as a few long texts, which is much faster.
+
+    A piece that starts with its only white space starts a new match, so the
+    ids of a joined text are those of its pieces. Tokens of a byte-level
+    vocabulary are written with one character per byte; their lengths tell
+    where each piece ends.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.int32) for e in found]
+
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        out = [b""] * len(pieces)
+        joined = [i for i, p in enumerate(pieces) if p[:1] == " " and len(p.split()) == 1 and p[1:] == p.split()[0]]
+        alone = sorted(set(range(len(pieces))) - set(joined))
+        for i, ids in zip(alone, self._ids([pieces[i] for i in alone]), strict=True):
+            out[i] = ids.tobytes()
+        groups = [joined[i:i + 500] for i in range(0, len(joined), 500)]
+        for group, ids in zip(groups, self._ids(["".join([pieces[i] for i in g]) for g in groups]), strict=True):
+            ends = np.cumsum([len(pieces[i].encode()) for i in group])
+            cuts = (4 * (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            for i, a, b in zip(group, [0, *cuts], cuts, strict=False):
+                out[i] = data[a:b]
+        return out
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
                       end_id: int = END_ID) -> None:
     """Encodes every whole text and writes the files in ascending doc_id order.
@@ -54,9 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         tokenizer = Tokenizer.from_file(
             tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
         tokenizer.encode_special_tokens = True
-        encoder = PieceEncoder(lambda pieces: [
-            np.array(e.ids, np.int32).tobytes()
-            for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        encoder = PieceEncoder(_JoinedEncoder(tokenizer))
         for batch in text_slices(batches, "text"):
             ids, starts = encoder.ids(batch.column("text").to_pylist())
             with_ends = np.insert(ids, starts[1:], end_id).astype(np.int32)

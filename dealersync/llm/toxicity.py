@@ -123,7 +123,7 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, earlier: np.ndarray, label
                n_features: int, penalty: float = 1.0, steps: int = 300) -> LinearModel:
     """Minimises the penalised log loss by accelerated gradient steps with a safe step length."""
     n, chained = earlier.shape
-    rate = np.clip((labels.sum() + 0.5) / (n + 1), 1e-6, 1 - 1e-6)
+    rate = np.clip((labels.sum() + 1e-3) / (n + 1), 1e-6, 1 - 1e-6)
     point = np.zeros(n_features + chained + 1)
     point[-1] = np.log(rate / (1 - rate))
     if labels.min(initial=1) == labels.max(initial=0):
