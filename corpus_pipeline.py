@@ -38,10 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same text."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"),
-                          "ids", same.alias("decodes"))
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text", digest.alias("text_sha256")))
+    return byte_bpe.decode(encoded.drop("text")).select(
+        "doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes"))
 
 
 STAGES = [
