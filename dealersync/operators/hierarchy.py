@@ -23,8 +23,8 @@ MISSING = "missing"
 LOOP = "loop"
 
 
-def _cut(df: DataFrame, step: int, every: int = 3) -> DataFrame:
-    """Checkpoint every few rounds so iterative plans stay short."""
+def _cut(df: DataFrame, step: int = 0, every: int = 1) -> DataFrame:
+    """Checkpoint, or do so only every few steps, so that iterative plans stay short."""
     if step % every == 0:
         shared_dir(df.sparkSession)
         return df.checkpoint(eager=True)
@@ -55,6 +55,8 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
     Returns ``node``, ``ptr`` (the end reached, or the node 2^k steps ahead if
     none is reached), ``dist`` (steps to ``ptr``), ``done`` (ptr is an end)
     and ``mn`` (smallest node among the ``dist`` nodes from ``node`` on).
+    A round only joins the nodes that are not done, so the many nodes that
+    ended at a few top managers never meet on those keys again.
     Stops when a round resolves no node and each unresolved pointer has
     travelled at least as far as there are unresolved nodes, so that an
     unresolved pointer is then guaranteed to sit on a loop and ``mn`` of a
@@ -67,28 +69,26 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
                      F.when(F.col("_end"), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("dist"),
                      F.coalesce(F.col("_end"), F.lit(False)).alias("done"),
                      F.col("node").alias("mn")))
-    shared_dir(edges.sparkSession)
-    state = state.checkpoint(eager=True)
+    state = _cut(state)
+    finished, pending = state.where("done"), state.where("NOT done")
     reach = 1
     unresolved_before = None
-    step = 0
     while True:
-        step += 1
-        other = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("p2"),
-                             F.col("dist").alias("d2"), F.col("done").alias("done2"),
-                             F.col("mn").alias("mn2"))
-        nxt = state.join(other, ["ptr"], "left")
-        state = nxt.select(
+        other = finished.unionByName(pending).select(
+            F.col("node").alias("ptr"), F.col("ptr").alias("p2"), F.col("dist").alias("d2"),
+            F.col("done").alias("done2"), F.col("mn").alias("mn2"))
+        moved = _cut(pending.join(other, ["ptr"], "left").select(
             "node",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("p2")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("d2")).alias("dist"),
-            (F.col("done") | F.col("done2")).alias("done"),
-            F.when(F.col("done"), F.col("mn")).otherwise(F.least("mn", "mn2")).alias("mn"))
-        state = _cut(state, step, every=1)
+            F.col("p2").alias("ptr"),
+            (F.col("dist") + F.col("d2")).alias("dist"),
+            F.col("done2").alias("done"),
+            F.least("mn", "mn2").alias("mn")))
+        finished = finished.unionByName(moved.where("done"))
+        pending = moved.where("NOT done")
         reach *= 2
-        unresolved = state.where(~F.col("done")).count()
+        unresolved = pending.count()
         if unresolved == 0 or (unresolved == unresolved_before and reach >= unresolved):
-            return state
+            return finished.unionByName(pending)
         unresolved_before = unresolved
 
 
@@ -173,7 +173,7 @@ def descendant_counts(forest: DataFrame) -> DataFrame:
         prev = jumps[-1]
         nxt = (prev.join(prev.select(F.col("node").alias("anc"), F.col("anc").alias("a2")), ["anc"], "left")
                .select("node", F.col("a2").alias("anc")))
-        jumps.append(_cut(nxt, k, every=1))
+        jumps.append(_cut(nxt))
     # Split each node's segment (length fdepth, starting at its parent).
     walk = forest.where(F.col("fdepth") > 0).select(F.col("fparent").alias("s"),
                                                      F.col("fdepth").alias("rem"))
