@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import INVOICE_COLUMNS
-from .facts import PreparedTables, live_orders, pair, pairs, sales
+from .facts import PreparedTables, live_orders, pairs, sales
 from .status import Status, run_isolated, skipped
 
 
@@ -40,9 +40,24 @@ def invoice_detail(tables) -> DataFrame:
     return joined.select(*INVOICE_COLUMNS, "state_cd", "tehsil_cd", "village_cd", "village_type")
 
 
+def _stored(tables, view: str) -> DataFrame | None:
+    """A view that this refresh has stored already, else None."""
+    return tables.stored.get(view) if isinstance(tables, PreparedTables) else None
+
+
+def _village_sales(tables) -> DataFrame:
+    """Village and date of each sale whose order names a village.
+
+    During a refresh they come from the invoice detail stored just before;
+    otherwise sales and orders are joined.
+    """
+    detail = _stored(tables, "invoice_detail_view")
+    rows = pairs(tables) if detail is None else detail
+    return rows.where(F.col("village_cd").isNotNull()).select("village_cd", "inv_date")
+
+
 def _pairs_per_village(tables) -> DataFrame:
-    return (pairs(tables).where(F.col("village_cd").isNotNull())
-            .groupBy("village_cd").agg(F.count(F.lit(1)).alias("invoices")))
+    return _village_sales(tables).groupBy("village_cd").agg(F.count(F.lit(1)).alias("invoices"))
 
 
 def village_coverage(tables) -> DataFrame:
@@ -62,8 +77,7 @@ def village_reach(tables) -> DataFrame:
     orders = live_orders(tables)
     bookings = (orders.where(F.col("village_cd").isNotNull()).groupBy("village_cd")
                 .agg(F.count(F.lit(1)).alias("bookings")))
-    sold = (pair(sales(tables), orders).where(F.col("village_cd").isNotNull())
-            .groupBy("village_cd")
+    sold = (_village_sales(tables).groupBy("village_cd")
             .agg(F.count(F.lit(1)).alias("sales"), F.min(F.to_date("inv_date")).alias("first_sale")))
     out = villages.join(bookings, ["village_cd"], "left").join(sold, ["village_cd"], "left")
     b = F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint")
@@ -108,7 +122,7 @@ def state_summary(tables) -> DataFrame:
     During a refresh the village coverage view stored just before (pairs per
     village of the master) is reused instead of joining sales and orders again.
     """
-    coverage = tables.stored.get("village_coverage_view") if isinstance(tables, PreparedTables) else None
+    coverage = _stored(tables, "village_coverage_view")
     if coverage is not None:
         per_village = coverage.where(F.col("invoices") > 0).select("village_cd", "invoices")
     else:
@@ -136,8 +150,8 @@ def region_summary(tables, state_rows: DataFrame | None = None) -> DataFrame:
     During a refresh the state summary stored just before is read back
     instead of being recomputed.
     """
-    if state_rows is None and isinstance(tables, PreparedTables):
-        state_rows = tables.stored.get("state_report_summary")
+    if state_rows is None:
+        state_rows = _stored(tables, "state_report_summary")
     state_rows = state_summary(tables) if state_rows is None else state_rows
     states = tables.table("geo_states").select("state_cd", "region_cd")
     rolled = (states.join(state_rows, ["state_cd"], "left")
