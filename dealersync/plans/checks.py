@@ -26,12 +26,17 @@ def feed_problems(feed: DataFrame, outlets: DataFrame) -> DataFrame:
                                                        "reasons")
 
 
-def split_feed(feed: DataFrame, outlets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, quarantined rows with reasons) of a change feed; every row lands in one."""
-    problems = feed_problems_full(feed, outlets)
-    good = problems.where(F.size("reasons") == 0).drop("reasons")
-    bad = problems.where(F.size("reasons") > 0)
-    return good, bad
+def split_feed(feed: DataFrame, outlets: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """(good rows, quarantined rows with reasons) of a change feed; every row lands in one.
+
+    The checks run once: both parts are written together under ``path``, in the
+    folders ``quarantined=false`` and ``quarantined=true``, and read from there.
+    """
+    flagged = feed_problems_full(feed, outlets).withColumn("quarantined", F.size("reasons") > 0)
+    flagged.write.partitionBy("quarantined").parquet(path)
+    stored = feed.sparkSession.read.schema(flagged.schema).parquet(path)
+    return (stored.where("NOT quarantined").drop("quarantined", "reasons"),
+            stored.where("quarantined").drop("quarantined"))
 
 
 def feed_problems_full(feed: DataFrame, outlets: DataFrame) -> DataFrame:

@@ -334,12 +334,9 @@ def calendar_safe_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice change rows failing validation, written to a quarantine folder and read back."""
     lake = _lake(spark, data_dir)
-    root = run_dir(spark, "quarantine")
-    good, bad = checks.split_feed(lake.table("invoice_feed"), lake.table("dealer_outlets"))
-    parquet_overwrite(bad, f"{root}/quarantine/invoice_feed")
-    parquet_overwrite(good, f"{root}/accepted/invoice_feed")
-    out = spark.read.parquet(f"{root}/quarantine/invoice_feed")
-    return out.select(*INVOICE_KEY, CHANGE_TYPE, COMMIT_VERSION, "reasons")
+    _, bad = checks.split_feed(lake.table("invoice_feed"), lake.table("dealer_outlets"),
+                               run_dir(spark, "quarantine"))
+    return bad.select(*INVOICE_KEY, CHANGE_TYPE, COMMIT_VERSION, "reasons")
 
 
 def schema_conformance_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_refreshed_views_equal_standalone_views(spark):
             assert spark_bag(warehouse.read(view)) == spark_bag(build(lake)), view
 
 
+def test_split_feed_keeps_every_row_in_one_part(spark):
+    from compare import spark_bag
+    from dealersync.plans import checks
+    from dealersync.session import run_dir
+    lake = Lake(spark, data_dir("odd"))
+    feed = lake.table("invoice_feed")
+    good, bad = checks.split_feed(feed, lake.table("dealer_outlets"), run_dir(spark, "split"))
+    assert good.columns == feed.columns and bad.columns == [*feed.columns, "reasons"]
+    assert bad.where("size(reasons) = 0").count() == 0 < bad.count()
+    assert spark_bag(good.unionByName(bad.drop("reasons"))) == spark_bag(feed)
+
+
 def test_nightly_views_read_final_masters(spark):
     from compare import spark_bag
     from dealersync.plans import views
