@@ -12,9 +12,10 @@ in, and a restart adds nothing twice.
   tombstones), so a late, older change never overwrites a newer one and a
   replayed micro-batch changes nothing. The table is partitioned by a hash
   bucket of the key and a micro-batch rewrites only the buckets it touches.
-* ``stream_window_counts``: hourly tumbling-window counts per change type;
-  the running counts are merged into a result table by window, so no row
-  is ever dropped as late.
+* ``stream_window_counts``: hourly tumbling-window counts per change type,
+  stored per micro-batch. ``window_totals`` adds them up when the available
+  input is done, so each window is published once and no row is ever dropped
+  as late.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from ..operators.changes import drop_preimages, project_columns
 from ..schema import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE
 from ..sources.tables import Warehouse
 
-KEEP = "_keep"
+#: What a micro-batch stores of its windows.
+PART_SCHEMA = ("batch_id long, window_start timestamp, window_end timestamp, "
+               "change_type string, rows long")
 
 
 def change_stream(spark: SparkSession, path: str, schema: StructType,
@@ -129,21 +132,33 @@ def current_rows(state_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             .select(*columns).dropDuplicates())
 
 
-def stream_window_counts(spark: SparkSession, source: str, schema: StructType, result: Warehouse,
-                         table: str, checkpoint: str, width: str = "1 hour") -> StreamingQuery:
-    """Rows per tumbling window of commit time and change type, merged into ``result.table``."""
-    stream = change_stream(spark, source, schema).where(F.col(CHANGE_TYPE).isNotNull())
-    counts = (stream.groupBy(F.window(COMMIT_TIMESTAMP, width).alias("w"), F.col(CHANGE_TYPE))
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      F.col(CHANGE_TYPE).alias("change_type"), "rows"))
+def stream_window_counts(spark: SparkSession, source: str, schema: StructType, parts: str,
+                         checkpoint: str, width: str = "1 hour",
+                         max_files: int | None = None) -> StreamingQuery:
+    """Count the rows per tumbling window of commit time and change type.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if result.exists(table):
-            kept = result.read(table).join(batch.select("window_start", "change_type"),
-                                           ["window_start", "change_type"], "left_anti")
-            batch = kept.select(*batch.columns).unionByName(batch)
-        result.replace(table, batch)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(merge)
+    Each micro-batch appends its own counts to the folder ``parts`` under its
+    batch id. ``window_totals`` adds them up once the stream has ended.
+    """
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.col(CHANGE_TYPE).isNotNull())
+         .groupBy(F.window(COMMIT_TIMESTAMP, width).alias("w"), F.col(CHANGE_TYPE).alias("change_type"))
+         .agg(F.count(F.lit(1)).alias("rows"))
+         .select(F.lit(batch_id).cast("long").alias("batch_id"), F.col("w.start").alias("window_start"),
+                 F.col("w.end").alias("window_end"), "change_type", "rows")
+         .write.mode("append").parquet(parts))
+
+    return (change_stream(spark, source, schema, max_files).writeStream.foreachBatch(keep)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def window_totals(spark: SparkSession, parts: str) -> DataFrame:
+    """One row per window and change type, over all micro-batches.
+
+    A micro-batch that was replayed after a failure has stored the same counts
+    twice; they count once.
+    """
+    spark.createDataFrame([], PART_SCHEMA).write.mode("append").parquet(parts)  # no batch, no folder
+    once = spark.read.schema(PART_SCHEMA).parquet(parts).dropDuplicates(
+        ["batch_id", "window_start", "change_type"])
+    return once.groupBy("window_start", "window_end", "change_type").agg(F.sum("rows").alias("rows"))

@@ -17,7 +17,8 @@ from ..schema import INVOICE_COLUMNS, ORDER_COLUMNS, ORDER_KEY
 from ..session import apply_settings, run_dir
 from ..sources.lake import Lake
 from ..sources.tables import Warehouse
-from .changes import current_rows, run_to_end, stream_apply, stream_changes, stream_window_counts
+from .changes import (current_rows, run_to_end, stream_apply, stream_changes, stream_window_counts,
+                      window_totals)
 
 
 def _label(folder: str) -> str:
@@ -52,12 +53,16 @@ def stream_apply_order_changes(spark: SparkSession, data_dir: str,
 
 def stream_commit_windows(spark: SparkSession, data_dir: str,
                           run_folder: str | None = None) -> DataFrame:
-    """Hourly change-row counts per change type, computed on the invoice change stream."""
+    """Hourly change-row counts per change type, computed on the invoice change stream.
+
+    The result table is replaced once per call, when all available input is counted.
+    """
     apply_settings(spark)
     lake = Lake(spark, data_dir)
     root = run_folder or run_dir(spark, "stream-windows")
     result = Warehouse(spark, f"{root}/result", f"windows_{_label(root)}")
     schema = lake.table("invoice_feed").schema
-    run_to_end(stream_window_counts(spark, lake.path("invoice_feed"), schema, result,
-                                    "commit_windows", f"{root}/checkpoint"))
+    run_to_end(stream_window_counts(spark, lake.path("invoice_feed"), schema, f"{root}/parts",
+                                    f"{root}/checkpoint"))
+    result.replace("commit_windows", window_totals(spark, f"{root}/parts"))
     return result.read("commit_windows")

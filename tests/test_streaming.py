@@ -6,8 +6,8 @@ import shutil
 import tempfile
 
 from dealersync.sources.tables import Warehouse
-from dealersync.streaming.changes import (current_rows, run_to_end, stream_apply, stream_changes,
-                                          stream_window_counts)
+from dealersync.streaming.changes import (PART_SCHEMA, current_rows, run_to_end, stream_apply,
+                                          stream_changes, stream_window_counts, window_totals)
 
 FEED = ("id string, v string, _change_type string, _commit_version bigint, "
         "_commit_timestamp timestamp")
@@ -62,16 +62,20 @@ def test_stream_apply_keeps_newest_version_per_key(spark):
 
 def test_window_counts_equal_batch_counts(spark):
     root = tempfile.mkdtemp(prefix="windows-")
-    src = f"{root}/src"
+    src, parts = f"{root}/src", f"{root}/parts"
     schema = spark.createDataFrame([], FEED).schema
-    result = Warehouse(spark, f"{root}/result", "stream_windows_test")
+    assert window_totals(spark, parts).count() == 0
     write_version(spark, src, 1, [("a", "x", "insert"), ("b", "y", "insert")])
-    run_to_end(stream_window_counts(spark, src, schema, result, "w", f"{root}/ck"))
+    run_to_end(stream_window_counts(spark, src, schema, parts, f"{root}/ck"))
     write_version(spark, src, 1 + 24, [("c", "x", "insert")])
     write_version(spark, src, 2, [("a", "x", "delete"), ("e", "e", None)])
-    run_to_end(stream_window_counts(spark, src, schema, result, "w", f"{root}/ck"))
-    got = sorted_rows(result.read("w").select("change_type", "rows"))
-    assert got == [("delete", 1), ("insert", 1), ("insert", 2)]
+    run_to_end(stream_window_counts(spark, src, schema, parts, f"{root}/ck", max_files=1))
+    expected = [("delete", 1), ("insert", 1), ("insert", 2)]
+    assert sorted_rows(window_totals(spark, parts).select("change_type", "rows")) == expected
+    # A replayed micro-batch stores its counts again.
+    spark.createDataFrame(spark.read.parquet(parts).where("batch_id = 0").collect(),
+                          PART_SCHEMA).write.mode("append").parquet(parts)
+    assert sorted_rows(window_totals(spark, parts).select("change_type", "rows")) == expected
 
 
 def test_stream_apply_over_many_micro_batches(spark):
