@@ -102,8 +102,10 @@ class Warehouse:
         The rows are written to a new folder and each covered partition is
         then pointed at its new sub-folder, so a partition switches from its
         old to its new contents in one step and untouched partitions are
-        never rewritten. Returns the rows written.
+        never rewritten. Rows are dealt out by partition first, so that each gets
+        few files; Spark splits large partitions. Returns the rows written.
         """
+        rows = rows.hint("rebalance", column)
         folder = self._new_folder(table)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(column).parquet(folder)

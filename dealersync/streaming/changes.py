@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -112,14 +113,16 @@ def stream_apply(spark: SparkSession, source: str, schema: StructType, state: Wa
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = (project_columns(drop_preimages(batch), wanted)
-                    .withColumn(BUCKET, key_bucket(keys, buckets)))
-        state.create_partitioned(table, incoming, BUCKET)
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = state.read(table).where(F.col(BUCKET).isin(touched)).select(*wanted, BUCKET)
-        state.replace_partitions(table, fold_newest(current.unionByName(incoming), keys), BUCKET)
+                    .withColumn(BUCKET, key_bucket(keys, buckets)).persist(StorageLevel.DISK_ONLY))
+        try:
+            state.create_partitioned(table, incoming, BUCKET)
+            # At most ``buckets`` small integers reach the driver.
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if touched:
+                current = state.read(table).where(F.col(BUCKET).isin(touched)).select(*wanted, BUCKET)
+                state.replace_partitions(table, fold_newest(current.unionByName(incoming), keys), BUCKET)
+        finally:
+            incoming.unpersist()
 
     stream = change_stream(spark, source, schema, max_files)
     return (stream.writeStream.foreachBatch(apply_batch)

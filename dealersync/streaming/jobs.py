@@ -38,16 +38,19 @@ def stream_invoice_changes(spark: SparkSession, data_dir: str,
     return spark.read.parquet(f"{root}/sink")
 
 
-def stream_apply_order_changes(spark: SparkSession, data_dir: str,
-                               run_folder: str | None = None) -> DataFrame:
-    """Final order table kept current from the order change stream."""
+def stream_apply_order_changes(spark: SparkSession, data_dir: str, run_folder: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """Final order table kept current from the order change stream.
+
+    ``max_files`` bounds the files of a micro-batch, for a backlog of many files.
+    """
     apply_settings(spark)
     lake = Lake(spark, data_dir)
     root = run_folder or run_dir(spark, "stream-orders")
     state = Warehouse(spark, f"{root}/state", f"stream_{_label(root)}")
     schema = lake.table("order_feed").schema
     run_to_end(stream_apply(spark, lake.path("order_feed"), schema, state, "order_feed",
-                            f"{root}/checkpoint", ORDER_KEY, ORDER_COLUMNS))
+                            f"{root}/checkpoint", ORDER_KEY, ORDER_COLUMNS, max_files=max_files))
     return current_rows(state.read("order_feed"), ORDER_COLUMNS)
 
 

@@ -92,6 +92,8 @@ def test_stream_apply_over_many_micro_batches(spark):
                          buckets=4, max_files=1)
     run_to_end(query)
     assert len(query.recentProgress) >= 3
+    for _, _, names in os.walk(f"{root}/state/t"):  # each replaced partition is one small file
+        assert sum(n.endswith(".parquet") for n in names) <= 1
     assert sorted_rows(current_rows(state.read("t"), ["id", "v"])) == [("a", "a4"), ("c", "c6"), ("d", "d")]
 
 
