@@ -9,10 +9,15 @@ The text features are words and runs of four to six characters within words,
 each either present or not, so that a single toxic word counts the same in a
 short note and in a long document. Only features that are far more common in
 labelled toxic texts than in others take part; a clean text usually has none.
+
+A long clean text still holds a few weak features by chance. So a text is scored
+in consecutive blocks of bounded length, and its highest block decides: all of
+the text counts, but weak evidence does not add up over a long document.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -31,9 +36,26 @@ MIN_TOXIC_DOCS = 4
 MIN_RATIO = 20.0
 MAX_FEATURES = 5_000
 MIN_LANGUAGE_DOCS = 20
+BLOCK_CHARS = 2_000
 _GRAMS = (4, 5, 6)
 _EDGES = ".,;:!?\"'()[]{}<>*_-"
 _KEPT_TOKENS = 150_000
+_WHOLE_WORDS = re.compile(rf"(?s:.){{1,{BLOCK_CHARS}}}(?!\S)")
+
+
+def text_blocks(text: str | None) -> Iterator[str]:
+    """Consecutive parts of at most BLOCK_CHARS characters, at least one, cut between words.
+
+    Only a word longer than that is cut itself; its parts overlap, so that every
+    run of characters lies whole in one of them.
+    """
+    text, start = text or "", 0
+    while len(text) - start > BLOCK_CHARS:
+        words = _WHOLE_WORDS.match(text, start)
+        end = words.end() if words else start + BLOCK_CHARS
+        yield text[start:end]
+        start = end if words else end - max(_GRAMS) + 1
+    yield text[start:]
 
 
 def token_features(token: str) -> set[str]:
@@ -219,7 +241,8 @@ def fit_chain(labelled: DataFrame, categories: dict[str, Column],
 
 def score(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Adds ``toxic`` (the last category is likelier than not) and ``categories``,
-    a map of each category's probability. A null text counts as empty."""
+    a map of each category's probability in the block of the text where it is
+    highest. A null text counts as empty."""
     names = [f.name for f in docs.schema if f.name not in ("toxic", "categories")]
     schema = docs.select(*names).schema.add(
         "toxic", T.BooleanType()).add("categories", T.MapType(T.StringType(), T.DoubleType()))
@@ -227,8 +250,11 @@ def score(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = _Features(chain.vocabulary)
         for batch in text_slices(batches, "text"):
-            found = [features.of(t) for t in batch.column("text").to_pylist()]
-            shares = chain.probabilities(*_entries(found), len(found))
+            found, starts = [], []
+            for text in batch.column("text").to_pylist():
+                starts.append(len(found))
+                found.extend(features.of(block) for block in text_blocks(text))
+            shares = np.maximum.reduceat(chain.probabilities(*_entries(found), len(found)), starts)
             maps = [list(zip(chain.categories, row, strict=True)) for row in shares.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(shares[:, -1] >= 0.5),

@@ -74,3 +74,31 @@ def test_toxic_words_are_learnt_per_language(spark):
     odd = spark.createDataFrame([(1, None, None), (2, "", "xx")], "doc_id long, text string, lang string")
     assert toxicity.drop_toxic(odd, chain).count() == 2
     assert toxicity.drop_toxic(odd, toxicity.fit_from_labels(odd, docs.limit(0))).count() == 2
+
+
+def test_weak_evidence_does_not_add_up_over_a_long_text(spark):
+    """The insult is made up for the test; each rare word is seen in four toxic texts only."""
+    rng = random.Random(5)
+    rare = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(40)]
+
+    def plain(n):
+        return [f"w{rng.randrange(300)}" for _ in range(n)]
+    rows = [(i, " ".join([*plain(30), *(["grumpflig", rare[i // 5 % 40]] if i % 5 == 0 else [])]), "xx", int(i % 5 == 0))
+            for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    chain = toxicity.fit_from_labels(docs, docs)
+    clean = [" ".join([*plain(800), word]) for word in rare]
+    texts = [*clean, " ".join(clean), " ".join([*clean, "grumpflig", *clean])]
+    scored = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), chain)
+    assert [r.doc_id for r in scored.where("toxic").collect()] == [len(texts) - 1]
+
+
+def test_blocks_hold_all_of_a_text():
+    words = [f"w{i}" for i in range(3000)]
+    blocks = list(toxicity.text_blocks(" ".join(words)))
+    assert [w for b in blocks for w in b.split()] == words and len(blocks) > 5
+    unbroken = "".join(words)
+    blocks = list(toxicity.text_blocks(f"a {unbroken} b"))
+    assert max(map(len, blocks)) <= toxicity.BLOCK_CHARS
+    assert all(any(unbroken[i:i + 6] in b for b in blocks) for i in range(len(unbroken) - 5))
+    assert list(toxicity.text_blocks(None)) == [""]
