@@ -2,9 +2,9 @@
 
 A document is the set of its distinct five-word shingles. Every set gets 256
 minima. Groups of four of the first 128 form bands; documents that agree in a
-band are candidates. Of each minimum only two bits are kept beyond that, so a
-signature takes 64 bytes, and the share of equal bit pairs, corrected for
-chance agreement, estimates the similarity. Candidates that might reach the
+band are candidates. Beyond that, only two bits of a hash of each minimum are
+kept, so a signature takes 64 bytes, and the share of equal bit pairs, corrected
+for chance agreement, estimates the similarity. Candidates that might reach the
 threshold are confirmed on their full shingle sets.
 
 Links at the threshold itself share a band with probability
@@ -92,8 +92,12 @@ def band_keys(rows: np.ndarray) -> np.ndarray:
 
 
 def packed_bits(rows: np.ndarray) -> np.ndarray:
-    """The two lowest bits of every minimum, 32 to a 64-bit word."""
-    low = (rows & np.uint32(3)).astype(np.uint64).reshape(len(rows), -1, 64 // BITS)
+    """Two bits of a hash of every minimum, 32 pairs to a 64-bit word.
+
+    The lowest bits of the minima themselves depend only on those of the
+    shingles, so that all minima of two sets would agree by chance together.
+    """
+    low = (_mixed(rows.astype(np.uint64) * _STEP) & np.uint64(3)).reshape(len(rows), -1, 64 // BITS)
     shifts = np.arange(0, 64, BITS, dtype=np.uint64)
     return np.bitwise_or.reduce(low << shifts, axis=2).view(np.int64)
 

@@ -54,6 +54,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == {i for i in sets if find(i) == i} | {None}
 
 
+def test_short_texts_at_the_threshold_are_linked(spark):
+    """A text of 7 words and the same with one word more share 3 of 4 shingles."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 4000, 2):
+        words = [f"w{rng.randrange(10 ** 9)}" for _ in range(8)]
+        rows += [(i, " ".join(words[:7]), 0), (i + 1, " ".join(words), 0)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
