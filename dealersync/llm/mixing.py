@@ -1,25 +1,25 @@
 """Mixes documents of several sources so that each fills its target share.
 
 The documents of a source are put in a pseudo-random order and seen as one
-stream of words, cut into blocks. A source's target is a number of blocks; a
+stream of words, counted in blocks. A source's target is a number of blocks; a
 target above the source's size continues into a second pass over the stream.
 A splitting tree deals these exact quotas out: at every node a multivariate
 hypergeometric draw decides how many blocks of each source go to the left half
 of the output shards. Each shard then takes the next blocks of every source,
 which no other shard takes, and is shuffled by itself.
+
+Documents stay whole. One belongs to the shard in which its first word falls,
+and the last one of a source is taken if that comes nearer to the target.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from .common import running_totals, table
 
@@ -28,7 +28,6 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 N_SHARDS = 16
 BLOCK_WORDS = 128
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: The hypergeometric draw takes fewer than a billion blocks; beyond that, blocks grow.
 _MOST_BLOCKS = 500_000_000
 _BUCKET_ROWS = 50_000
@@ -82,8 +81,8 @@ def deal_blocks(quotas: Iterable[int], n_shards: int, seed: int = 0) -> np.ndarr
 def plan_mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """Every document with its part of the mix.
 
-    Adds size, source_size, target, taken (words, repeats counted) and pieces,
-    an array of (shard, pass, from_word, to_word). A null text has no words; a
+    Adds size, source_size, target, taken (words, repeats counted) and copies,
+    an array of (shard, pass). A null text has no words and no copy; a
     null source counts as a source. Only one row per source reaches the Spark
     driver. Reruns agree: the order of a source's documents follows from a hash
     of seed, doc_id and text.
@@ -93,59 +92,37 @@ def plan_mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFr
     sizes = {r.source: r["size"] for r in summary}
     targets = source_targets(sizes)
     block = max(BLOCK_WORDS, math.ceil(sum(targets.values()) / _MOST_BLOCKS))
-    ends = np.cumsum(deal_blocks([round(t / block) for t in targets.values()], n_shards, seed), axis=0) * block
-    bounds = [(s, sizes[s], float(t), [0, *np.minimum(e, MOST_REPEATS * sizes[s]).tolist()])
-              for (s, t), e in zip(targets.items(), ends.T, strict=True)]
+    ends = np.cumsum(deal_blocks([math.ceil(t / block) for t in targets.values()], n_shards, seed), axis=0) * block
+    bounds = [(s, sizes[s], float(t), e.tolist()) for (s, t), e in zip(targets.items(), ends.T, strict=True)]
     plan = docs.sparkSession.createDataFrame(
-        bounds, "_source string, source_size long, target double, _bounds array<long>")
+        bounds, "_source string, source_size long, target double, _ends array<long>")
 
     bits = max(1, math.ceil(math.log2(max([r.n for r in summary], default=1) / _BUCKET_ROWS + 1)))
     placed = running_totals(sized.withColumn("_bucket", F.shiftrightunsigned("_key", 64 - bits)),
                             ["source"], "_bucket", [F.col("_key")], F.col("size"), "_before")
 
-    def piece(pass_: Column, shard: Column) -> Column:
+    def copy(pass_: int) -> Column:
         start = F.col("_before") + pass_ * F.col("source_size")
-        begin = F.greatest(start, F.get("_bounds", shard)) - start
-        end = F.least(start + F.col("size"), F.get("_bounds", shard + 1)) - start
-        return F.struct(shard.alias("shard"), pass_.alias("pass"), begin.alias("from_word"), end.alias("to_word"))
+        shard = F.size(F.filter("_ends", lambda end: end <= start))
+        taken = (F.col("size") > 0) & (start + F.col("size") / 2 < F.col("target"))
+        return F.when(taken, F.struct(shard.alias("shard"), F.lit(pass_).alias("pass")))
 
-    each = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda p: F.transform(
-        F.sequence(F.lit(0), F.lit(n_shards - 1)), lambda s: piece(p, s))))
     return (placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("pieces", F.filter(each, lambda p: p["from_word"] < p["to_word"]))
-            .withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"),
-                                             lambda total, p: total + p["to_word"] - p["from_word"]))
-            .drop("_key", "_bucket", "_before", "_source", "_bounds"))
-
-
-@F.pandas_udf(StringType())
-def _words_between(text: pd.Series, begin: pd.Series, end: pd.Series) -> pd.Series:
-    """The part of each text from one word to before another, white space included."""
-    def part(t, a, b):
-        if t is None or pd.isna(a):
-            return None
-        starts = [m.start() for m in _WORD.finditer(t)] + [len(t)]
-        return t[starts[int(a)] if a else 0:starts[int(b)]]
-    return pd.Series([part(*row) for row in zip(text, begin, end, strict=True)], dtype=object)
+            .withColumn("copies", F.array_compact(F.array(*[copy(p) for p in range(MOST_REPEATS)])))
+            .withColumn("taken", F.col("size") * F.size("copies"))
+            .drop("_key", "_bucket", "_before", "_source", "_ends"))
 
 
 def mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
-    """The mixed rows: the columns of ``docs`` with ``text`` cut to what the mix
-    takes, ``shard`` and ``shard_order``, by which a reader sorts a shard.
+    """The mixed rows: the columns of ``docs``, ``shard`` and ``shard_order``, by
+    which a reader sorts a shard.
 
-    Documents are whole but for those at the border of two shards or of a
-    source's quota. A document taken twice gives two rows.
+    Documents are whole. A document taken twice gives two rows.
     """
     names = docs.columns
-    rows = plan_mix(docs, n_shards, seed).select(*names, "size", F.explode("pieces").alias("_p"))
-    cut = (F.col("_p.to_word") - F.col("_p.from_word")) < F.col("size")
-    part = _words_between(F.when(cut, F.col("text")), F.when(cut, F.col("_p.from_word")),
-                          F.when(cut, F.col("_p.to_word")))
-    return rows.withColumn("_part", part).select(
-        *[F.when(cut, F.col("_part")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-          for c in names],
-        F.col("_p.shard").alias("shard"),
-        F.xxhash64(F.lit(seed + 1), "doc_id", "_p").alias("shard_order"))
+    return plan_mix(docs, n_shards, seed).select(*names, F.explode("copies").alias("_copy")).select(
+        *names, F.col("_copy.shard").alias("shard"),
+        F.xxhash64(F.lit(seed + 1), "doc_id", "_copy").alias("shard_order"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,20 @@ def test_mix_takes_whole_words_near_the_targets(spark):
     assert mixing.plan_mix(docs.limit(0)).count() == 0
 
 
+def test_mix_keeps_documents_whole(spark):
+    """Source b is smaller than a block; in source a some documents are longer than a shard's part."""
+    rows = [(i, f" w{i}  x" * (3000 if i % 50 == 0 else 20), "a") for i in range(400)] + [(400, "one two three", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs).toPandas()
+    texts = {i: t for i, t, _ in rows}
+    assert all(texts[r.doc_id] == r.text for r in mixed.itertuples())
+    assert mixed.doc_id.value_counts().max() == 2 and (mixed.doc_id == 400).sum() == 2
+    assert mixed.shard.between(0, mixing.N_SHARDS - 1).all()
+    for r in mixing.plan_mix(docs).groupBy("source").agg(
+            F.sum("taken").alias("taken"), F.first("target").alias("t"), F.max("size").alias("longest")).collect():
+        assert abs(r.taken - r.t) <= r.longest / 2
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, "hot text" if i % 3 == 0 else f"text {i} " * (i % 9), "src" + str(i % 2), None) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
