@@ -9,7 +9,8 @@ of the output shards. Each shard then takes the next blocks of every source,
 which no other shard takes, and is shuffled by itself.
 
 Documents stay whole. One belongs to the shard in which its first word falls,
-and the last one of a source is taken if that comes nearer to the target.
+and the last one of a source is taken if that comes nearer to the target. One
+without words fills no target and is kept once.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def plan_mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFr
     """Every document with its part of the mix.
 
     Adds size, source_size, target, taken (words, repeats counted) and copies,
-    an array of (shard, pass). A null text has no words and no copy; a
+    an array of (shard, pass). A null text has no words and one copy; a
     null source counts as a source. Only one row per source reaches the Spark
     driver. Reruns agree: the order of a source's documents follows from a hash
     of seed, doc_id and text.
@@ -103,8 +104,10 @@ def plan_mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFr
 
     def copy(pass_: int) -> Column:
         start = F.col("_before") + pass_ * F.col("source_size")
-        shard = F.size(F.filter("_ends", lambda end: end <= start))
-        taken = (F.col("size") > 0) & (start + F.col("size") / 2 < F.col("target"))
+        empty = F.col("size") == 0
+        taken = F.when(empty, F.lit(pass_ == 0)).otherwise(start + F.col("size") / 2 < F.col("target"))
+        shard = F.when(empty, F.pmod("_key", F.lit(n_shards)).cast("int")).otherwise(
+            F.size(F.filter("_ends", lambda end: end <= start)))
         return F.when(taken, F.struct(shard.alias("shard"), F.lit(pass_).alias("pass")))
 
     return (placed.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
@@ -117,7 +120,8 @@ def mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """The mixed rows: the columns of ``docs``, ``shard`` and ``shard_order``, by
     which a reader sorts a shard.
 
-    Documents are whole. A document taken twice gives two rows.
+    Documents are whole. A document taken twice gives two rows, one without
+    words always one.
     """
     names = docs.columns
     return plan_mix(docs, n_shards, seed).select(*names, F.explode("copies").alias("_copy")).select(

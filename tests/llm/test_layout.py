@@ -42,6 +42,14 @@ def test_mix_keeps_documents_whole(spark):
         assert abs(r.taken - r.t) <= r.longest / 2
 
 
+def test_mix_keeps_documents_without_words_once(spark):
+    rows = [(1, None, "a"), (2, "", "a"), (3, " \t\n", "b"), (4, "", None), (5, "one two", "a"), (6, "x " * 900, "c")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.text) for r in mixed if r.doc_id in (2, 3, 4)) == [(2, ""), (3, " \t\n"), (4, "")]
+    assert [r.text for r in mixed if r.doc_id == 1] == [None]
+    assert all(0 <= r.shard < mixing.N_SHARDS for r in mixed)
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(i, "hot text" if i % 3 == 0 else f"text {i} " * (i % 9), "src" + str(i % 2), None) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
