@@ -28,8 +28,8 @@ def content_runs(docs: DataFrame, normalise: Callable[[Column], Column] | None =
     """Every row, with the digest of its normalised text and its place in a run.
 
     A run is a stretch of equal neighbours in the content sort. ``run_place``
-    is 1 for the row with the largest doc_id of a run. A null text counts as
-    empty.
+    is 1 for the row with the largest doc_id of a run, ``run_size`` the number
+    of its rows. A null text counts as empty.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     if normalise is not None:
@@ -44,6 +44,8 @@ def content_runs(docs: DataFrame, normalise: Callable[[Column], Column] | None =
     neighbours = Window.partitionBy(*sort_key, "_content").orderBy(F.col("doc_id").desc_nulls_last())
     return (keyed.repartitionByRange(*sort_key)
             .withColumn("run_place", F.row_number().over(neighbours))
+            .withColumn("run_size", F.count(F.lit(1)).over(
+                neighbours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
             .drop("_content", "_head", "_salt"))
 
 
@@ -54,10 +56,11 @@ def duplicate_groups(docs: DataFrame,
     Returns doc_id, keep_id (largest doc_id of the group), group_size, kept and
     text_sha256. Exactly one row of a group has ``kept``, also when a doc_id is
     repeated. A row with a null doc_id stays only if its group has no other.
+    The first rows of the runs, at most one per salt, make up the groups.
     """
     runs = stored(content_runs(docs.select("doc_id", "text"), normalise).drop("text"), "content-runs")
-    groups = runs.groupBy("text_sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = runs.where("run_place = 1").groupBy("text_sha256").agg(
+        F.max("doc_id").alias("keep_id"), F.sum("run_size").alias("group_size"))
     return runs.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("run_place") == 1)).alias("kept"),

@@ -5,7 +5,7 @@ import random
 from itertools import combinations
 
 from dealersync.llm.components import components
-from dealersync.llm.exact_dedup import deduplicate, duplicate_groups
+from dealersync.llm.exact_dedup import SALTS, content_runs, deduplicate, duplicate_groups
 from dealersync.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, kept int"
@@ -85,6 +85,8 @@ def test_exact_duplicates(spark):
     assert groups == {hashlib.sha256(t.encode()).hexdigest(): v for t, v in {
         "a": (5, 4), "": (3, 2), "b": (None, 1), "A": (4, 1), "hot": (299, 290)}.items()}
     assert sorted(str(r.keep_id) for r in got if r.kept) == ["299", "3", "4", "5", "None"]
+    hot = content_runs(docs.where("text = 'hot'")).where("run_place = 1").collect()
+    assert 1 < len(hot) <= SALTS and sum(r.run_size for r in hot) == 290
     left = deduplicate(docs)
     assert left.columns == docs.columns
     assert sorted(str(r.doc_id) for r in left.collect()) == ["299", "3", "4", "5", "None"]
