@@ -73,7 +73,7 @@ def test_long_runs_take_linear_time():
 
 def test_all_documents_are_searched(spark, tmp_path):
     rng = random.Random(5)
-    texts = [None, "", "mail a@b.co and jo (at) b (dot) co", "x" * 300_000 + " +1 (017) 555-7713"] + [
+    texts = [None, "", "mail a@b.co and jo (at) b (dot) co", "x " * 150_000 + "+1 (017) 555-7713"] + [
         "".join(rng.choices(PARTS, k=12)) for _ in range(60)]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(2, texts[2], "clash")]
     spark.createDataFrame(rows, "doc_id long, text string, spans string").write.parquet(f"{tmp_path}/documents.parquet")
@@ -85,6 +85,6 @@ def test_all_documents_are_searched(spark, tmp_path):
         assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(r.spans.split(",")) | {""}
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in plain) for k in PATTERNS]
-    assert {r.spans for r in got if r.doc_id == 2} == {"email:5:10,email:15:34"}
+    assert {r.spans for r in got if r.doc_id == 2} == {"email:5:11,email:16:34"}
     empty = personal_data.personal_data(spark.createDataFrame([], "doc_id long, text string"))
     assert empty.count() == 0
