@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from ..operators.changes import latest_commit_batch, project_columns
 from ..operators.merge import upsert
 from ..schema import CATALOG_TABLES, MASTER_TABLES, TRANSACTION_TABLES, TableSpec
+from ..sources.keyed import KeyedTable
 from ..sources.sinks import bulk_load, parquet_overwrite
-from ..sources.tables import Layout
+from ..sources.tables import Layout, Warehouse
 from .status import Status, run_isolated, skipped
 
 
@@ -118,16 +119,14 @@ def promote_transactions(layout: Layout, specs: Iterable[TableSpec] = TRANSACTIO
     """Upsert each final transaction table from staging on its business key.
 
     Every final row whose key equals a staged row's key goes and the whole
-    staged batch is inserted; the new contents replace the table in one step.
+    staged batch is inserted. Only the partitions that hold these keys are
+    written anew (see ``sources.keyed``), and all of them change in one step.
     """
     staging, final = layout.staging(), layout.final()
     statuses = []
     for table in _active(specs):
         def work(table=table) -> int:
-            batch = staging.read(table.name)
-            final.create_empty(table.name, batch)
-            merged = upsert(final.read(table.name), batch, table.keys, null_safe, by_name)
-            return final.replace(table.name, merged)
+            return _upsert_parts(final, table, staging.read(table.name), null_safe, by_name)
         statuses.append(run_isolated(table.name, work))
     return statuses
 
@@ -141,10 +140,12 @@ def upsert_table(layout: Layout, table: TableSpec, batch: DataFrame,
     """
     staging, final = layout.staging(), layout.final()
     staging.replace(table.name, batch)
-    staged = staging.read(table.name)
-    final.create_empty(table.name, staged)
-    merged = upsert(final.read(table.name), staged, table.keys, null_safe, by_name)
-    return final.replace(table.name, merged)
+    return _upsert_parts(final, table, staging.read(table.name), null_safe, by_name)
+
+
+def _upsert_parts(final: Warehouse, table: TableSpec, batch: DataFrame, null_safe: bool, by_name: bool) -> int:
+    return KeyedTable(final, table.name, table.keys).rewrite(
+        batch, lambda current, new: upsert(current, new, table.keys, null_safe, by_name))
 
 
 def depends_on(done: list[Status], specs: Iterable[TableSpec]) -> tuple[list[TableSpec], list[Status]]:

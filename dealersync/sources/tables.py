@@ -12,6 +12,7 @@ policy.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,14 +23,18 @@ from ..session import run_dir
 
 
 def observed_write(df: DataFrame, path: str, mode: str = "overwrite",
-                   fmt: str = "parquet") -> int:
+                   fmt: str = "parquet", partition_by: str | None = None) -> int:
     """Write ``df`` and return its row count, computed during the same pass."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode(mode).format(fmt).save(path)
+    counted.write.mode(mode).format(fmt).save(path, partitionBy=partition_by)
     return int(obs.get.get("rows", 0) or 0)
 
 
+def columns_ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 @dataclass
 class Warehouse:
     """A catalog database whose tables live under ``root``."""
@@ -51,22 +56,52 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _new_folder(self, table: str) -> str:
+    def is_view(self, table: str) -> bool:
+        return self.exists(table) and self.spark.catalog.getTable(
+            f"{self.database}.{table}").tableType == "VIEW"
+
+    def new_folder(self, table: str) -> str:
         return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the table's contents in one visible step; returns the row count."""
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         count = observed_write(rows, folder)
-        if self.exists(table):
+        if self.is_view(table):
+            version = f"{table}__{uuid.uuid4().hex[:12]}"
+            self.spark.sql(f"CREATE TABLE {self.name(version)} ({columns_ddl(rows)}) "
+                           f"USING parquet LOCATION '{folder}'")
+            self.show_through_view(table, version, rows.columns, {})
+        elif self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
         else:
-            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet LOCATION '{folder}'")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns_ddl(rows)}) "
+                           f"USING parquet LOCATION '{folder}'")
         return count
 
+    def show_through_view(self, name: str, table: str, columns: Sequence[str],
+                          properties: dict[str, object]) -> None:
+        """Make ``name`` a view of the catalog table ``table``, in one visible step.
+
+        If ``name`` is itself a table so far, that table is first renamed and
+        gets its name back should the view fail.
+        """
+        listed = ", ".join(f"`{c}`" for c in columns)
+        noted = ", ".join(f"'{k}' = '{v}'" for k, v in {"shown": table, **properties}.items())
+        view = (f"CREATE OR REPLACE VIEW {self.name(name)} TBLPROPERTIES ({noted}) "
+                f"AS SELECT {listed} FROM {self.name(table)}")
+        if not self.exists(name) or self.is_view(name):
+            self.spark.sql(view)
+            return
+        aside = f"{name}__whole_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"ALTER TABLE {self.name(name)} RENAME TO {self.name(aside)}")
+        try:
+            self.spark.sql(view)
+        except Exception:
+            self.spark.sql(f"ALTER TABLE {self.name(aside)} RENAME TO {self.name(name)}")
+            raise
+
     def create_empty(self, table: str, schema_of: DataFrame) -> None:
         """Create the table with the schema of ``schema_of`` and no rows, if it is missing."""
         if not self.exists(table):
@@ -85,46 +120,6 @@ class Warehouse:
             rows = full_refresh(current, rows)
         return self.replace(table, rows)
 
-    def create_partitioned(self, table: str, schema_of: DataFrame, column: str) -> None:
-        """Create an empty table partitioned by ``column``, if it is missing.
-
-        Each partition later gets its own folder (``replace_partitions``).
-        """
-        if self.exists(table):
-            return
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of.schema.fields)
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl}) USING parquet "
-                       f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{table}/base'")
-
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> int:
-        """Replace the partitions that ``rows`` cover; other partitions stay as they are.
-
-        The rows are written to a new folder and each covered partition is
-        then pointed at its new sub-folder, so a partition switches from its
-        old to its new contents in one step and untouched partitions are
-        never rewritten. Rows are dealt out by partition first, so that each gets
-        few files; Spark splits large partitions. Returns the rows written.
-        """
-        rows = rows.hint("rebalance", column)
-        folder = self._new_folder(table)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(column).parquet(folder)
-        jvm = self.spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if not status.isDirectory() or not name.startswith(f"{column}="):
-                continue
-            value = name.split("=", 1)[1]
-            spec = f"`{column}` = {value}"
-            where = f"{folder}/{name}"
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({spec}) "
-                           f"LOCATION '{where}'")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{where}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
-        return int(obs.get.get("rows", 0) or 0)
-
     def row_count(self, table: str) -> int:
         return int(self.read(table).count())
 

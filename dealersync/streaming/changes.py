@@ -10,8 +10,8 @@ in, and a restart adds nothing twice.
 * ``stream_apply``: keeps a final table current with ``foreachBatch``; per
   key the table remembers the newest version applied (deletes as
   tombstones), so a late, older change never overwrites a newer one and a
-  replayed micro-batch changes nothing. The table is partitioned by a hash
-  bucket of the key and a micro-batch rewrites only the buckets it touches.
+  replayed micro-batch changes nothing. The table is partitioned by key and a
+  micro-batch rewrites only the partitions it touches.
 * ``stream_window_counts``: hourly tumbling-window counts per change type,
   stored per micro-batch. ``window_totals`` adds them up when the available
   input is done, so each window is published once and no row is ever dropped
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from ..functions.columns import KEY, key_struct
 from ..operators.changes import drop_preimages, project_columns
 from ..schema import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE
+from ..sources.keyed import ROWS_PER_PART, KeyedTable
 from ..sources.tables import Warehouse
 
 #: What a micro-batch stores of its windows.
@@ -86,41 +87,27 @@ def fold_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keyed.join(newest, [KEY, COMMIT_VERSION], "left_semi").drop(KEY)
 
 
-BUCKET = "_bucket"
-STATE_BUCKETS = 64
-
-
-def key_bucket(keys: Sequence[str], buckets: int):
-    """Hash bucket of a business key (nulls equal), the state table's partition."""
-    return F.pmod(F.xxhash64(key_struct(keys)), F.lit(buckets)).cast("int")
-
-
 def stream_apply(spark: SparkSession, source: str, schema: StructType, state: Warehouse,
                  table: str, checkpoint: str, keys: Sequence[str],
-                 columns: Sequence[str], buckets: int = STATE_BUCKETS,
+                 columns: Sequence[str], rows_per_part: int = ROWS_PER_PART,
                  max_files: int | None = None) -> StreamingQuery:
     """Keep ``state.table`` current from a change stream, one micro-batch at a time.
 
     The state table holds the loaded columns plus change type and version of
-    every key's newest rows (deletes kept as tombstones), partitioned by a
-    hash bucket of the key. A micro-batch reads only the buckets its keys
-    fall in, folds them with the batch and replaces just those partitions,
-    so the work per batch follows the batch, not the whole table. Folding is
-    idempotent, so a replayed micro-batch leaves the same state.
+    every key's newest rows (deletes kept as tombstones), partitioned by key.
+    A micro-batch reads only the partitions its keys fall in, folds them with
+    the batch and replaces just those, all in one step. Partitions are split as
+    the table grows, so the work per batch follows the batch, not the table.
+    Folding is idempotent, so a replayed micro-batch leaves the same state.
     ``current_rows`` turns the state into the table users read.
     """
     wanted = list(columns) + [CHANGE_TYPE, COMMIT_VERSION]
+    target = KeyedTable(state, table, keys, rows_per_part)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = (project_columns(drop_preimages(batch), wanted)
-                    .withColumn(BUCKET, key_bucket(keys, buckets)).persist(StorageLevel.DISK_ONLY))
+        incoming = project_columns(drop_preimages(batch), wanted).persist(StorageLevel.DISK_ONLY)
         try:
-            state.create_partitioned(table, incoming, BUCKET)
-            # At most ``buckets`` small integers reach the driver.
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if touched:
-                current = state.read(table).where(F.col(BUCKET).isin(touched)).select(*wanted, BUCKET)
-                state.replace_partitions(table, fold_newest(current.unionByName(incoming), keys), BUCKET)
+            target.rewrite(incoming, lambda current, new: fold_newest(current.unionByName(new), keys))
         finally:
             incoming.unpersist()
 

@@ -170,16 +170,16 @@ def test_feed_lag_monitor_against_exact_lags(spark, folder):
         exact = {}
         for day, lag in con.execute(f"""
             SELECT CAST(_commit_timestamp AT TIME ZONE 'UTC' AS DATE),
-                   (epoch_us(_commit_timestamp) - epoch_us({date_col})) / 86400000000.0
-            FROM (SELECT DISTINCT * FROM {feed} WHERE _change_type = 'insert')
-            WHERE {date_col} >= TIMESTAMP '2000-01-01'""").fetchall():
+                   CASE WHEN {date_col} >= TIMESTAMP '2000-01-01'
+                        THEN (epoch_us(_commit_timestamp) - epoch_us({date_col})) / 86400000000.0 END
+            FROM (SELECT DISTINCT * FROM {feed} WHERE _change_type = 'insert')""").fetchall():
             exact.setdefault(day, []).append(lag)
         rows = {r["commit_day"]: r for r in out if r["feed"] == feed}
         assert rows.keys() == exact.keys()
-        for day, lags in exact.items():
-            lags.sort()
+        for day, inserts in exact.items():
+            lags = sorted(lag for lag in inserts if lag is not None)
             r = rows[day]
-            assert r["inserts"] == len(lags)
+            assert r["inserts"] == len(inserts)
             assert abs(r["max_lag_days"] - lags[-1]) < 1e-9
             slack = max(1, math.ceil(0.01 * len(lags)))
             for q, col in ((0.5, "p50_lag_days"), (0.95, "p95_lag_days")):

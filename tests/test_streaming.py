@@ -89,7 +89,7 @@ def test_stream_apply_over_many_micro_batches(spark):
     write_version(spark, src, 6, [("c", "c6", "update_postimage"), ("c", "c6", "update_postimage"),
                                   ("d", "d", "insert"), ("e", "e", None)])
     query = stream_apply(spark, src, schema, state, "t", f"{root}/ck", ["id"], ["id", "v"],
-                         buckets=4, max_files=1)
+                         rows_per_part=2, max_files=1)
     run_to_end(query)
     assert len(query.recentProgress) >= 3
     for _, _, names in os.walk(f"{root}/state/t"):  # each replaced partition is one small file
