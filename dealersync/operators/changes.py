@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import KEY, any_null, with_digest, with_key
-from ..schema import (CHANGE_TYPE, COMMIT_VERSION, DELETE, INSERT, META_COLUMNS,
+from ..functions.columns import KEY, any_null, key_struct, with_digest, with_key
+from ..schema import (CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, DELETE, INSERT, META_COLUMNS,
                       UPDATE_POSTIMAGE, UPDATE_PREIMAGE)
 
 
@@ -181,3 +181,85 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], version:
             .otherwise(F.lit(INSERT)))
     return changed.select(*columns, kind.alias(type_column),
                           F.lit(version).cast("bigint").alias(version_column))
+
+
+def state_history(feed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every past and present state of each key with the period in which it held.
+
+    Each version that changes a key (null parts equal) ends the key's earlier
+    state. Its inserts and after-images are the new state, one row per distinct
+    combination of ``columns``; a delete leaves none. ``from_version`` is that
+    version, ``to_version`` the key's next one, null while the state holds.
+    ``valid_from`` and ``valid_to`` are the times of these commits.
+
+    The window runs over the distinct versions of a key, not over its rows.
+    """
+    rows = drop_preimages(feed).select(*columns, *[k for k in keys if k not in columns],
+                                       CHANGE_TYPE, COMMIT_VERSION)
+    rows = with_key(rows, keys)
+    following = F.lead(COMMIT_VERSION).over(Window.partitionBy(KEY).orderBy(COMMIT_VERSION))
+    periods = rows.select(KEY, COMMIT_VERSION).distinct().withColumn("to_version", following)
+    states = rows.where(F.col(CHANGE_TYPE) != DELETE).select(*columns, KEY, COMMIT_VERSION).distinct()
+    times = feed.groupBy(COMMIT_VERSION).agg(F.max(COMMIT_TIMESTAMP).alias("_time"))
+    starts = times.select(COMMIT_VERSION, F.col("_time").alias("valid_from"))
+    ends = times.select(F.col(COMMIT_VERSION).alias("to_version"), F.col("_time").alias("valid_to"))
+    return (states.join(periods, [KEY, COMMIT_VERSION]).join(starts, COMMIT_VERSION)
+            .join(ends, "to_version", "left")
+            .select(*columns, F.col(COMMIT_VERSION).alias("from_version"), "to_version", "valid_from", "valid_to"))
+
+
+def history_as_of(history: DataFrame, version: int) -> DataFrame:
+    """The states of a ``state_history`` that held after commit ``version``."""
+    holds = F.col("to_version").isNull() | (F.col("to_version") > version)
+    return (history.where((F.col("from_version") <= version) & holds)
+            .drop("from_version", "to_version", "valid_from", "valid_to"))
+
+
+def amendments(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Which column changed in which commit, from which value to which, as text.
+
+    The before-image and the after-image of a key (null parts equal) in one
+    version are compared column by column; identical rows count once. A key and
+    version with other images than one pair gives a single row without column
+    and values, so that no update goes unnoticed.
+    """
+    values = [c for c in feed.columns if c not in keys and c not in META_COLUMNS]
+    old, new = F.col(CHANGE_TYPE) == UPDATE_PREIMAGE, F.col(CHANGE_TYPE) == UPDATE_POSTIMAGE
+    images = with_key(feed.where(old | new).dropDuplicates(), keys)
+    row = F.struct(*values)
+    groups = images.groupBy(KEY, COMMIT_VERSION).agg(
+        F.count_if(old).alias("_n_old"), F.count_if(new).alias("_n_new"),
+        F.first(F.when(old, row), ignorenulls=True).alias("_old"),
+        F.first(F.when(new, row), ignorenulls=True).alias("_new"),
+        F.max(COMMIT_TIMESTAMP).alias("committed_at"))
+    compared = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").cast("string").alias("old_value"),
+                 F.col(f"_new.{c}").cast("string").alias("new_value"),
+                 F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")).alias("same")) for c in values])
+    unpaired = F.array(F.struct(*[F.lit(None).cast("string").alias(c)
+                                  for c in ("column_name", "old_value", "new_value")], F.lit(False).alias("same")))
+    paired = (F.col("_n_old") == 1) & (F.col("_n_new") == 1)
+    changes = F.when(paired, F.filter(compared, lambda c: ~c["same"])).otherwise(unpaired)
+    return groups.select(f"{KEY}.*", COMMIT_VERSION, "committed_at", F.inline(changes)).drop("same")
+
+
+def table_drift(stored: DataFrame, true: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Business keys whose rows differ between a stored table and its true state.
+
+    Both are compared as bags in one pass over their union: equal rows are
+    counted on either side, so neither table is sorted or joined as a whole.
+    Returns the keys (null parts equal) with stored_rows, true_rows and drift:
+    ``missing`` or ``deleted`` if one side has no rows, ``repeated`` if both
+    hold the same rows in other numbers, else ``stale``.
+    """
+    columns = true.columns
+    sides = stored.select(*columns, F.lit(1).alias("_stored"), F.lit(0).alias("_true")).unionByName(
+        true.select(*columns, F.lit(0).alias("_stored"), F.lit(1).alias("_true")))
+    rows = sides.groupBy(*columns).agg(F.sum("_stored").alias("_stored"), F.sum("_true").alias("_true"))
+    counts = rows.groupBy(key_struct(keys).alias(KEY)).agg(
+        F.sum("_stored").alias("stored_rows"), F.sum("_true").alias("true_rows"),
+        F.bool_or(F.col("_stored") != F.col("_true")).alias("_differs"),
+        F.bool_and((F.col("_stored") > 0) & (F.col("_true") > 0)).alias("_same_rows"))
+    drift = (F.when(F.col("stored_rows") == 0, "missing").when(F.col("true_rows") == 0, "deleted")
+             .when(F.col("_same_rows"), "repeated").otherwise("stale"))
+    return counts.where("_differs").select(f"{KEY}.*", "stored_rows", "true_rows", drift.alias("drift"))

@@ -9,6 +9,8 @@
   then within the group over those few survivors. A group holding a third
   of all rows is thus spread over ``buckets`` tasks, and the final ranking
   sees at most ``k * buckets`` rows per group.
+* ``overall_rank`` numbers all rows of a table without a gap. Rows are sorted
+  over all partitions; a window only adds up one row count per partition.
 """
 
 from __future__ import annotations
@@ -43,3 +45,19 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: in
     final = Window.partitionBy(*groups).orderBy(*order)
     ranked = survivors.withColumn(rank, F.row_number().over(final))
     return ranked.where(F.col(rank) <= k)
+
+
+def overall_rank(rows: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """Number all rows from 1 in the given order, which must break all ties.
+
+    The sorted rows are checkpointed, because their places must not change
+    between counting and numbering them.
+    """
+    placed = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_place", 33)))
+    counts = placed.groupBy("_part").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    number = (F.col("_place") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return placed.join(starts, "_part").withColumn(rank, number).drop("_part", "_place", "_first", "_before")

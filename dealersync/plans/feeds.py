@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.changes import (apply_changes, drop_preimages, latest_per_key, project_columns,
-                                 replay_commits, snapshot_diff, state_as_of)
+from ..operators.changes import (amendments, apply_changes, drop_preimages, latest_per_key, project_columns,
+                                 replay_commits, snapshot_diff, state_as_of, state_history)
 from ..schema import (CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, INVOICE_COLUMNS,
                       INVOICE_KEY, ORDER_COLUMNS, ORDER_KEY)
 from ..functions.columns import with_digest
@@ -137,3 +137,14 @@ def feed_lag_monitor(tables, accuracy: int = 10_000) -> DataFrame:
                              F.col("q")[0].alias("p50_lag_days"), F.col("q")[1].alias("p95_lag_days"),
                              "max_lag_days"))
     return parts[0].unionAll(parts[1])
+
+
+def order_history(tables) -> DataFrame:
+    """All states of every order, change metadata excepted, with their periods."""
+    feed = tables.table("order_feed")
+    return state_history(feed, ORDER_KEY, [c for c in feed.columns if not c.startswith("_")])
+
+
+def invoice_amendment_log(tables) -> DataFrame:
+    """Audit trail of invoice updates, one row per changed column."""
+    return amendments(tables.table("invoice_feed"), INVOICE_KEY)

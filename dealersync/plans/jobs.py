@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schema import (CATALOG_TABLES, CHANGE_TYPE, COMMIT_VERSION, INVOICE_COLUMNS, INVOICE_KEY,
                       MASTER_TABLES, TRANSACTION_TABLES, spec)
-from ..session import apply_settings, run_dir
+from ..session import apply_settings, run_dir, shared_dir
 from ..sources.lake import Lake, change_feed_scan
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
@@ -307,6 +307,15 @@ def replay_commits_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.replay_invoice_commits(_lake(spark, data_dir))
 
 
+def order_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each order with its period, stored as a table."""
+    return _store_final(spark, "order_history", feeds.order_history(_lake(spark, data_dir)))
+
+
+def invoice_amendment_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.invoice_amendment_log(_lake(spark, data_dir))
+
+
 # --- writers -------------------------------------------------------------------
 
 
@@ -394,6 +403,14 @@ payroll_cost_by_state = _simple(staff, "payroll_cost_by_state")
 staff_reporting_chains = _simple(staff, "staff_reporting_chains")
 manager_span_rollup = _simple(staff, "manager_span_rollup")
 staff_productivity_by_outlet = _simple(staff, "staff_productivity_by_outlet")
+payroll_cost_per_sale = _simple(staff, "payroll_cost_per_sale")
+payroll_employee_links = _simple(staff, "payroll_employee_links")
+
+
+def rural_executive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = _lake(spark, data_dir)
+    shared_dir(spark)  # the ranking checkpoints its sorted rows there
+    return staff.rural_executive_gaps(lake)
 
 
 def staff_attrition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -468,6 +468,70 @@ SELECT sold.dealer_map_cd, sold.loc_cd, sold.month, sold.sales, coalesce(e.n, 0)
 FROM sold LEFT JOIN execs e USING (dealer_map_cd, loc_cd, month)""")
 
 
+ORDER_HISTORY_TABLE = f"""
+WITH r AS (SELECT * FROM order_feed WHERE _change_type <> 'update_preimage'),
+p AS (SELECT *, lead(v) OVER (PARTITION BY {', '.join(_ORD_KEY)} ORDER BY v) AS nv
+      FROM (SELECT DISTINCT {', '.join(_ORD_KEY)}, _commit_version AS v FROM r) x),
+t AS (SELECT _commit_version AS v, max(_commit_timestamp) AS ts FROM order_feed GROUP BY 1)
+SELECT s.* EXCLUDE (_commit_version), p.v AS from_version, p.nv AS to_version,
+       (SELECT ts FROM t WHERE t.v = p.v) AS valid_from, (SELECT ts FROM t WHERE t.v = p.nv) AS valid_to
+FROM (SELECT DISTINCT * EXCLUDE (_change_type, _commit_timestamp) FROM r WHERE _change_type <> 'delete') s
+JOIN p ON s._commit_version = p.v AND {' AND '.join(f's.{k} IS NOT DISTINCT FROM p.{k}' for k in _ORD_KEY)}"""
+
+_AMENDED = [c.strip() for c in _INV_COLS.split(",") if c.strip() not in _INV_KEY] + ["inv_amt", "remarks", "modified_date"]
+
+INVOICE_AMENDMENT_LOG = f"""
+WITH u AS (SELECT DISTINCT * FROM invoice_feed WHERE _change_type IN ('update_preimage', 'update_postimage')),
+g AS (SELECT {', '.join(_INV_KEY)}, _commit_version, max(_commit_timestamp) AS committed_at,
+             count(*) = 2 AND count(DISTINCT _change_type) = 2 AS paired FROM u GROUP BY ALL),
+b AS (SELECT * FROM u WHERE _change_type = 'update_preimage'),
+a AS (SELECT * FROM u WHERE _change_type = 'update_postimage'),
+m AS (SELECT g.*, b AS b, a AS a FROM g
+      JOIN b ON g._commit_version = b._commit_version AND {' AND '.join(f'g.{k} IS NOT DISTINCT FROM b.{k}' for k in _INV_KEY)}
+      JOIN a ON g._commit_version = a._commit_version AND {' AND '.join(f'g.{k} IS NOT DISTINCT FROM a.{k}' for k in _INV_KEY)}
+      WHERE g.paired)
+SELECT {', '.join(_INV_KEY)}, _commit_version, committed_at, NULL AS column_name, NULL AS old_value, NULL AS new_value
+FROM g WHERE NOT paired
+""" + "".join(f"""UNION ALL SELECT {', '.join(_INV_KEY)}, _commit_version, committed_at, '{c}', b.{c}::VARCHAR, a.{c}::VARCHAR
+FROM m WHERE b.{c} IS DISTINCT FROM a.{c}
+""" for c in _AMENDED)
+
+PAYROLL_COST_PER_SALE = _with("""
+, s AS (SELECT dealer_map_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS sales FROM sales GROUP BY 1, 2),
+g AS (SELECT l.dealer_map_cd, p.pay_month AS month, sum(p.gross_pay) AS gross
+      FROM (SELECT DISTINCT * FROM payroll_staff WHERE pay_status = 'PAID') p
+      JOIN (SELECT DISTINCT locn_cd, dealer_map_cd FROM payroll_locations) l ON p.locn_cd = l.locn_cd GROUP BY 1, 2)
+SELECT dealer_map_cd, month, coalesce(sales, 0) AS sales, gross, gross / nullif(sales, 0) AS cost_per_sale
+FROM (SELECT * FROM s WHERE dealer_map_cd IS NOT NULL AND month IS NOT NULL)
+FULL JOIN (SELECT * FROM g WHERE dealer_map_cd IS NOT NULL AND month IS NOT NULL) USING (dealer_map_cd, month)""")
+
+PAYROLL_EMPLOYEE_LINKS = r"""
+WITH s AS (SELECT emp_cd, dealer_map_cd, lower(regexp_replace(trim(emp_name), '\s+', ' ', 'g')) AS name
+           FROM dealer_staff WHERE emp_cd IS NOT NULL),
+p AS (SELECT *, lower(regexp_replace(trim(empl_name), '\s+', ' ', 'g')) AS name FROM payroll_staff WHERE empl_no IS NOT NULL),
+linked AS (SELECT empl_no, count(DISTINCT s.emp_cd) AS n, min(s.emp_cd) AS code
+           FROM p JOIN s ON p.dms_emp_cd = s.emp_cd AND p.name = s.name GROUP BY 1),
+named AS (SELECT empl_no, count(DISTINCT s.emp_cd) AS n, min(s.emp_cd) AS code
+          FROM p JOIN payroll_locations l ON p.locn_cd = l.locn_cd
+          JOIN s ON s.dealer_map_cd = l.dealer_map_cd AND p.name = s.name
+          WHERE empl_no NOT IN (SELECT empl_no FROM linked) GROUP BY 1)
+SELECT e.empl_no, CASE WHEN coalesce(linked.n, named.n) = 1 THEN coalesce(linked.code, named.code) END AS emp_cd,
+       CASE WHEN coalesce(linked.n, named.n) > 1 THEN 'ambiguous' WHEN linked.n = 1 THEN 'link'
+            WHEN named.n = 1 THEN 'name' ELSE 'none' END AS method,
+       coalesce(linked.n, named.n, 0) AS candidates
+FROM (SELECT DISTINCT empl_no FROM p) e LEFT JOIN linked USING (empl_no) LEFT JOIN named USING (empl_no)"""
+
+RURAL_EXECUTIVE_GAPS = f"""
+WITH covered AS ({VILLAGE_COVERAGE_VIEW}), execs AS ({TEHSIL_EXECUTIVE_COUNT_VIEW}),
+v AS (SELECT tehsil_cd, village_cd, max(households) AS households FROM geo_villages
+      WHERE village_type = 'R' AND village_cd IN (SELECT village_cd FROM covered WHERE NOT covered) GROUP BY 1, 2),
+t AS (SELECT e.tehsil_cd, any_value(e.executives) AS executives, count(v.village_cd) AS uncovered,
+             coalesce(sum(v.households), 0)::BIGINT AS households
+      FROM execs e LEFT JOIN v ON v.tehsil_cd = e.tehsil_cd GROUP BY 1)
+SELECT *, households / (executives + 1) AS need,
+       row_number() OVER (ORDER BY households / (executives + 1) DESC, tehsil_cd)::INT AS priority FROM t"""
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -523,4 +587,9 @@ ORACLE_SQL = {
     "village_booking_funnel": VILLAGE_BOOKING_FUNNEL,
     "variant_cancellation_trend": VARIANT_CANCELLATION_TREND,
     "staff_productivity_by_outlet": STAFF_PRODUCTIVITY_BY_OUTLET,
+    "order_history_table": ORDER_HISTORY_TABLE,
+    "invoice_amendment_log": INVOICE_AMENDMENT_LOG,
+    "payroll_cost_per_sale": PAYROLL_COST_PER_SALE,
+    "payroll_employee_links": PAYROLL_EMPLOYEE_LINKS,
+    "rural_executive_gaps": RURAL_EXECUTIVE_GAPS,
 }

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_start
+from ..functions.columns import clean_text, month_start
 from ..operators.hierarchy import manager_edges, reporting_chains, span_of_control
+from ..operators.ranking import overall_rank
 from .facts import sales
-
+from .views import tehsil_executives, village_coverage
 
 
 def headcount_by_designation(tables) -> DataFrame:
@@ -132,3 +133,70 @@ def staff_productivity_by_outlet(tables) -> DataFrame:
     execs = F.coalesce(F.col("executives"), F.lit(0)).cast("bigint")
     return out.select("dealer_map_cd", "loc_cd", "month", "sales", execs.alias("executives"),
                       F.when(execs > 0, F.col("sales") / execs).alias("sales_per_executive"))
+
+
+def payroll_cost_per_sale(tables) -> DataFrame:
+    """Sales, paid gross and gross per sale for each dealer and month.
+
+    A paid line counts for every dealer of its cost centre. Lines are added up
+    per cost centre before they are spread over dealers.
+    """
+    sold = (sales(tables).groupBy("dealer_map_cd", month_start("inv_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("sales")))
+    paid = (tables.table("payroll_staff").where(F.col("pay_status") == "PAID").dropDuplicates()
+            .groupBy("locn_cd", month_start("pay_month").alias("month")).agg(F.sum("gross_pay").alias("gross")))
+    dealers = tables.table("payroll_locations").select("locn_cd", "dealer_map_cd").distinct()
+    gross = paid.join(dealers, "locn_cd").groupBy("dealer_map_cd", "month").agg(F.sum("gross").alias("gross"))
+    whole = F.col("dealer_map_cd").isNotNull() & F.col("month").isNotNull()
+    return sold.where(whole).join(gross.where(whole), ["dealer_map_cd", "month"], "full").select(
+        "dealer_map_cd", "month", F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
+        F.col("gross").cast("decimal(22,2)").alias("gross"),
+        (F.col("gross").cast("double") / F.nullif("sales", F.lit(0))).alias("cost_per_sale"))
+
+
+def payroll_employee_links(tables) -> DataFrame:
+    """The dealer employee behind each payroll number, with the way it was found.
+
+    A payroll line's own link counts if the names agree. Numbers without such a
+    link are matched by name within the dealers of their cost centres. Several
+    employees for one number leave it ``ambiguous``. Names compare without case
+    and extra spaces.
+    """
+    def named(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("name", F.lower(clean_text(name)))
+
+    employees = named(tables.table("dealer_staff"), "emp_name").select("emp_cd", "name", "dealer_map_cd").distinct()
+    lines = (named(tables.table("payroll_staff"), "empl_name").where(F.col("empl_no").isNotNull())
+             .select("empl_no", "dms_emp_cd", "name", "locn_cd").distinct())
+
+    def candidates(found: DataFrame, method: str) -> DataFrame:
+        codes = found.where(F.col("emp_cd").isNotNull()).select("empl_no", "emp_cd").distinct()
+        return codes.groupBy("empl_no").agg(F.count(F.lit(1)).alias("candidates"), F.min("emp_cd").alias("emp_cd"),
+                                            F.lit(method).alias("method"))
+
+    linked = candidates(lines.withColumnRenamed("dms_emp_cd", "emp_cd")
+                        .join(employees.select("emp_cd", "name").distinct(), ["emp_cd", "name"]), "link")
+    places = tables.table("payroll_locations").select("locn_cd", "dealer_map_cd").distinct()
+    open_lines = lines.join(linked, "empl_no", "left_anti").select("empl_no", "name", "locn_cd").distinct()
+    by_name = candidates(open_lines.join(places, "locn_cd").select("empl_no", "name", "dealer_map_cd").distinct()
+                         .join(employees, ["name", "dealer_map_cd"]), "name")
+    numbers = lines.select("empl_no").distinct().join(linked.unionByName(by_name), "empl_no", "left")
+    several = F.col("candidates") > 1
+    return numbers.select(
+        "empl_no", F.when(~several, F.col("emp_cd")).alias("emp_cd"),
+        F.when(several, "ambiguous").otherwise(F.coalesce("method", F.lit("none"))).alias("method"),
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"))
+
+
+def rural_executive_gaps(tables) -> DataFrame:
+    """Sub-districts ranked by the unreached rural households per executive, were one more posted."""
+    unreached = village_coverage(tables).where(~F.col("covered")).select("village_cd")
+    villages = (tables.table("geo_villages").where((F.col("village_type") == "R") & F.col("tehsil_cd").isNotNull())
+                .groupBy("tehsil_cd", "village_cd").agg(F.max("households").alias("households"))
+                .join(unreached, "village_cd", "left_semi")
+                .groupBy("tehsil_cd").agg(F.count(F.lit(1)).alias("uncovered"), F.sum("households").alias("households")))
+    gaps = tehsil_executives(tables).join(villages, "tehsil_cd", "left").select(
+        "tehsil_cd", "executives", F.coalesce("uncovered", F.lit(0)).cast("bigint").alias("uncovered"),
+        F.coalesce("households", F.lit(0)).cast("bigint").alias("households"))
+    need = gaps.withColumn("need", F.col("households") / (F.col("executives") + 1))
+    return overall_rank(need, [F.desc("need"), F.asc("tehsil_cd")], "priority")
