@@ -8,6 +8,10 @@ back from what they wrote or one status row per table.
 
 from __future__ import annotations
 
+import os
+import secrets
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,7 @@ from ..sources.lake import Lake, change_feed_scan
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
 from ..sources.tables import Layout
-from . import checks, facts, feeds, models, reports, staff, views
+from . import checks, facts, feeds, forecast, masking, models, reports, staff, views
 from .status import VIEW_STATUS_SCHEMA, status_frame, step_frame
 from .sync import (depends_on, extract_catalog, extract_changes, extract_snapshots, load_direct,
                    load_staging, promote_masters, promote_transactions)
@@ -434,3 +438,22 @@ def order_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def village_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of a sale next quarter for every village of the master."""
     return models.village_propensity(_lake(spark, data_dir))
+
+
+def variant_demand_forecast(spark: SparkSession, data_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
+    """Sales to expect in ``month`` per region and model variant, from what was known before it."""
+    return forecast.variant_demand(_lake(spark, data_dir), month)
+
+
+def masked_analytics_copy(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Staff, payroll and current invoices written with tokens for identifiers; returns the staff copy.
+
+    ``secret`` defaults to the environment variable MASKING_SECRET. Without
+    either a random one is used, so tokens match within the run only.
+    """
+    copies = Layout.fresh(spark, "masked").final()
+    key = (secret or os.environ.get("MASKING_SECRET") or secrets.token_hex(32)).encode()
+    failed = [s for s in masking.write_masked_copies(_lake(spark, data_dir), copies, key) if not s.ok]
+    if failed:
+        raise RuntimeError(f"not masked: {', '.join(f'{s.table_name} ({s.error})' for s in failed)}")
+    return copies.read("dealer_staff")

@@ -143,11 +143,15 @@ def _placed_counts(tables, places: list[str], extra: list[str]) -> DataFrame:
     return counts.join(_outlet_places(tables, places), ["dealer_map_cd", "loc_cd"], "left")
 
 
+def region_variant_sales(tables) -> DataFrame:
+    """Sales per region and model variant; a sale counts in each region of its outlet."""
+    return (_placed_counts(tables, ["region_cd"], ["variant_cd"])
+            .groupBy("region_cd", "variant_cd").agg(F.sum("n").cast("bigint").alias("sales")))
+
+
 def variant_mix_by_region(tables) -> DataFrame:
     """Sales per region and model variant with the variant's share of the region."""
-    counts = (_placed_counts(tables, ["region_cd"], ["variant_cd"])
-              .groupBy("region_cd", "variant_cd").agg(F.sum("n").cast("bigint").alias("sales")))
-    return with_share(counts, ["region_cd"], "sales")
+    return with_share(region_variant_sales(tables), ["region_cd"], "sales")
 
 
 def color_mix_by_variant(tables) -> DataFrame:
