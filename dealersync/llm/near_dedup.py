@@ -189,42 +189,59 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["doc_id", "shingle"])
 
 
-def _shared_counts(docs: DataFrame) -> DataFrame:
-    """doc_id and ``common``: how many of its shingles another of these documents has.
+def _shared_shingles(docs: DataFrame) -> DataFrame:
+    """doc_id and ``shared``: its shingles that another of these documents has too.
 
-    No overlap can be larger, so documents with many shingles of their own drop
-    out without a look at each possible partner.
+    All that two documents have in common is among them. A document with too few
+    can't reach the threshold with any other, whichever that may be.
     """
     rows = docs.select("doc_id", "text").mapInArrow(_shingle_rows, "doc_id long, shingle long")
     repeated = rows.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     return (rows.join(repeated.where("lo < hi").select("shingle"), "shingle")
-            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("common")))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_set("shingle")).alias("shared")))
+
+
+def _mixed_bands(members: DataFrame) -> DataFrame:
+    """The members of bands that do not lie within one component."""
+    mixed = (members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo < hi").select("key"))
+    return members.join(mixed, "key")
 
 
 def _remaining(members: DataFrame, found: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
-    """Promising pairs of a band that no chain of links joins yet.
+    """Links between members of a band that no chain of links joins yet.
 
     Bands that lie within one component need no further look, nor do documents
-    that share too few shingles with all others. This leaves few pairs even
-    where thousands of copies share a band. A pair comes from the first band
-    that it shares.
+    that share too few shingles with all others. Members of one component that
+    share the same shingles are alike to everyone else, so one of them stands
+    for all, as when thousands of copies each have a word of their own. What is
+    left is compared within the join, which only returns links. A pair comes
+    from the first band that it shares.
     """
     placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("key"))
-    rows = stored(placed.join(mixed, "key").join(signatures, "doc_id"), "near-open-bands")
-    common = _shared_counts(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
-    rows = stored(rows.join(common, "doc_id").where(
-        100 * F.col("common") >= THRESHOLD_PERCENT * F.col("n_shingles")), "near-open-bands")
-    overlap = F.least("common_a", "common_b")
-    reachable = 100 * overlap >= THRESHOLD_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - overlap)
+    rows = stored(_mixed_bands(placed), "near-open-bands")
+    shared = _shared_shingles(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
+    able = stored(shared.join(signatures, "doc_id")
+                  .where(100 * F.size("shared") >= THRESHOLD_PERCENT * F.col("n_shingles"))
+                  .withColumn("shared_id", F.xxhash64("shared")), "near-open-sets")
+    alike = ["key", "component", "n_shingles", "shared_id"]
+    chosen = (rows.join(able.select("doc_id", "n_shingles", "shared_id"), "doc_id")
+              .groupBy(*alike).agg(F.min("doc_id").alias("doc_id")).select("key", "component", "doc_id"))
+    rows = stored(_mixed_bands(stored(chosen, "near-open-bands")), "near-open-bands").join(able, "doc_id")
+
     one = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c != "key"])
     two = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
+    most = F.least(F.size("shared_a"), F.size("shared_b"))
+    both = F.size(F.array_intersect("shared_a", "shared_b"))
+
+    def enough(common: Column) -> Column:
+        return 100 * common >= THRESHOLD_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - common)
+
     return (one.join(two, (one.key == two.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                     & (F.col("component_a") != F.col("component_b")) & reachable
+                     & (F.col("component_a") != F.col("component_b")) & enough(most)
                      & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b")
-                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key))
+                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key) & enough(both))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
 
 
@@ -251,7 +268,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         probes = probes.join(signatures.drop("bands").toDF(side, f"size_{side}", f"bits_{side}"), side)
     links = stored(_links(probes.where(_promising("size_a", "size_b", "bits_a", "bits_b"))
                           .select("a", "b"), docs), "near-links")
-    rest = _links(_remaining(members, components(links), signatures, docs), docs)
+    rest = _remaining(members, components(links), signatures, docs)
     found = components(links.union(rest))
 
     first = classes.join(found, F.col("first_id") == F.col("node"), "left").select(

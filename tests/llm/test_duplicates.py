@@ -65,6 +65,24 @@ def test_short_texts_at_the_threshold_are_linked(spark):
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_large_group_of_texts_that_are_alike_but_not_linked(spark):
+    """Copies of one text with few words changed are linked, those with more are just below the threshold."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(700):
+        words = list(base)
+        for place in rng.sample(range(0, 150, 6), (1, 2, 4, 5, 6)[i % 5]):
+            words[place] = f"own{i}x{place}"
+        rows.append((i, " ".join(words), 0))
+    sets = {i: _shingles(t) for i, t, _ in rows}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    expected = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: expected.get(i, i) for i in sets}
+    assert 200 < len(expected) < 650
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
