@@ -23,7 +23,9 @@ from .common import running_totals, stored, table
 
 N_SHARDS = 16
 LEVELS = 4096
-#: Copies of one text may take up to this part of a shard before they are spread.
+#: Copies of one text stay together up to this share of a shard. More of them would leave
+#: the shards uneven, so they are spread in parts of LARGEST_POINT.
+LARGEST_GROUP = 1 / 4
 LARGEST_POINT = 1 / 64
 _SLOT_BUCKET_ROWS = 20_000
 
@@ -99,9 +101,11 @@ def shard_documents(docs: DataFrame, dimensions: list[str], n_shards: int = N_SH
     names = [f"_d{i}" for i in range(len(dimensions))]
     facts = rows.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"),
                      *[f(d).alias(f"{d}{f.__name__}") for d in names for f in (F.min, F.max)]).first()
-    most = max(1, math.floor((facts["size"] or 0) / n_shards * LARGEST_POINT))
-    groups = rows.groupBy("text_id").agg(F.sum("size").alias("weight"), *[F.min(d).alias(d) for d in names])
-    parted = groups.withColumn("parts", F.ceil(F.col("weight") / most))
+    whole = (facts["size"] or 0) / n_shards
+    most = max(1, math.floor(whole * LARGEST_POINT))
+    groups = rows.groupBy("text_id").agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("copies"), *[F.min(d).alias(d) for d in names])
+    parted = groups.withColumn("parts", F.when(F.col("weight") > whole * LARGEST_GROUP, F.least(
+        F.ceil(F.col("weight") / most), "copies")).otherwise(F.lit(1)).cast("long"))
 
     def scaled(d: str) -> Column:
         low, high = facts[f"{d}min"] or 0.0, facts[f"{d}max"] or 0.0
