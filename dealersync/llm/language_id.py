@@ -11,12 +11,12 @@ phrase as long as it occurs in the sample and starts anew where it ends.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ LONG_ROW_BYTES = 8 << 10
 UNDETERMINED = "und"
 #: Phrases end at every multiple of so many bytes, for all languages alike.
 SEGMENT_BYTES = 2048
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _symbols() -> np.ndarray:

@@ -102,9 +102,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> Da
     """query_id, rank, vec_id and score of the k best rows for each query row.
 
     ``vectors`` holds vec_id and vector (integers of one length). Ties go to the
-    smaller vec_id. A query with fewer than k other rows returns them all.
+    smaller vec_id. A query with fewer than k other rows returns them all,
+    an empty table no rows.
     """
     picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    if not picked:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     ids = np.array([r.vec_id for r in picked], np.int64)
     sample = np.array([r.vector for r in picked], np.int64).reshape(len(picked), -1)
     pivots = choose_pivots(sample)
