@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each source up to its target; a document taken twice gives two rows."""
+    """Takes each source up to its target, in shuffled shards; a document taken twice gives two rows."""
     return mixing.mix(docs).select(*docs.columns)
 
 

@@ -3,7 +3,7 @@ slices of text inside a task, and running totals without one-task windows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +29,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, names: Collection[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with the columns called ``names`` renamed, and all columns under their own names.
+
+    An operator that adds columns of these names can so return the caller's values.
+    """
+    renamed = {c: f"_own_{c}" for c in docs.columns if c in names}
+    return docs.withColumnsRenamed(renamed), [F.col(renamed.get(c, c)).alias(c) for c in docs.columns]
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Splits record batches so that each holds about ``limit`` bytes of text at most.

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import stored, table
+from .common import set_aside, stored, table
 
 HEAD_CHARS = 32
 SALTS = 64
@@ -74,10 +74,11 @@ def deduplicate(docs: DataFrame,
     A group has at most one run per salt, so the second window is small for
     any size of group.
     """
+    docs, own = set_aside(docs, ("text_sha256", "run_place", "run_size"))
     leaders = content_runs(docs, normalise).where("run_place = 1")
     group = Window.partitionBy("text_sha256").orderBy(F.col("doc_id").desc_nulls_last())
     return (leaders.withColumn("_place", F.row_number().over(group))
-            .where("_place = 1").select(*docs.columns))
+            .where("_place = 1").select(*own))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

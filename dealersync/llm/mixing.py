@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import running_totals, table
+from .common import running_totals, set_aside, table
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -117,19 +117,22 @@ def plan_mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFr
 
 
 def mix(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
-    """The mixed rows: the columns of ``docs``, ``shard`` and ``shard_order``, by
-    which a reader sorts a shard.
+    """The mixed rows, one shard after another, each shuffled by itself.
 
     Documents are whole. A document taken twice gives two rows, one without
-    words always one.
+    words always one; repeated rows are taken like different documents. Adds
+    ``shard`` and ``shard_order``, the place of a row in its shard, unless
+    ``docs`` has such columns, which then stay.
     """
-    names = docs.columns
-    return plan_mix(docs, n_shards, seed).select(*names, F.explode("copies").alias("_copy")).select(
-        *names, F.col("_copy.shard").alias("shard"),
-        F.xxhash64(F.lit(seed + 1), "doc_id", "_copy").alias("shard_order"))
+    added = [c for c in ("shard", "shard_order") if c not in docs.columns]
+    docs, own = set_aside(docs, ("size", "source_size", "target", "taken", "copies", "shard", "shard_order"))
+    rows = plan_mix(docs, n_shards, seed).select(*docs.columns, F.explode("copies").alias("_copy")).withColumns({
+        "shard": F.col("_copy.shard"), "shard_order": F.xxhash64(F.lit(seed + 1), "doc_id", "text", "_copy")})
+    order = ["shard", "shard_order"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*own, *added)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix by source weights takes."""
     return plan_mix(table(spark, folder, "documents").select("doc_id", "text", "source")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", F.transform("copies", lambda c: c["shard"]).alias("shards"))

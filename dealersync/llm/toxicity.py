@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import stored, table, text_slices
+from .common import set_aside, stored, table, text_slices
 
 SAMPLE_ROWS = 20_000
 FOLDS = 3
@@ -283,7 +283,8 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame,
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """The documents that the chain does not call toxic."""
-    return score(docs, chain).where("NOT toxic").select(*docs.columns)
+    docs, own = set_aside(docs, ("toxic", "categories"))
+    return score(docs, chain).where("NOT toxic").select(*own)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
