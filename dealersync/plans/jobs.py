@@ -22,7 +22,8 @@ from ..sources.lake import Lake, change_feed_scan
 from ..sources.sinks import (calendar_safe_copy as copy_calendar_safe, delimited_export,
                              parquet_overwrite, read_delimited)
 from ..sources.tables import Layout
-from . import checks, facts, feeds, forecast, masking, models, reports, staff, views
+from . import (checks, facts, feeds, forecast, links, masking, models, reports, staff, territory, timing,
+               views)
 from .status import VIEW_STATUS_SCHEMA, status_frame, step_frame
 from .sync import (depends_on, extract_catalog, extract_changes, extract_snapshots, load_direct,
                    load_staging, promote_masters, promote_transactions)
@@ -401,6 +402,10 @@ variant_cancellation_trend = _simple(reports, "variant_cancellation_trend")
 approx_distinct_villages_by_state = _simple(reports, "approx_distinct_villages_by_state")
 approx_lag_quantiles = _simple(reports, "approx_lag_quantiles")
 audit_sample_invoices = _simple(reports, "audit_sample_invoices")
+booking_wait_curve = _simple(timing, "booking_wait_curve")
+sales_restatement_by_close = _simple(timing, "sales_restatement_by_close")
+village_dealer_assignment = _simple(territory, "village_dealer_assignment")
+discover_table_links = _simple(links, "discover_table_links")
 
 headcount_by_designation = _simple(staff, "headcount_by_designation")
 payroll_cost_by_state = _simple(staff, "payroll_cost_by_state")

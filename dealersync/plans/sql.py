@@ -532,6 +532,59 @@ SELECT *, households / (executives + 1) AS need,
        row_number() OVER (ORDER BY households / (executives + 1) DESC, tehsil_cd)::INT AS priority FROM t"""
 
 
+BOOKING_WAIT_CURVE = _with("""
+, first_invoice AS (SELECT parent_group, dealer_map_cd, loc_cd, comp_fa, order_num, min(inv_date) AS at
+                    FROM sales WHERE inv_date IS NOT NULL GROUP BY ALL),
+newest AS (SELECT max(t) AS t FROM (SELECT max(_commit_timestamp) AS t FROM order_feed
+                                    UNION ALL SELECT max(_commit_timestamp) FROM invoice_feed)),
+b AS (SELECT variant_cd, i.at IS NOT NULL AS done, greatest(0, (epoch_us(coalesce(
+             i.at, CASE WHEN order_status = 'CANCELLED' THEN _commit_timestamp AT TIME ZONE 'UTC' END,
+             newest.t AT TIME ZONE 'UTC')) - epoch_us(order_date)) // 86400000000) AS days
+      FROM live_orders o CROSS JOIN newest
+      LEFT JOIN first_invoice i USING (parent_group, dealer_map_cd, loc_cd, comp_fa, order_num)
+      WHERE order_date >= TIMESTAMP '2000-01-01'),
+d AS (SELECT variant_cd, days, count(*) AS n, count_if(done) AS invoiced FROM b GROUP BY 1, 2),
+w AS (SELECT variant_cd, days, invoiced, sum(n) OVER (PARTITION BY variant_cd ORDER BY days DESC)::BIGINT AS waiting FROM d)
+SELECT variant_cd, days, waiting, invoiced::BIGINT AS invoiced,
+       product(1 - invoiced / waiting) OVER (PARTITION BY variant_cd ORDER BY days) AS still_waiting
+FROM w WHERE invoiced > 0""")
+
+# The state at every close is computed anew and compared with the one a month earlier.
+SALES_RESTATEMENT_BY_CLOSE = """
+WITH f AS (SELECT DISTINCT * FROM invoice_feed WHERE _change_type <> 'update_preimage'),
+closes AS (SELECT unnest(generate_series(
+             (SELECT date_trunc('month', min(_commit_timestamp) AT TIME ZONE 'UTC') FROM f),
+             (SELECT date_trunc('month', max(_commit_timestamp) AT TIME ZONE 'UTC') + INTERVAL 1 MONTH FROM f),
+             INTERVAL 1 MONTH)) AS c),
+r AS (SELECT c, f.*, rank() OVER (PARTITION BY c, parent_group, dealer_map_cd, loc_cd, comp_fa, inv_num, inv_type
+                                  ORDER BY _commit_version DESC) AS age
+      FROM f JOIN closes ON f._commit_timestamp AT TIME ZONE 'UTC' < c),
+s AS (SELECT c, dealer_map_cd, date_trunc('month', inv_date)::DATE AS month, count(*) AS sales
+      FROM r WHERE age = 1 AND _change_type <> 'delete' AND cancel_date IS NULL GROUP BY ALL),
+g AS (SELECT groups.*, closes.c, coalesce(s.sales, 0) AS sales
+      FROM (SELECT DISTINCT dealer_map_cd, month FROM s) groups CROSS JOIN closes
+      LEFT JOIN s ON s.c = closes.c AND s.dealer_map_cd IS NOT DISTINCT FROM groups.dealer_map_cd
+                 AND s.month IS NOT DISTINCT FROM groups.month)
+SELECT dealer_map_cd, month, c::DATE AS close_date, sales,
+       sales - coalesce(lag(sales) OVER (PARTITION BY dealer_map_cd, month ORDER BY c), 0) AS change
+FROM g QUALIFY change <> 0"""
+
+VILLAGE_DEALER_ASSIGNMENT = _with("""
+, v AS (SELECT village_cd, min(tehsil_cd) AS tehsil_cd, min(state_cd) AS state_cd
+        FROM geo_villages WHERE village_cd IS NOT NULL GROUP BY 1),
+p AS (SELECT v.*, dealer_map_cd FROM pairs JOIN v USING (village_cd)),
+areas AS (SELECT 'village' AS level, village_cd AS area, dealer_map_cd, count(*) AS n FROM p GROUP BY ALL
+          UNION ALL SELECT 'tehsil', tehsil_cd, dealer_map_cd, count(*) FROM p GROUP BY ALL
+          UNION ALL SELECT 'state', state_cd, dealer_map_cd, count(*) FROM p GROUP BY ALL),
+best AS (SELECT * FROM areas WHERE area IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY level, area ORDER BY n DESC, dealer_map_cd) = 1)
+SELECT v.village_cd, coalesce(a.dealer_map_cd, b.dealer_map_cd, c.dealer_map_cd) AS dealer_map_cd,
+       coalesce(a.level, b.level, c.level, 'none') AS level, coalesce(a.n, b.n, c.n, 0) AS sales
+FROM v LEFT JOIN best a ON a.level = 'village' AND a.area = v.village_cd
+LEFT JOIN best b ON b.level = 'tehsil' AND b.area = v.tehsil_cd
+LEFT JOIN best c ON c.level = 'state' AND c.area = v.state_cd""")
+
+
 # Query name -> reference SQL, for the jobs whose results SQL states exactly.
 ORACLE_SQL = {
     "extract_invoice_latest_commit": EXTRACT_INVOICE_LATEST_COMMIT,
@@ -592,4 +645,7 @@ ORACLE_SQL = {
     "payroll_cost_per_sale": PAYROLL_COST_PER_SALE,
     "payroll_employee_links": PAYROLL_EMPLOYEE_LINKS,
     "rural_executive_gaps": RURAL_EXECUTIVE_GAPS,
+    "booking_wait_curve": BOOKING_WAIT_CURVE,
+    "sales_restatement_by_close": SALES_RESTATEMENT_BY_CLOSE,
+    "village_dealer_assignment": VILLAGE_DEALER_ASSIGNMENT,
 }
