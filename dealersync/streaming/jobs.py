@@ -19,6 +19,7 @@ from ..sources.lake import Lake
 from ..sources.tables import Warehouse
 from .changes import (current_rows, run_to_end, stream_apply, stream_changes, stream_window_counts,
                       window_totals)
+from .matches import stream_matches
 
 
 def _label(folder: str) -> str:
@@ -69,3 +70,15 @@ def stream_commit_windows(spark: SparkSession, data_dir: str,
                                     f"{root}/checkpoint"))
     result.replace("commit_windows", window_totals(spark, f"{root}/parts"))
     return result.read("commit_windows")
+
+
+def stream_booking_invoices(spark: SparkSession, data_dir: str, run_folder: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Every booking with its invoice, reported once as soon as both have arrived.
+
+    ``max_files`` bounds the files of a micro-batch, for a backlog of many files.
+    """
+    apply_settings(spark)
+    root = run_folder or run_dir(spark, "stream-bookings")
+    run_to_end(stream_matches(Lake(spark, data_dir), f"{root}/sink", f"{root}/checkpoint", max_files))
+    return spark.read.parquet(f"{root}/sink")
