@@ -56,7 +56,9 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
     none is reached), ``dist`` (steps to ``ptr``), ``done`` (ptr is an end)
     and ``mn`` (smallest node among the ``dist`` nodes from ``node`` on).
     A round only joins the nodes that are not done, so the many nodes that
-    ended at a few top managers never meet on those keys again.
+    ended at a few top managers never meet on those keys again. Every pointer
+    is a node itself, so an inner join loses none, and Spark can broadcast the
+    open nodes once they are few instead of shuffling the finished ones.
     Stops when a round resolves no node and each unresolved pointer has
     travelled at least as far as there are unresolved nodes, so that an
     unresolved pointer is then guaranteed to sit on a loop and ``mn`` of a
@@ -77,7 +79,7 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
         other = finished.unionByName(pending).select(
             F.col("node").alias("ptr"), F.col("ptr").alias("p2"), F.col("dist").alias("d2"),
             F.col("done").alias("done2"), F.col("mn").alias("mn2"))
-        moved = _cut(pending.join(other, ["ptr"], "left").select(
+        moved = _cut(pending.join(other, "ptr").select(
             "node",
             F.col("p2").alias("ptr"),
             (F.col("dist") + F.col("d2")).alias("dist"),
