@@ -26,8 +26,11 @@ SAMPLE_ROWS = 60
 SAMPLE_BYTES = 32 << 10
 LONG_ROW_BYTES = 8 << 10
 UNDETERMINED = "und"
-#: Phrases end at every multiple of so many bytes, for all languages alike.
+#: Long texts are parsed in segments of so many bytes, all at once. Each parse starts
+#: OVERLAP_BYTES earlier and counts nothing there. By then it has met the phrase borders of
+#: the text's single parse, as phrases are far shorter.
 SEGMENT_BYTES = 2048
+OVERLAP_BYTES = 256
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -108,17 +111,20 @@ class CrossParser:
         n_segments = -(-sizes // SEGMENT_BYTES)
         owner = np.repeat(np.arange(len(sizes)), n_segments)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(n_segments) - n_segments, n_segments)
-        begin = starts[owner] + inside * SEGMENT_BYTES
-        length = np.minimum(sizes[owner] - inside * SEGMENT_BYTES, SEGMENT_BYTES)
+        early = np.where(inside > 0, OVERLAP_BYTES, 0)
+        begin = starts[owner] + inside * SEGMENT_BYTES - early
+        length = np.minimum(sizes[owner] - inside * SEGMENT_BYTES, SEGMENT_BYTES) + early
         order = np.argsort(-length, kind="stable")
-        begin, ordered = begin[order], length[order]
+        begin, ordered, early = begin[order], length[order], early[order]
         symbols = self._number[data]
         state = np.repeat(np.array(self._starts, np.int32)[:, None], len(order), axis=1)
-        counts = np.ones(state.shape, np.int64)
+        # The phrase under way at a text's end counts as well, once per text.
+        counts = np.tile((early == 0).astype(np.int64), (len(state), 1))
         active = np.searchsorted(-ordered, -np.arange(int(length.max(initial=0))), side="left")
         for step, n in enumerate(active.tolist()):
             found = self._table[state[:, :n] + symbols[begin[:n] + step]]
-            counts[:, :n] += found & 1
+            ended = found & 1
+            counts[:, :n] += ended if step >= OVERLAP_BYTES else ended * (early[:n] == 0)
             state[:, :n] = found >> 1
         totals = np.zeros((len(sizes), len(self.languages)))
         np.add.at(totals, owner[order], counts.T)

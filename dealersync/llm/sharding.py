@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ranking import overall_rank
 from .common import running_totals, stored, table
 
 N_SHARDS = 16
@@ -30,12 +31,11 @@ LARGEST_POINT = 1 / 64
 _SLOT_BUCKET_ROWS = 20_000
 
 
-def _number(column: str, kind: T.DataType) -> Column:
-    """A number in the order of the column's values; strings count by their first six bytes."""
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _ranked(groups: DataFrame, dimension: str) -> DataFrame:
+    """``groups`` with the strings of one dimension replaced by their rank among its distinct values."""
+    ranks = overall_rank(groups.select(dimension).where(F.col(dimension).isNotNull()).distinct(),
+                         [F.col(dimension)], "_rank")
+    return groups.join(ranks, dimension, "left").withColumn(dimension, F.col("_rank").cast("double")).drop("_rank")
 
 
 def kd_shards(points: DataFrame, dimensions: list[str], n_shards: int = N_SHARDS) -> DataFrame:
@@ -88,27 +88,34 @@ def shard_documents(docs: DataFrame, dimensions: list[str], n_shards: int = N_SH
     """doc_id, size, text_crc32, shard and slot of every document.
 
     ``size`` is the text's bytes plus one; a null text has none. Metadata may be
-    numbers or strings; a null counts as the smallest value. Slots of a shard
-    run from 0 without gaps.
+    numbers or strings, which count by their rank; a null counts as the smallest
+    value. Slots of a shard run from 0 without gaps.
     """
     kinds = {f.name: f.dataType for f in docs.schema}
     sized = docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("text_id"),
-        *[_number(d, kinds[d]).alias(f"_d{i}") for i, d in enumerate(dimensions)])
+        *[(F.col(d) if isinstance(kinds[d], T.StringType) else F.col(d).cast("double")).alias(f"_d{i}")
+          for i, d in enumerate(dimensions)])
     rows = stored(sized, "shard-rows")
     names = [f"_d{i}" for i in range(len(dimensions))]
-    facts = rows.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"),
-                     *[f(d).alias(f"{d}{f.__name__}") for d in names for f in (F.min, F.max)]).first()
+    facts = rows.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).first()
     whole = (facts["size"] or 0) / n_shards
     most = max(1, math.floor(whole * LARGEST_POINT))
-    groups = rows.groupBy("text_id").agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("copies"), *[F.min(d).alias(d) for d in names])
+    groups = stored(rows.groupBy("text_id").agg(
+        F.sum("size").alias("weight"), F.count(F.lit(1)).alias("copies"), *[F.min(d).alias(d) for d in names]),
+        "shard-groups")
+    for name, dimension in zip(names, dimensions, strict=True):
+        if isinstance(kinds[dimension], T.StringType):
+            groups = _ranked(groups, name)
+    groups = stored(groups, "shard-places")
+    ends = groups.agg(F.lit(0), *[f(d).alias(f"{d}{f.__name__}") for d in names for f in (F.min, F.max)]).first()
     parted = groups.withColumn("parts", F.when(F.col("weight") > whole * LARGEST_GROUP, F.least(
         F.ceil(F.col("weight") / most), "copies")).otherwise(F.lit(1)).cast("long"))
 
     def scaled(d: str) -> Column:
-        low, high = facts[f"{d}min"] or 0.0, facts[f"{d}max"] or 0.0
+        low, high = ends[f"{d}min"] or 0.0, ends[f"{d}max"] or 0.0
         return F.coalesce((F.col(d) - low) / ((high - low) or 1.0), F.lit(0.0))
 
     points = parted.select(

@@ -34,7 +34,6 @@ SAMPLE_ROWS = 20_000
 FOLDS = 3
 MIN_TOXIC_DOCS = 4
 MIN_RATIO = 20.0
-MAX_FEATURES = 5_000
 MIN_LANGUAGE_DOCS = 20
 BLOCK_CHARS = 2_000
 _GRAMS = (4, 5, 6)
@@ -110,18 +109,21 @@ def _document_counts(rows: DataFrame, vocabulary: dict[str, int] | None) -> Data
 
 
 def _select_features(toxic: DataFrame, clean: DataFrame) -> list[str]:
-    """Features of at least MIN_TOXIC_DOCS toxic texts that are MIN_RATIO times as common there."""
+    """All features of at least MIN_TOXIC_DOCS toxic texts that are MIN_RATIO times as common there.
+
+    Only the size of the labelled sample bounds their number.
+    """
     n_toxic, n_clean = toxic.count(), clean.count()
     if not n_toxic or not n_clean:
         return []
     common = (_document_counts(toxic, None).where(F.col("n") >= MIN_TOXIC_DOCS)
-              .orderBy(F.col("n").desc(), "feature").limit(100 * MAX_FEATURES // 5).collect())
+              .orderBy("feature").collect())
     counted = {r.feature: r.n for r in common}
     elsewhere = {r.feature: r.n for r in
                  _document_counts(clean, {f: i for i, f in enumerate(counted)}).collect()}
     chosen = [(-n, f) for f, n in counted.items()
               if n / n_toxic >= MIN_RATIO * (elsewhere.get(f, 0) + 0.5) / n_clean]
-    return [f for _, f in sorted(chosen)[:MAX_FEATURES]]
+    return [f for _, f in sorted(chosen)]
 
 
 @dataclass
@@ -276,7 +278,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame,
     labelled = docs.select("doc_id", "text", "lang").join(flags, "doc_id")
     spoken = (labelled.where("_toxic AND lang IS NOT NULL").groupBy("lang").count()
               .where(F.col("count") >= MIN_LANGUAGE_DOCS)
-              .orderBy(F.col("count").desc(), "lang").limit(20).collect())
+              .orderBy(F.col("count").desc(), "lang").collect())
     categories = {f"toxic_{r.lang}": F.col("_toxic") & (F.col("lang") == r.lang) for r in spoken}
     return fit_chain(labelled, categories | {"toxic": F.col("_toxic")}, sample_rows)
 

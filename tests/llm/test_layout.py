@@ -76,3 +76,11 @@ def test_search_equals_brute_force(spark):
         assert mine.vec_id.tolist() == best and mine.score.tolist() == scores[best].tolist()
     few = vector_search.top_inner_products(vectors.where("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2
+
+
+def test_sources_with_a_common_beginning_lie_apart(spark):
+    """Two sources of equal size that differ only late in their names fill a shard each."""
+    rows = [(i, f"text {i:04d}", f"https://host-{i % 2}.example/") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = sharding.shard_documents(docs, ["source"], 2).join(docs, "doc_id")
+    assert placed.select("source", "shard").distinct().count() == 2

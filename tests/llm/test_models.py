@@ -102,3 +102,35 @@ def test_blocks_hold_all_of_a_text():
     assert max(map(len, blocks)) <= toxicity.BLOCK_CHARS
     assert all(any(unbroken[i:i + 6] in b for b in blocks) for i in range(len(unbroken) - 5))
     assert list(toxicity.text_blocks(None)) == [""]
+
+
+def _phrases(text: bytes, sample: bytes) -> int:
+    """Greedy parse into the longest parts found in the sample, one after another."""
+    count, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at:end + 1] in sample:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
+def test_long_texts_need_as_many_phrases_as_one_whole_parse():
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefgh"), rng.integers(2, 8))) for _ in range(60)]
+    samples = tuple((name, " ".join(rng.choice(part, 300)).encode()) for name, part in (("x", words[:40]), ("y", words[20:])))
+    text = " ".join(rng.choice(words, 3000)).encode()
+    parser = language_id.CrossParser(samples)
+    assert len(text) > 5 * language_id.SEGMENT_BYTES
+    got = parser.phrases(np.frombuffer(text + text[:70], np.uint8), np.array([0, len(text), len(text) + 70]))
+    want = [[_phrases(t, sample) for _, sample in samples] for t in (text, text[:70])]
+    weights = np.array([np.log2(len(sample) + 2) for _, sample in samples])
+    assert np.allclose(got / weights, want, atol=1)
+
+
+def test_every_telling_word_becomes_a_feature(spark):
+    """More made-up toxic words than any fixed number of features that a model might keep."""
+    words = [f"w{i:05d}" for i in range(6000)]
+    toxic = spark.createDataFrame([(" ".join(words),)] * 4, "text string")
+    clean = spark.createDataFrame([("nothing here",)] * 200, "text string")
+    assert {f"={w}" for w in words} <= set(toxicity._select_features(toxic, clean))
