@@ -92,10 +92,24 @@ def live_rows(feed: DataFrame, keys: Sequence[str], digest: Sequence[str] = ())
     the de-duplicating shuffle moves 32 bytes instead of the text.
     """
     rows = with_digest(drop_preimages(feed), digest)
-    rows = with_key(rows.dropDuplicates(), keys)
-    newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias(COMMIT_VERSION))
-    current = rows.join(newest, [KEY, COMMIT_VERSION], "left_semi")
-    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop(KEY, "_digest")
+    return _unkeyed(_newest_rows(rows.dropDuplicates(), keys), keys, [c for c in rows.columns if c != "_digest"])
+
+
+def _newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows at the newest version of their key, deletes left out, with the key as one value.
+
+    The key takes the place of its columns, so that no shuffle carries them
+    twice. Rows leave the join dealt by it: comparing the rows of one key next
+    needs no further shuffle.
+    """
+    rows = rows.select(key_struct(keys).alias(KEY), *[c for c in rows.columns if c not in keys])
+    newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias("_newest"))
+    current = rows.join(newest, KEY).where(F.col(COMMIT_VERSION) >= F.col("_newest"))
+    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop("_newest")
+
+
+def _unkeyed(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.select(*[F.col(f"{KEY}.{c}").alias(c) if c in keys else F.col(c) for c in columns])
 
 
 def apply_changes(feed: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -106,7 +120,10 @@ def apply_changes(feed: DataFrame, keys: Sequence[str], columns: Sequence[str])
     final distinct either way.
     """
     narrow = project_columns(feed, list(dict.fromkeys([*columns, *keys, CHANGE_TYPE, COMMIT_VERSION])))
-    return project_columns(live_rows(narrow, keys), columns).dropDuplicates()
+    live = _newest_rows(drop_preimages(narrow), keys)
+    distinct = live.select(KEY, *[c for c in columns if c not in keys]).dropDuplicates()
+    table = _unkeyed(distinct, keys, columns)
+    return table if set(keys) <= set(columns) else table.dropDuplicates()
 
 
 def state_as_of(feed: DataFrame, keys: Sequence[str], columns: Sequence[str],
@@ -246,17 +263,18 @@ def amendments(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def table_drift(stored: DataFrame, true: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Business keys whose rows differ between a stored table and its true state.
 
-    Both are compared as bags in one pass over their union: equal rows are
-    counted on either side, so neither table is sorted or joined as a whole.
+    Both are compared as bags in one pass over their union, dealt by key once:
+    equal rows are counted on either side, so neither table is joined as a whole.
     Returns the keys (null parts equal) with stored_rows, true_rows and drift:
     ``missing`` or ``deleted`` if one side has no rows, ``repeated`` if both
     hold the same rows in other numbers, else ``stale``.
     """
-    columns = true.columns
-    sides = stored.select(*columns, F.lit(1).alias("_stored"), F.lit(0).alias("_true")).unionByName(
-        true.select(*columns, F.lit(0).alias("_stored"), F.lit(1).alias("_true")))
-    rows = sides.groupBy(*columns).agg(F.sum("_stored").alias("_stored"), F.sum("_true").alias("_true"))
-    counts = rows.groupBy(key_struct(keys).alias(KEY)).agg(
+    key, others = key_struct(keys).alias(KEY), [c for c in true.columns if c not in keys]
+    sides = stored.select(key, *others, F.lit(1).alias("_stored"), F.lit(0).alias("_true")).unionByName(
+        true.select(key, *others, F.lit(0).alias("_stored"), F.lit(1).alias("_true")))
+    rows = sides.repartition(KEY).groupBy(KEY, *others).agg(
+        F.sum("_stored").alias("_stored"), F.sum("_true").alias("_true"))
+    counts = rows.groupBy(KEY).agg(
         F.sum("_stored").alias("stored_rows"), F.sum("_true").alias("true_rows"),
         F.bool_or(F.col("_stored") != F.col("_true")).alias("_differs"),
         F.bool_and((F.col("_stored") > 0) & (F.col("_true") > 0)).alias("_same_rows"))

@@ -96,3 +96,12 @@ def test_equal_insert_and_after_image_count_once(spark):
     feed = spark.createDataFrame([(1, "x", "update_postimage", 3), (1, "x", "insert", 3), (1, "y", "insert", 2)],
                                  "k int, v string, _change_type string, _commit_version bigint")
     assert [tuple(r) for r in latest_per_key(feed, ["k"], ["k", "v"]).collect()] == [(1, "x", "insert", 3)]
+
+
+def test_stored_and_true_rows_are_shuffled_once(spark):
+    from dealersync.operators.changes import table_drift
+    rows = spark.range(10).selectExpr("id AS k", "id % 3 AS v")
+    drift = table_drift(rows, rows.where("k < 9"), ["k"])
+    assert [tuple(r) for r in drift.collect()] == [(9, 1, 0, "deleted")]
+    plan = table_drift(rows, rows, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
