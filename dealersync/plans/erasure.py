@@ -110,6 +110,16 @@ def erase_customers(layout: Layout, codes: DataFrame) -> list[str]:
     Former versions of a table leave the catalog. Returned are the folders that
     still hold their files, for the retention policy to delete.
     """
+    # Once counted, the list has a known size. If it is short, Spark sends it to the rows, not the rows to it.
+    listed = codes.select("code").dropna().distinct().persist()
+    try:
+        listed.count()
+        return sorted(_erase_layers(layout, listed))
+    finally:
+        listed.unpersist()
+
+
+def _erase_layers(layout: Layout, codes: DataFrame) -> set[str]:
     former: set[str] = set()
     for warehouse in (layout.staging(), layout.final()):
         names = {t.name for t in layout.spark.catalog.listTables(warehouse.database) if not t.isTemporary}
@@ -117,8 +127,7 @@ def erase_customers(layout: Layout, codes: DataFrame) -> list[str]:
             if set(PARTY_COLUMNS) & set(warehouse.read(name).columns):
                 former |= _erase_table(warehouse, name, codes)
         former |= _drop_former_versions(warehouse)
-    former |= _erase_folder(layout, layout.raw_path("invoice_feed"), codes)
-    return sorted(former)
+    return former | _erase_folder(layout, layout.raw_path("invoice_feed"), codes)
 
 
 def _drop_former_versions(warehouse: Warehouse) -> set[str]:

@@ -80,3 +80,14 @@ def test_a_failure_leaves_the_old_tables(spark, layout):
     with pytest.raises(Exception, match="broken list"):
         erase_customers(layout, broken)
     assert stored(layout) == before
+
+
+def test_the_list_of_customers_is_made_once(spark, layout):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+    erase_customers(layout, codes(spark).mapInArrow(count, "code string"))
+    assert made.value == codes(spark).count()
