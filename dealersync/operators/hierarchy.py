@@ -7,8 +7,8 @@ into a loop. Both results are computed with pointer jumping: every round
 joins the pointer table with itself and doubles the distance each pointer
 covers, so the number of rounds grows with the logarithm of the longest
 chain, never with the number of nodes, and no path is ever materialised.
-Each round's table is checkpointed to the shared checkpoint folder to keep
-lineage short.
+Each round's table is written to the shared folder once and read from there,
+which keeps plans short and tells Spark how large the table really is.
 """
 
 from __future__ import annotations
@@ -16,19 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import run_dir
 
 TOP = "top"
 MISSING = "missing"
 LOOP = "loop"
 
 
-def _cut(df: DataFrame, step: int = 0, every: int = 1) -> DataFrame:
-    """Checkpoint, or do so only every few steps, so that iterative plans stay short."""
-    if step % every == 0:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    """The same rows, read from files, so that iterative plans stay short."""
+    path = run_dir(df.sparkSession, "hierarchy")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def manager_edges(nodes: DataFrame, node_col: str, parent_col: str) -> DataFrame:
@@ -59,10 +58,10 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
     ended at a few top managers never meet on those keys again. Every pointer
     is a node itself, so an inner join loses none, and Spark can broadcast the
     open nodes once they are few instead of shuffling the finished ones.
-    Stops when a round resolves no node and each unresolved pointer has
-    travelled at least as far as there are unresolved nodes, so that an
-    unresolved pointer is then guaranteed to sit on a loop and ``mn`` of a
-    loop node covers its whole loop.
+    Stops when a round resolves no node, changes no ``mn`` and leaves as many
+    different pointers as before. Twice the steps then lead to the same nodes,
+    so following parents only permutes these: they are the loops' nodes, and
+    ``mn`` of each covers its whole loop.
     """
     end_set = ends.select("node").distinct().withColumn("_end", F.lit(True))
     state = (edges.join(end_set, ["node"], "left")
@@ -73,8 +72,7 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
                      F.col("node").alias("mn")))
     state = _cut(state)
     finished, pending = state.where("done"), state.where("NOT done")
-    reach = 1
-    unresolved_before = None
+    before = None
     while True:
         other = finished.unionByName(pending).select(
             F.col("node").alias("ptr"), F.col("ptr").alias("p2"), F.col("dist").alias("d2"),
@@ -84,14 +82,15 @@ def _jump_to_ends(edges: DataFrame, ends: DataFrame) -> DataFrame:
             F.col("p2").alias("ptr"),
             (F.col("dist") + F.col("d2")).alias("dist"),
             F.col("done2").alias("done"),
-            F.least("mn", "mn2").alias("mn")))
-        finished = finished.unionByName(moved.where("done"))
-        pending = moved.where("NOT done")
-        reach *= 2
-        unresolved = pending.count()
-        if unresolved == 0 or (unresolved == unresolved_before and reach >= unresolved):
+            F.least("mn", "mn2").alias("mn"),
+            (F.col("mn2") < F.col("mn")).alias("lower")))
+        finished = finished.unionByName(moved.where("done").drop("lower"))
+        pending = moved.where("NOT done").drop("lower")
+        unresolved, pointers, lowered = moved.where("NOT done").agg(
+            F.count(F.lit(1)), F.count_distinct("ptr"), F.count_if("lower")).first()
+        if unresolved == 0 or (lowered == 0 and (unresolved, pointers) == before):
             return finished.unionByName(pending)
-        unresolved_before = unresolved
+        before = unresolved, pointers
 
 
 def _pred_on_loop(edges: DataFrame, loop_nodes: DataFrame) -> DataFrame:
@@ -105,6 +104,7 @@ def reporting_chains(edges: DataFrame) -> DataFrame:
     """Per node: ``top`` (last node on its chain), ``depth`` (steps taken) and
     ``stop_reason``: 'top' (no manager), 'missing' (manager unknown) or 'loop'
     (the next manager is already on the chain)."""
+    edges = _cut(edges)
     terminals = edges.where(F.col("stop").isNotNull()).select("node")
     first = _jump_to_ends(edges, terminals)
     stops = edges.select(F.col("node").alias("ptr"), F.col("stop"))
@@ -131,77 +131,39 @@ def reporting_chains(edges: DataFrame) -> DataFrame:
     return resolved.unionByName(looped).withColumn("depth", F.col("depth").cast("int"))
 
 
-def forest_depths(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cut_loops(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut every loop open at its nodes, turning the relation into a forest.
 
-    Returns (``node``, ``fparent``, ``fdepth``) rows, where loop nodes and chain
-    ends are forest roots, and (``node``, ``basin``) for loop nodes: how many
-    nodes (loop members included) end up in that node's loop.
+    Returns (``node``, ``fparent``) rows, where loop nodes and chain ends are
+    forest roots, and (``node``, ``loop_id``) for loop nodes.
     """
-    terminals = edges.where(F.col("stop").isNotNull()).select("node")
-    first = _jump_to_ends(edges, terminals)
-    loop_nodes = (first.where(~F.col("done")).select(F.col("ptr").alias("node")).distinct()
-                  .join(first.select("node", F.col("mn").alias("loop_id")), ["node"], "inner"))
-    pending = first.where(~F.col("done")).select("node")
-    tail_edges = edges.join(pending, ["node"], "left_semi")
-    second = _jump_to_ends(tail_edges, loop_nodes.select("node"))
-    to_loop = (second.join(loop_nodes.select(F.col("node").alias("ptr"), "loop_id"), ["ptr"], "inner")
-               .select("node", "loop_id", "dist"))
-    basin = (to_loop.groupBy("loop_id").agg(F.count(F.lit(1)).alias("basin"))
-             .join(loop_nodes, ["loop_id"], "inner").select("node", "basin"))
-    depth = (first.where(F.col("done")).select("node", F.col("dist").alias("fdepth"))
-             .unionByName(to_loop.select("node", F.col("dist").alias("fdepth"))))
-    is_root = F.col("fdepth") == 0
-    forest = (edges.join(depth, ["node"], "inner")
-              .select("node", F.when(is_root, F.lit(None)).otherwise(F.col("parent")).alias("fparent"),
-                      "fdepth"))
-    return forest, basin
+    first = _jump_to_ends(edges, edges.where(F.col("stop").isNotNull()))
+    loops = _cut(first.where(~F.col("done")).select(F.col("ptr").alias("node")).distinct()
+                 .join(first.select("node", F.col("mn").alias("loop_id")), "node"))
+    forest = edges.join(loops, "node", "left").select(
+        "node", F.when(F.col("loop_id").isNull(), F.col("parent")).alias("fparent"))
+    return forest, loops
 
 
 def descendant_counts(forest: DataFrame) -> DataFrame:
     """Number of proper descendants of every node of a forest (``node``, ``below``).
 
-    Every node adds one to each of its ancestors: the path segment from its
-    parent up to its root. Segments are split into power-of-two pieces along
-    ancestor-jump tables and the pieces pushed down level by level, so the
-    work is O(n log depth) rows and O(log depth) joins, without listing
-    ancestor pairs.
+    After k rounds a node knows its ancestor 2^k steps up (``anc``) and how many
+    nodes lie less than 2^k steps below it, itself included (``size``). Each round
+    adds a node's size to that of this ancestor and doubles both distances. So the
+    work is one join and one sum a round, without listing ancestor pairs.
     """
-    max_depth = forest.agg(F.max("fdepth")).first()[0] or 0
-    levels = max(1, int(max_depth).bit_length())
-    # jumps[k]: node -> its 2^k-th ancestor (null past the root).
-    jumps = [forest.select("node", F.col("fparent").alias("anc"))]
-    for k in range(1, levels):
-        prev = jumps[-1]
-        nxt = (prev.join(prev.select(F.col("node").alias("anc"), F.col("anc").alias("a2")), ["anc"], "left")
-               .select("node", F.col("a2").alias("anc")))
-        jumps.append(_cut(nxt))
-    # Split each node's segment (length fdepth, starting at its parent).
-    walk = forest.where(F.col("fdepth") > 0).select(F.col("fparent").alias("s"),
-                                                     F.col("fdepth").alias("rem"))
-    walk = walk.groupBy("s", "rem").agg(F.count(F.lit(1)).alias("c"))
-    marks = []
-    for k in reversed(range(levels)):
-        bit = (F.col("rem").bitwiseAND(F.lit(1 << k))) != 0
-        taken = walk.where(bit)
-        marks.append((k, taken.groupBy("s").agg(F.sum("c").alias("c"))))
-        moved = (taken.join(jumps[k].select(F.col("node").alias("s"), "anc"), ["s"], "left")
-                 .select(F.col("anc").alias("s"), (F.col("rem") - F.lit(1 << k)).alias("rem"), "c"))
-        walk = walk.where(~bit).unionByName(moved).where(F.col("s").isNotNull())
-        walk = _cut(walk.groupBy("s", "rem").agg(F.sum("c").alias("c")), k + 1, every=2)
-    by_level = dict(marks)
-    # Push each piece down: a 2^k piece at s is a 2^(k-1) piece at s and one at jump_{k-1}(s).
-    carry = by_level[levels - 1]
-    for k in range(levels - 1, 0, -1):
-        here = carry
-        there = (carry.join(jumps[k - 1].select(F.col("node").alias("s"), "anc"), ["s"], "inner")
-                 .select(F.col("anc").alias("s"), "c").where(F.col("s").isNotNull()))
-        carry = (here.unionByName(there).unionByName(by_level[k - 1])
-                 .groupBy("s").agg(F.sum("c").alias("c")))
-        carry = _cut(carry, k, every=2)
-    below = carry.select(F.col("s").alias("node"), F.col("c").cast("bigint").alias("below"))
-    return forest.select("node").join(below, ["node"], "left").select(
-        "node", F.coalesce(F.col("below"), F.lit(0)).cast("bigint").alias("below"))
+    state = _cut(forest.select("node", F.col("fparent").alias("anc"), F.lit(1).cast("bigint").alias("size")))
+    while not (climbing := state.where(F.col("anc").isNotNull())).isEmpty():
+        further = climbing.select("node", "anc").join(
+            climbing.select(F.col("node").alias("anc"), F.col("anc").alias("next")), "anc")
+        none, zero = F.lit(None).cast(state.schema["anc"].dataType), F.lit(0).cast("bigint")
+        state = _cut(
+            state.select("node", none.alias("anc"), "size")
+            .unionAll(climbing.select("anc", none, "size"))
+            .unionAll(further.select("node", "next", zero))
+            .groupBy("node").agg(F.max("anc").alias("anc"), F.sum("size").alias("size")))
+    return state.select("node", (F.col("size") - 1).alias("below"))
 
 
 def span_of_control(edges: DataFrame) -> DataFrame:
@@ -211,12 +173,14 @@ def span_of_control(edges: DataFrame) -> DataFrame:
     any other node is passed by its descendants in the forest left once
     loops are cut open.
     """
+    edges = _cut(edges)
     direct = (edges.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("node")))
               .groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports")))
-    forest, basin = forest_depths(edges)
+    forest, loops = cut_loops(edges)
     below = descendant_counts(forest)
-    out = (edges.select("node").join(direct, ["node"], "left").join(below, ["node"], "left")
-           .join(basin, ["node"], "left"))
-    total = F.when(F.col("basin").isNotNull(), F.col("basin") - 1).otherwise(F.col("below"))
-    return out.select("node", F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
-                      F.coalesce(total, F.lit(0)).cast("bigint").alias("total_reports"))
+    on_loop = loops.join(below, "node")
+    basin = (on_loop.groupBy("loop_id").agg(F.sum(F.col("below") + 1).alias("basin"))
+             .join(loops, "loop_id").select("node", "basin"))
+    out = below.join(direct, "node", "left").join(basin, "node", "left")
+    return out.select("node", F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
+                      F.coalesce(F.col("basin") - 1, "below").cast("bigint").alias("total_reports"))

@@ -64,3 +64,17 @@ names = st.sampled_from(list("abcdefgh"))
 @given(st.lists(st.tuples(names, st.one_of(st.none(), names, st.just("x"))), max_size=14))
 def test_chains_and_spans_random(spark, staff):
     assert run(spark, staff) == brute(staff)
+
+
+def test_many_employees_below_one_loop_need_few_rounds(spark):
+    """A made-up chart: 500 employees report straight to one of two who report to each other."""
+    staff = [("a", "b"), ("b", "a"), *((f"e{i:03}", "a") for i in range(500))]
+    df = spark.createDataFrame(staff, "emp_cd string, reports_to string")
+    context = spark.sparkContext
+    context.setJobGroup("spans", "spans")
+    span = {r["node"]: (r["direct_reports"], r["total_reports"])
+            for r in span_of_control(manager_edges(df, "emp_cd", "reports_to")).collect()}
+    jobs = len(context.statusTracker().getJobIdsForGroup("spans"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert (span["a"], span["b"], span["e000"]) == ((501, 501), (1, 501), (0, 0))
+    assert jobs < 90
