@@ -99,13 +99,13 @@ def _newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows at the newest version of their key, deletes left out, with the key as one value.
 
     The key takes the place of its columns, so that no shuffle carries them
-    twice. Rows leave the join dealt by it: comparing the rows of one key next
-    needs no further shuffle.
+    twice. Rows leave the join dealt by key and version: comparing the rows of
+    one key and version next needs no further shuffle.
     """
     rows = rows.select(key_struct(keys).alias(KEY), *[c for c in rows.columns if c not in keys])
-    newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias("_newest"))
-    current = rows.join(newest, KEY).where(F.col(COMMIT_VERSION) >= F.col("_newest"))
-    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE)).drop("_newest")
+    newest = rows.groupBy(KEY).agg(F.max(COMMIT_VERSION).alias(COMMIT_VERSION))
+    current = rows.join(newest, [KEY, COMMIT_VERSION], "left_semi")
+    return current.where(F.col(CHANGE_TYPE) != F.lit(DELETE))
 
 
 def _unkeyed(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -121,7 +121,8 @@ def apply_changes(feed: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """
     narrow = project_columns(feed, list(dict.fromkeys([*columns, *keys, CHANGE_TYPE, COMMIT_VERSION])))
     live = _newest_rows(drop_preimages(narrow), keys)
-    distinct = live.select(KEY, *[c for c in columns if c not in keys]).dropDuplicates()
+    others = [c for c in columns if c not in keys and c != COMMIT_VERSION]
+    distinct = live.select(KEY, COMMIT_VERSION, *others).dropDuplicates()
     table = _unkeyed(distinct, keys, columns)
     return table if set(keys) <= set(columns) else table.dropDuplicates()
 
