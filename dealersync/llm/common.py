@@ -12,21 +12,30 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a lake folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """The same rows, written to the shared folder and read from there.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs a few tasks and not the whole lineage.
+    executor costs a few tasks and not the whole lineage. The write's shuffle
+    files go as soon as it ends, so that a job of many steps does not pile them up.
     """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, label)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression=compression)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def set_aside(docs: DataFrame, names: Collection[str]) -> tuple[DataFrame, list[Column]]:
