@@ -26,6 +26,40 @@ def test_katz_probabilities_add_up_to_one(spark):
     assert all(r.score < 0 and r.base_score < 0 for r in got)
 
 
+def test_katz_scores_equal_a_direct_calculation(spark):
+    """Many buckets of pairs, so that each text's pairs are looked up in several turns."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"W{i}" for i in range(60)], weights=range(1, 61), k=rng.randint(0, 40)))
+             for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = katz.train(docs.where("doc_id < 120"), bucket_bytes=1000)
+    assert model.buckets > katz.TURNS
+    split = [["<", *t.lower().split(), ">"] for t in texts]
+    pairs = Counter(p for t in split[:120] for p in zip(t, t[1:], strict=False))
+    words, contexts = Counter(), Counter()
+    for (context, word), n in pairs.items():
+        words[word] += n
+        contexts[context] += n
+
+    def less(n, kept):
+        return n * (kept[n - 1] if n <= len(kept) else 1)
+    kept = [katz.good_turing(Counter(c.values())) for c in (words, pairs)]
+    total = words.total() + (0.5 if words.total() - sum(less(n, kept[0]) for n in words.values()) < 0.25 else 0)
+    p = {w: less(n, kept[0]) / total for w, n in words.items()}
+    unknown = 1 - sum(p.values())
+
+    def log_p(context, word):
+        seen = {w: less(n, kept[1]) for (c, w), n in pairs.items() if c == context}
+        whole = contexts[context] + (0.5 if contexts[context] - sum(seen.values()) < 0.25 else 0)
+        if word in seen:
+            return np.log10(seen[word] / whole)
+        backoff = (1 - sum(seen.values()) / whole) / (1 - sum(p[w] for w in seen)) if seen else 1
+        return np.log10(backoff * p.get(word, unknown))
+    got = {r.doc_id: r.score for r in katz.score(docs, model).collect()}
+    for i, t in enumerate(split):
+        assert abs(got[i] - sum(log_p(c, w) for c, w in zip(t, t[1:], strict=False))) < 1e-6
+
+
 def test_good_turing_falls_back_on_sparse_counts():
     assert katz.good_turing(Counter({1: 3})) == [0.5, 0.75, 2.5 / 3, 0.875, 0.9]
 
