@@ -60,6 +60,17 @@ def test_katz_scores_equal_a_direct_calculation(spark):
         assert abs(got[i] - sum(log_p(c, w) for c, w in zip(t, t[1:], strict=False))) < 1e-6
 
 
+def test_word_facts_come_in_the_order_of_the_words(spark):
+    """Repeated, negative and unknown words, dealt to more parts than there are words."""
+    rows = spark.createDataFrame([(1, [5, -3, 5, 9]), (2, [7]), (3, [])], "id long, words array<long>")
+    known = spark.createDataFrame([(w, w / 2) for w in (-3, 5, 8)], "word long, p double")
+    found = katz._word_facts(rows, known, {"p": -1.0}, 7).toArrow()
+    got = {i: katz._in_order(found["facts"].combine_chunks().slice(at, 1), np.unique(words), 7, ["p"])[0].tolist()
+           for at, i in enumerate(found["id"].to_pylist())
+           for words in [np.array({1: [5, -3, 9], 2: [7], 3: []}[i], np.int64)]}
+    assert got == {1: [-1.5, 2.5, -1.0], 2: [-1.0], 3: []}
+
+
 def test_good_turing_falls_back_on_sparse_counts():
     assert katz.good_turing(Counter({1: 3})) == [0.5, 0.75, 2.5 / 3, 0.875, 0.9]
 
