@@ -3,7 +3,8 @@ slices of text inside a task, and running totals without one-task windows."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +39,14 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_turns(step: Callable[[int], DataFrame], turns: int, label: str, compression: str = "zstd") -> DataFrame:
+    """The rows of all turns, each stored before the next one starts.
+
+    So only one turn's shuffle files take disk at a time.
+    """
+    return reduce(DataFrame.union, [stored(step(turn), label, compression) for turn in range(turns)])
+
+
 def set_aside(docs: DataFrame, names: Collection[str]) -> tuple[DataFrame, list[Column]]:
     """``docs`` with the columns called ``names`` renamed, and all columns under their own names.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from .common import stored, table, text_slices
+from .common import in_turns, stored, table, text_slices
 from .components import components
 
 SHINGLE_WORDS = 5
@@ -34,6 +34,8 @@ BAND_ROWS = 4
 BITS = 2
 THRESHOLD_PERCENT = 75
 ESTIMATE_SLACK = 0.15
+#: Texts and bands are joined in so many turns, as all at once would take more disk than the texts.
+TURNS = 4
 
 _EVEN_BITS = 0x5555555555555555
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -151,6 +153,19 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _turn(column: str, turn: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(TURNS)) == turn
+
+
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents whose ids are given."""
+    def part(turn: int) -> DataFrame:
+        chosen = _turn("doc_id", turn)
+        return docs.select("doc_id", "text").where(chosen).join(ids.where(chosen), "doc_id", "left_semi")
+
+    return in_turns(part, TURNS, "near-texts")
+
+
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full shingle sets reach the threshold."""
     texts = docs.select("doc_id", "text")
@@ -195,9 +210,10 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
     All that two documents have in common is among them. A document with too few
     can't reach the threshold with any other, whichever that may be.
     """
-    rows = docs.select("doc_id", "text").mapInArrow(_shingle_rows, "doc_id long, shingle long")
+    rows = stored(docs.select("doc_id", "text").mapInArrow(_shingle_rows, "doc_id long, shingle long"), "near-shingles")
     repeated = rows.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-    return (rows.join(repeated.where("lo < hi").select("shingle"), "shingle")
+    repeated = stored(repeated.where("lo < hi").select("shingle"), "near-shingles")
+    return (rows.join(repeated, "shingle")
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("shingle")).alias("shared")))
 
 
@@ -228,21 +244,24 @@ def _remaining(members: DataFrame, found: DataFrame, signatures: DataFrame, docs
     alike = ["key", "component", "n_shingles", "shared_id"]
     chosen = (rows.join(able.select("doc_id", "n_shingles", "shared_id"), "doc_id")
               .groupBy(*alike).agg(F.min("doc_id").alias("doc_id")).select("key", "component", "doc_id"))
-    rows = stored(_mixed_bands(stored(chosen, "near-open-bands")), "near-open-bands").join(able, "doc_id")
-
-    one = rows.select("key", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c != "key"])
-    two = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
+    open_bands = stored(_mixed_bands(stored(chosen, "near-open-bands")), "near-open-bands")
     most = F.least(F.size("shared_a"), F.size("shared_b"))
     both = F.size(F.array_intersect("shared_a", "shared_b"))
 
     def enough(common: Column) -> Column:
         return 100 * common >= THRESHOLD_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - common)
 
-    return (one.join(two, (one.key == two.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                     & (F.col("component_a") != F.col("component_b")) & enough(most)
-                     & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b")
-                     & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key) & enough(both))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+    def linked(turn: int) -> DataFrame:
+        rows = open_bands.where(_turn("key", turn)).join(able, "doc_id")
+        one, two = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"])
+                    for side in "ab")
+        return (one.join(two, (one.key == two.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
+                         & (F.col("component_a") != F.col("component_b")) & enough(most)
+                         & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b")
+                         & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key) & enough(both))
+                .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
+
+    return in_turns(linked, TURNS, "near-late-links").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -258,17 +277,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     distinct = named.join(classes, (named.set_id == classes.set_id)
                           & (named.doc_id == classes.first_id), "left_semi")
-    signatures = distinct.select("doc_id", "n_shingles", "bits", "bands")
     bands = distinct.select("doc_id", F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = stored(bands.join(shared, "key"), "near-bands")
+    ids = stored(members.select("doc_id").distinct(), "near-ids")
+    signatures = stored(distinct.select("doc_id", "n_shingles", "bits", "bands")
+                        .join(ids, "doc_id", "left_semi"), "near-signatures")
 
     probes = _probes(members)
     for side in ("a", "b"):
         probes = probes.join(signatures.drop("bands").toDF(side, f"size_{side}", f"bits_{side}"), side)
-    links = stored(_links(probes.where(_promising("size_a", "size_b", "bits_a", "bits_b"))
-                          .select("a", "b"), docs), "near-links")
-    rest = _remaining(members, components(links), signatures, docs)
+    pairs = stored(probes.where(_promising("size_a", "size_b", "bits_a", "bits_b")).select("a", "b"), "near-pairs")
+    texts = _texts(docs, ids)
+    links = stored(_links(pairs, texts), "near-links")
+    rest = _remaining(members, components(links), signatures, texts)
     found = components(links.union(rest))
 
     first = classes.join(found, F.col("first_id") == F.col("node"), "left").select(

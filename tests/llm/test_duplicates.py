@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import combinations
 
+from dealersync.llm import near_dedup
 from dealersync.llm.components import components
 from dealersync.llm.exact_dedup import SALTS, content_runs, deduplicate, duplicate_groups
 from dealersync.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -109,3 +110,14 @@ def test_exact_duplicates(spark):
     assert left.columns == docs.columns
     assert sorted(str(r.doc_id) for r in left.collect()) == ["299", "3", "4", "5", "None"]
     assert deduplicate(docs.limit(0)).count() == 0
+
+
+def test_only_texts_of_candidates_are_compared(spark, monkeypatch):
+    compared, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda pairs, docs: compared.extend(
+        r.doc_id for r in docs.collect()) or links(pairs, docs))
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} more"), (3, text.replace("w", "v")), (4, None)],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    assert sorted(compared) == [1, 2]
