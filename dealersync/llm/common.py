@@ -75,15 +75,16 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def running_totals(rows: DataFrame, group: list[str], bucket: str, order: list[Column],
-                   value: Column, name: str) -> DataFrame:
+                   value: Column, name: str, summed: DataFrame | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before each one in its group.
 
     Rows are ordered by ``bucket`` and then by ``order``. A window only ever
     holds one bucket of a group; the buckets' totals, a row each, are summed
     separately. So a group of any size spreads over many tasks as long as the
-    caller's buckets stay small.
+    caller's buckets stay small. The buckets' totals come from ``summed``, if given:
+    the same rows with no more columns than that takes.
     """
-    totals = rows.groupBy(*group, bucket).agg(F.sum(value).alias("_total"))
+    totals = (rows if summed is None else summed).groupBy(*group, bucket).agg(F.sum(value).alias("_total"))
     earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(
         *[F.col(c).alias(f"_{c}") for c in [*group, bucket]],

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +30,15 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
+#: Text that is encoded together.
+SLICE_BYTES = 4 << 20
+
+#: ASCII without white space except single line feeds, and the matches of the split pattern in it
+#: as a byte-level vocabulary writes them: \u0120 is a space, \u010a a line feed. Apostrophes are
+#: left out, as some start a match of their own.
+_PLAIN = r"^[!-&(-~]+(\n[!-&(-~]+)*\z"
+_MATCH = "(\u0120?(?:[A-Za-z]+|[0-9]+|[!-&(-/:-@\\[-`{-~]+)|\u010a)"
+_KEPT_MATCHES = 1 << 18
 
 _WRITER = {
     "parquet.writer.version": "v2",
@@ -73,6 +85,41 @@ class _JoinedEncoder:
         return out
 
 
+class _MatchEncoder(PieceEncoder):
+    """Cuts plain pieces further, into matches of the split pattern, as many pieces share one.
+
+    The tokenizer's model encodes each match.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(_JoinedEncoder(tokenizer))
+        self._model = tokenizer.model
+        self._match_ids = lru_cache(_KEPT_MATCHES)(self._encode_match)
+
+    def _encode_match(self, match: str) -> bytes:
+        return array("i", [t.id for t in self._model.tokenize(match)]).tobytes()
+
+    def piece_ids(self, pieces: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(pieces, _PLAIN)
+        written = pc.binary_join_element_wise("\u0120", pc.replace_substring(pieces.filter(plain), "\n", "\u010a"), "")
+        matches = pc.split_pattern(pc.replace_substring_regex(written, _MATCH, "\\1\0"), "\0")
+        coded = matches.flatten().dictionary_encode()
+        ids = pa.array(map(self._match_ids, coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[matches.offsets.to_numpy()]
+        joined = pa.Array.from_buffers(pa.binary(), len(matches), [None, pa.py_buffer(ends), ids.buffers()[2]])
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([joined, super().piece_ids(pieces.filter(pc.invert(plain)))]).take(pa.array(order))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that each starts with the pieces known by then."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return _MatchEncoder(tokenizer)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None,
                       end_id: int = END_ID) -> None:
     """Encodes every whole text and writes the files in ascending doc_id order.
@@ -85,12 +132,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     order = [F.col("doc_id"), F.xxhash64("text")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(
-            tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        tokenizer.encode_special_tokens = True
-        encoder = PieceEncoder(_JoinedEncoder(tokenizer))
-        for batch in text_slices(batches, "text"):
+        encoder = _encoder(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, starts = encoder.ids(batch.column("text").to_pylist())
             with_ends = np.insert(ids, starts[1:], end_id).astype(np.int32)
             starts = starts + np.arange(len(starts))
@@ -105,10 +148,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
      .write.options(**_WRITER).parquet(path))
 
 
-def token_starts(rows: DataFrame) -> DataFrame:
-    """Adds ``start``: the number of ids of all documents before each one."""
-    in_files = rows.withColumn("_file", F.shiftright("place", 33))
-    return running_totals(in_files, [], "_file", [F.col("place")], F.col("n_tokens"), "start").drop("_file")
+def token_starts(rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Adds ``start``: the number of ids of all documents before each one.
+
+    ``counts`` has place and n_tokens of the same documents, if these are read faster than ``rows``.
+    """
+    in_files, counts = (df.withColumn("_file", F.shiftright("place", 33)) for df in (rows, rows if counts is None else counts))
+    return running_totals(in_files, [], "_file", [F.col("place")], F.col("n_tokens"), "start", counts).drop("_file")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +173,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     each document's ids as read back from the files."""
     path = run_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), path)
-    read = spark.read.parquet(path).select("doc_id", "place", "n_tokens", "tokens").mapInArrow(
+    files = spark.read.parquet(path)
+    read = files.select("doc_id", "place", "n_tokens", "tokens").mapInArrow(
         _checksums, "doc_id long, place long, n_tokens long, ids_crc32 long")
-    return token_starts(read).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_starts(read, files.select("place", "n_tokens")).select("doc_id", "start", "n_tokens", "ids_crc32")

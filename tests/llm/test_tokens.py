@@ -65,3 +65,12 @@ def test_pieces_are_remembered_only_if_short():
     encoder.ids(["a b b", "x" * 100])
     ids, starts = encoder.ids(["a b", "x" * 100])
     assert asked[1] == ["x" * 100] and ids.tolist() == [1, 2, 100] and starts.tolist() == [0, 2, 3]
+
+
+def test_a_word_is_encoded_once_whatever_signs_follow():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, token_files.TOKENIZER_FILE))
+    encoder, asked = token_files._MatchEncoder(tokenizer), []
+    encoder._match_ids = lambda match: asked.append(match) or encoder._encode_match(match)
+    text = "the valve, the valve. the (valve)\nvalve valve; a valve's cost"
+    assert encoder.ids([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count("Ġvalve") == 1
