@@ -179,3 +179,12 @@ def test_every_telling_word_becomes_a_feature(spark):
     toxic = spark.createDataFrame([(" ".join(words),)] * 4, "text string")
     clean = spark.createDataFrame([("nothing here",)] * 200, "text string")
     assert {f"={w}" for w in words} <= set(toxicity._select_features(toxic, clean))
+
+
+def test_words_are_looked_up_for_some_texts_at_a_time(spark, monkeypatch):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('w', id % 7, ' w', id % 5) AS text").repartition(12)
+    model, asked, look_up = katz.train(docs), [], katz._word_facts
+    monkeypatch.setattr(katz, "_word_facts", lambda rows, *others: asked.append(
+        [r.id for r in rows.select("id").collect()]) or look_up(rows, *others))
+    assert katz.score(docs, model).count() == 60
+    assert len(asked) == katz.TURNS and len(set(sum(asked, []))) == len(sum(asked, [])) == 12
