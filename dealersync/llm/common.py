@@ -4,7 +4,6 @@ slices of text inside a task, and running totals without one-task windows."""
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +20,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _write(df: DataFrame, path: str, compression: str) -> None:
+    """Adds the rows to a folder. The write's shuffle files go as soon as it ends."""
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("append").parquet(path, compression=compression)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """The same rows, written to the shared folder and read from there.
 
@@ -28,23 +38,21 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     executor costs a few tasks and not the whole lineage. The write's shuffle
     files go as soon as it ends, so that a job of many steps does not pile them up.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path, compression=compression)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return in_turns(lambda turn: df, 1, label, compression)
 
 
 def in_turns(step: Callable[[int], DataFrame], turns: int, label: str, compression: str = "zstd") -> DataFrame:
     """The rows of all turns, each stored before the next one starts.
 
-    So only one turn's shuffle files take disk at a time.
+    So only one turn's shuffle files take disk at a time. All turns are read as
+    one table, as Spark would run later joins once for each part of a union.
     """
-    return reduce(DataFrame.union, [stored(step(turn), label, compression) for turn in range(turns)])
+    path = None
+    for turn in range(turns):
+        df = step(turn)
+        path = path or run_dir(df.sparkSession, label)
+        _write(df, path, compression)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def set_aside(docs: DataFrame, names: Collection[str]) -> tuple[DataFrame, list[Column]]:

@@ -12,7 +12,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Links neighbours of each node to the smallest id seen there.
 
     ``larger``: only neighbours above the node move, seen from both ends.
-    Otherwise the node and its smaller neighbours move.
+    Otherwise the node and its smaller neighbours move. Links may repeat.
     """
     if larger:
         near = edges.union(edges.select("b", "a").toDF("a", "b"))
@@ -26,7 +26,15 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         moved = moved.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
             low.select("a", F.col("low").alias("b")))
-    return moved.where("a > b").distinct()
+    return moved.where("a > b")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link down at most, and none from a node that others point at."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where("down > 0 AND down + up > 1").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -40,10 +48,6 @@ def components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     links = stored(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                    .where("a > b").distinct(), "components")
-    seen = None
-    while True:
-        links = stored(_star(_star(links, larger=True), larger=False), "components")
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
+    while not _settled(links):
+        links = stored(_star(_star(links, larger=True), larger=False).distinct(), "components")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -34,8 +35,12 @@ BAND_ROWS = 4
 BITS = 2
 THRESHOLD_PERCENT = 75
 ESTIMATE_SLACK = 0.15
-#: Texts and bands are joined in so many turns, as all at once would take more disk than the texts.
+#: Texts are joined in so many turns, as all at once would take more disk than the texts.
 TURNS = 4
+#: A band is compared in blocks of members that hold about so many 64-bit words.
+BLOCK_WORDS = 1 << 21
+#: Pairs of sets that are compared at once.
+PAIRS_AT_ONCE = 1 << 16
 
 _EVEN_BITS = 0x5555555555555555
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -183,14 +188,9 @@ def _promising(size_a: str, size_b: str, bits_a: str, bits_b: str) -> Column:
 def _probes(members: DataFrame) -> DataFrame:
     """Each member of a band with two members of its own: the smallest id and a random one.
 
-    The random choice is the smallest id after flipping the bits that the band's
-    key names. This takes one row per member, however large the band.
+    This takes two rows per member, however large the band.
     """
-    chosen = members.groupBy("key").agg(
-        F.min("doc_id").alias("low"),
-        F.min(F.col("doc_id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("any"))
-    chosen = chosen.select("key", F.explode(F.array("low", "any")).alias("other"))
-    return (members.join(chosen, "key").where("doc_id != other")
+    return (members.select("doc_id", F.explode(F.array("low", "any")).alias("other")).where("doc_id != other")
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
             .distinct())
 
@@ -212,8 +212,7 @@ def _shared_shingles(docs: DataFrame) -> DataFrame:
     """
     rows = stored(docs.select("doc_id", "text").mapInArrow(_shingle_rows, "doc_id long, shingle long"), "near-shingles")
     repeated = rows.groupBy("shingle").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
-    repeated = stored(repeated.where("lo < hi").select("shingle"), "near-shingles")
-    return (rows.join(repeated, "shingle")
+    return (rows.join(repeated.where("lo < hi").select("shingle"), "shingle")
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("shingle")).alias("shared")))
 
 
@@ -224,44 +223,96 @@ def _mixed_bands(members: DataFrame) -> DataFrame:
     return members.join(mixed, "key")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Adds ``one``, ``other`` and ``part``: any two members of a band meet in a block (key, one, other).
+
+    Bands are dealt into parts of bounded size, and each block holds one or two of
+    them. So a band of any size spreads over many tasks. Bands within one
+    component are left out.
+    """
+    words = F.col("n_shared") + (MINIMA * BITS // 64 + BANDED // BAND_ROWS + 8)
+    parts = (members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                        F.ceil(F.sum(words) / BLOCK_WORDS).alias("parts"))
+             .where("lo < hi").select("key", "parts"))
+    return (members.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("one", F.least("part", "_with")).withColumn("other", F.greatest("part", "_with"))
+            .drop("parts", "_with", "n_shared"))
+
+
+def _alike(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of a block that sizes and signatures allow to reach the threshold.
+
+    A pair comes from the first band that it shares, and only if its components differ.
+    """
+    def matrix(name: str) -> np.ndarray:
+        return block.column(name).combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)
+
+    key, one, other = (block.column(c)[0].as_py() for c in ("key", "one", "other"))
+    part, component, size = (block.column(c).to_numpy() for c in ("part", "component", "n_shingles"))
+    shared = pc.list_value_length(block.column("shared")).to_numpy()
+    bits, bands = matrix("bits").view(np.uint64), matrix("bands")
+    share, chance = THRESHOLD_PERCENT / 100, 1 / 2 ** BITS
+    most = MINIMA * (1 - chance) * (1 - share + ESTIMATE_SLACK)
+    left, right = np.flatnonzero(part == one), np.flatnonzero(part == other)
+    step = max(1, PAIRS_AT_ONCE // max(1, len(right)))
+    for start in range(0, len(left), step):
+        rows = left[start:start + step, None]
+        sizes = size[rows] + size[right]
+        fit = (component[rows] != component[right]) & (
+            100 * np.minimum(shared[rows], shared[right]) >= THRESHOLD_PERCENT * (
+                sizes - np.minimum(shared[rows], shared[right])))
+        if one == other:
+            fit &= rows < right
+        i, j = np.nonzero(fit)
+        i, j = rows[i, 0], right[j]
+        changed = bits[i] ^ bits[j]
+        differing = np.bitwise_count((changed | changed >> np.uint64(1)) & np.uint64(_EVEN_BITS)).sum(axis=1)
+        i, j = i[differing <= most], j[differing <= most]
+        same = bands[i] == bands[j]
+        first = bands[i, same.argmax(axis=1)] == key
+        yield i[first], j[first]
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """The pairs of components that a link within the block joins."""
+    component, size = (block.column(c).to_numpy() for c in ("component", "n_shingles"))
+    shared = block.column("shared").combine_chunks()
+    known = lru_cache(maxsize=4096)(lambda row: shared[row].values.to_numpy())
+    found = set()
+    for left, right in _alike(block):
+        for i, j in zip(left.tolist(), right.tolist(), strict=True):
+            pair = component[i], component[j]
+            if pair not in found:
+                both = len(np.intersect1d(known(i), known(j), assume_unique=True))
+                if 100 * both >= THRESHOLD_PERCENT * (size[i] + size[j] - both):
+                    found.add(pair)
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def _remaining(members: DataFrame, found: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between members of a band that no chain of links joins yet.
+    """Pairs of components that links between members of a band join.
 
     Bands that lie within one component need no further look, nor do documents
     that share too few shingles with all others. Members of one component that
     share the same shingles are alike to everyone else, so one of them stands
     for all, as when thousands of copies each have a word of their own. What is
-    left is compared within the join, which only returns links. A pair comes
-    from the first band that it shares.
+    left is compared in blocks, which only return links.
     """
-    placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (members.select("key", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     rows = stored(_mixed_bands(placed), "near-open-bands")
     shared = _shared_shingles(docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi"))
     able = stored(shared.join(signatures, "doc_id")
                   .where(100 * F.size("shared") >= THRESHOLD_PERCENT * F.col("n_shingles"))
-                  .withColumn("shared_id", F.xxhash64("shared")), "near-open-sets")
-    alike = ["key", "component", "n_shingles", "shared_id"]
-    chosen = (rows.join(able.select("doc_id", "n_shingles", "shared_id"), "doc_id")
-              .groupBy(*alike).agg(F.min("doc_id").alias("doc_id")).select("key", "component", "doc_id"))
-    open_bands = stored(_mixed_bands(stored(chosen, "near-open-bands")), "near-open-bands")
-    most = F.least(F.size("shared_a"), F.size("shared_b"))
-    both = F.size(F.array_intersect("shared_a", "shared_b"))
-
-    def enough(common: Column) -> Column:
-        return 100 * common >= THRESHOLD_PERCENT * (F.col("n_shingles_a") + F.col("n_shingles_b") - common)
-
-    def linked(turn: int) -> DataFrame:
-        rows = open_bands.where(_turn("key", turn)).join(able, "doc_id")
-        one, two = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "key"])
-                    for side in "ab")
-        return (one.join(two, (one.key == two.key) & (F.col("doc_id_a") < F.col("doc_id_b"))
-                         & (F.col("component_a") != F.col("component_b")) & enough(most)
-                         & _promising("n_shingles_a", "n_shingles_b", "bits_a", "bits_b")
-                         & (F.array_min(F.array_intersect("bands_a", "bands_b")) == one.key) & enough(both))
-                .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
-
-    return in_turns(linked, TURNS, "near-late-links").distinct()
+                  .withColumn("n_shared", F.size("shared")).withColumn("shared_id", F.xxhash64("shared")),
+                  "near-open-sets")
+    alike = ["key", "component", "n_shingles", "n_shared", "shared_id"]
+    chosen = (rows.join(able.select("doc_id", *alike[2:]), "doc_id")
+              .groupBy(*alike).agg(F.min("doc_id").alias("doc_id")).select("key", "component", "doc_id", "n_shared"))
+    blocks = _blocks(stored(chosen, "near-open-bands"))
+    return (blocks.join(able.select("doc_id", "n_shingles", "bits", "bands", "shared"), "doc_id")
+            .groupBy("key", "one", "other").applyInArrow(_block_links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -274,12 +325,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     every = stored(sketches(docs), "near-sketches")
     named = every.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    distinct = named.join(classes, (named.set_id == classes.set_id)
-                          & (named.doc_id == classes.first_id), "left_semi")
+    distinct = named.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "bits", "bands")])
     bands = distinct.select("doc_id", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = stored(bands.join(shared, "key"), "near-bands")
+    # The random member is the smallest id after flipping the bits that the band's key names.
+    shared = bands.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"),
+        F.min(F.col("doc_id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key")).alias("any"))
+    members = stored(bands.join(shared.where("n > 1").drop("n"), "key"), "near-bands")
     ids = stored(members.select("doc_id").distinct(), "near-ids")
     signatures = stored(distinct.select("doc_id", "n_shingles", "bits", "bands")
                         .join(ids, "doc_id", "left_semi"), "near-signatures")
@@ -289,12 +342,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         probes = probes.join(signatures.drop("bands").toDF(side, f"size_{side}", f"bits_{side}"), side)
     pairs = stored(probes.where(_promising("size_a", "size_b", "bits_a", "bits_b")).select("a", "b"), "near-pairs")
     texts = _texts(docs, ids)
-    links = stored(_links(pairs, texts), "near-links")
-    rest = _remaining(members, components(links), signatures, texts)
-    found = components(links.union(rest))
-
-    first = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "first_id").alias("_component"))
+    found = components(_links(pairs, texts))
+    joined = components(_remaining(members, found, signatures, texts)).toDF("_component", "_joined")
+
+    first = (named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+             .join(found, F.col("first_id") == F.col("node"), "left")
+             .select("set_id", F.coalesce("component", "first_id").alias("_component"))
+             .join(joined, "_component", "left")
+             .select("set_id", F.coalesce("_joined", "_component").alias("_component")))
     component = F.when(F.col("n_shingles") > 0, F.col("_component"))
     return (every.select("doc_id", "n_shingles", "set_id").join(first, "set_id", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce(component, "doc_id")))

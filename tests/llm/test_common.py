@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from dealersync.llm.common import stored
+from dealersync.llm.common import in_turns, stored
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,9 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "numbers")
     assert not files() - before
     assert rows.count() == 7
+
+
+def test_turns_are_read_as_one_table(spark):
+    rows = in_turns(lambda turn: spark.range(10).where(F.col("id") % 3 == turn), 3, "numbers")
+    assert sorted(r.id for r in rows.collect()) == list(range(10))
+    assert "Union" not in rows._jdf.queryExecution().toString()

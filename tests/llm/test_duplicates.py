@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import combinations
 
+from dealersync.llm import components as graph
 from dealersync.llm import near_dedup
 from dealersync.llm.components import components
 from dealersync.llm.exact_dedup import SALTS, content_runs, deduplicate, duplicate_groups
@@ -84,6 +85,11 @@ def test_large_group_of_texts_that_are_alike_but_not_linked(spark):
     assert 200 < len(expected) < 650
 
 
+def test_large_group_in_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WORDS", 5000)
+    test_large_group_of_texts_that_are_alike_but_not_linked(spark)
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -94,6 +100,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(1, 61)} | {i: 100 for i in range(101, 140)}
 
 
+def test_components_that_are_stars_take_no_round(spark, monkeypatch):
+    steps, stored = [], graph.stored
+    monkeypatch.setattr(graph, "stored", lambda *a: steps.append(a) or stored(*a))
+    edges = spark.createDataFrame([(1, 5), (7, 1), (2, 3), (3, 2)], "a long, b long")
+    assert {r.node: r.component for r in components(edges).collect()} == {5: 1, 7: 1, 3: 2}
+    assert len(steps) == 1
+
+
 def test_exact_duplicates(spark):
     rows = [(1, "a", 0), (5, "a", 0), (5, "a", 0), (2, None, 0), (3, "", 0), (None, "b", 0), (4, "A", 0),
             (None, "a", 0), *[(i, "hot", 0) for i in range(10, 300)]]
